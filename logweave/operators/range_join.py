@@ -64,11 +64,13 @@ class RangeIndex:
     bucket_rows: int
     broadcast: bool
 
-    def locate(self, points: DataFrame, point: Column, how: str = "left") -> DataFrame:
+    def locate(self, points: DataFrame, point: Column, how: str = "left",
+               found_col: str | None = None) -> DataFrame:
         """Attach the payload of the rule holding ``point`` to each row of ``points``.
 
         With ``how='left'`` every input row is kept once (rules are checked to
-        be disjoint) and rows with no rule get NULL payload.
+        be disjoint) and rows with no rule get NULL payload; ``found_col``
+        names an optional boolean column telling whether a rule matched.
         """
         right = self.buckets
         if self.broadcast:
@@ -78,7 +80,10 @@ class RangeIndex:
         cond = ((F.col("_rj_pbucket") == F.col("_rj_bucket"))
                 & (F.col("_rj_point") >= F.col("_rj_lo"))
                 & (F.col("_rj_point") <= F.col("_rj_hi")))
-        return (left.join(right, cond, how)
+        out = left.join(right, cond, how)
+        if found_col:
+            out = out.withColumn(found_col, F.col("_rj_lo").isNotNull())
+        return (out
                 .drop("_rj_point", "_rj_pbucket", "_rj_bucket", "_rj_lo", "_rj_hi"))
 
 
