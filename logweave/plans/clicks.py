@@ -9,10 +9,11 @@ of arrival time aligned to the epoch, so they can be recomputed exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.events import click_fields, click_json
+from logweave.functions.windows import interval_start
 from logweave.operators.quarantine import Parsed
 from logweave.sources.tables import CLICK_MESSAGES, read_table
 
@@ -29,12 +30,6 @@ def parse_clicks(messages: DataFrame) -> Parsed:
     return Parsed(rows, GOOD_COLS + ("arrival_ts",), ("topic", "partition", "offset", "value"))
 
 
-def interval_start(ts: Column, seconds: int) -> Column:
-    """Start of the ``seconds``-long interval [t, t + seconds) holding ``ts``, aligned to the epoch."""
-    us = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(us)) * F.lit(us))
-
-
 def click_totals_by_batch(good: DataFrame, seconds: int = 5) -> DataFrame:
     """Clicks per uid in each arrival interval: (batch_start, uid, clicks), truncated to an integer."""
     return (good.groupBy(interval_start(F.col("arrival_ts"), seconds).alias("batch_start"), "uid")

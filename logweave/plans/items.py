@@ -11,10 +11,11 @@ and the partial aggregate absorbs hot accounts before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.times import parse_iso_time
+from logweave.functions.windows import sliding_window
 from logweave.operators.quarantine import Parsed
 from logweave.sources.tables import ITEM_MESSAGES, read_table
 
@@ -47,12 +48,6 @@ def item_uses(messages: DataFrame, event_type: str = USE_EVENT, item: str = WATC
             .select("partition", "offset", "account", "use_ts", "arrival_ts"))
 
 
-def sliding_window(ts: Column, length_s: int, slide_s: int) -> Column:
-    """Sliding windows [e - length, e) with ends on multiples of the slide from the epoch."""
-    offset = (-length_s) % slide_s
-    return F.window(ts, f"{length_s} seconds", f"{slide_s} seconds", f"{offset} seconds")
-
-
 def window_stats(uses: DataFrame, by: str, length_s: int, slide_s: int) -> DataFrame:
     """Per window (on column ``by``) and account: window_end, n, earliest and latest use in ms."""
     ms = F.unix_millis(F.col("use_ts"))
