@@ -166,3 +166,5 @@ SELECT partition, "offset", value, arrival_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY arrival_ts, partition, "offset") AS r
   FROM item_messages) WHERE r = 1
 """
+
+ITEM_LOG_INGEST_SQL = 'SELECT topic, partition, "offset", value, arrival_ts FROM item_messages'

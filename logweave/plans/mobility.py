@@ -227,3 +227,7 @@ UNKNOWN_STATION_VISITS_SQL = """
 SELECT station_id, count(*) AS log_rows, count(DISTINCT phone) AS phones FROM cell_visits
 WHERE station_id NOT IN (SELECT station_id FROM cell_sites) GROUP BY station_id
 """
+
+STREAM_DWELL_TOTALS_SQL = f"""
+SELECT phone, station_id, enters, leaves, raw_delta, dwell_seconds FROM ({VISIT_PAIRS_SQL})
+"""

@@ -188,3 +188,8 @@ HEAVY_URLS_SQL = """
 SELECT url, hits AS hits_estimate FROM (SELECT url, count(*) AS hits FROM web_access GROUP BY url)
 WHERE hits >= 0.001 * (SELECT count(*) FROM web_access)
 """
+
+ACCESS_LOG_INGEST_SQL = """
+SELECT req_time, client_ip, method, url, status, bytes, referrer, agent, CAST(req_time AS DATE) AS day
+FROM web_access
+"""
