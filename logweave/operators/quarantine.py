@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def parse_once(parsed: DataFrame) -> DataFrame:
+    """Re-emit parsed rows through a one-row generator so each row is parsed once.
+
+    Without it, a filter on ``reason`` is pushed below the projection and
+    the parse expressions run in both the filter and the projection.  Filters
+    on generator output stay above the generator.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+
+
 @dataclass(frozen=True)
 class Parsed:
     """A parse result: ``rows`` is every input row with a nullable ``reason``.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.events import click_fields, click_json
 from logweave.functions.windows import interval_start
-from logweave.operators.quarantine import Parsed
+from logweave.operators.quarantine import Parsed, parse_once
 from logweave.sources.tables import CLICK_MESSAGES, read_table
 
 GOOD_COLS = ("partition", "offset", "uid", "event_ts", "os_type", "click_count")
@@ -27,7 +27,7 @@ def parse_clicks(messages: DataFrame) -> Parsed:
         "partition", "offset", f["uid"].alias("uid"), f["event_ts"].alias("event_ts"),
         f["os_type"].alias("os_type"), f["click_count"].alias("click_count"), "arrival_ts", "topic", "value",
         F.when(~f["good"], F.lit("unreadable")).alias("reason"))
-    return Parsed(rows, GOOD_COLS + ("arrival_ts",), ("topic", "partition", "offset", "value"))
+    return Parsed(parse_once(rows), GOOD_COLS + ("arrival_ts",), ("topic", "partition", "offset", "value"))
 
 
 def click_totals_by_batch(good: DataFrame, seconds: int = 5) -> DataFrame:

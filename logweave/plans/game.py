@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.times import local_day, parse_cn_log_time
-from logweave.operators.quarantine import Parsed
+from logweave.operators.quarantine import Parsed, parse_once
 from logweave.sources.tables import GAME_LOG, read_table
 
 REGISTER, LOGIN, LOGOUT, UPGRADE = "1", "2", "3", "4"
@@ -46,7 +46,7 @@ def parse_game_log(game_log: DataFrame, tz: str = "UTC") -> Parsed:
         F.get(f, 3).alias("player"),
         reason.alias("reason"),
     ).withColumn("day", local_day(F.col("event_ts"), tz))
-    return Parsed(rows, GOOD_COLS + ("day",), ("line",))
+    return Parsed(parse_once(rows), GOOD_COLS + ("day",), ("line",))
 
 
 def _good(game_log: DataFrame, tz: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.times import parse_iso_time
 from logweave.functions.windows import sliding_window
-from logweave.operators.quarantine import Parsed
+from logweave.operators.quarantine import Parsed, parse_once
 from logweave.sources.tables import ITEM_MESSAGES, read_table
 
 # The watched event: type '11' (item use) of the potion 烈阳药剂.
@@ -36,7 +36,7 @@ def parse_item_messages(messages: DataFrame, tz: str = "UTC") -> Parsed:
         "partition", "offset", F.get(f, 3).alias("event_type"), F.get(f, 7).alias("account"),
         F.get(f, 8).alias("item"), use_ts.alias("use_ts"), "arrival_ts", "topic", "value",
         reason.alias("reason"))
-    return Parsed(rows, ("partition", "offset", "event_type", "account", "item", "use_ts", "arrival_ts"),
+    return Parsed(parse_once(rows), ("partition", "offset", "event_type", "account", "item", "use_ts", "arrival_ts"),
                   ("topic", "partition", "offset", "value"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logweave.functions.times import parse_compact_time
-from logweave.operators.quarantine import Parsed
+from logweave.operators.quarantine import Parsed, parse_once
 from logweave.operators.ranking import top_n_per_group
 from logweave.sinks.files import write_text_lines
 from logweave.sources.tables import CELL_SITES, CELL_VISITS, read_table
@@ -49,7 +49,7 @@ def parse_station_log(visits: DataFrame, tz: str = "UTC") -> Parsed:
     reason = F.when(ts.isNull(), F.lit("bad_time")).when(F.col("flag").isNull(), F.lit("no_flag"))
     rows = visits.select("phone", "event_time", ts.alias("event_ts"), "station_id", "flag",
                          reason.alias("reason"))
-    return Parsed(rows, ("phone", "event_ts", "station_id", "flag", "event_time"),
+    return Parsed(parse_once(rows), ("phone", "event_ts", "station_id", "flag", "event_time"),
                   ("phone", "event_time", "station_id", "flag"))
 
 

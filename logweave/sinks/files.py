@@ -27,11 +27,14 @@ def write_json_new(df: DataFrame, path: str) -> None:
 def write_per_key(df: DataFrame, path: str, key: str, sort_cols: Sequence[Column] = ()) -> None:
     """Write one folder per distinct ``key`` value, replacing earlier output.
 
-    Rows are clustered by key first, so each folder gets one file.  Folder
-    names escape special characters and keep case, so keys differing only in
-    case stay apart.
+    Rows are hash-clustered by key into the session's shuffle partition count
+    (an explicit count, so the folders are written by that many tasks in
+    parallel rather than coalesced into one), and each folder gets one file.
+    Folder names escape special characters and keep case, so keys differing
+    only in case stay apart.
     """
-    out = df.repartition(F.col(key))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(n, F.col(key))
     if sort_cols:
         out = out.sortWithinPartitions(F.col(key), *sort_cols)
     out.write.mode("overwrite").partitionBy(key).parquet(path)
