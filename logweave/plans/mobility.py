@@ -22,7 +22,7 @@ from logweave.functions.times import parse_compact_time
 from logweave.operators.quarantine import Parsed, parse_once
 from logweave.operators.ranking import top_n_per_group
 from logweave.sinks.files import write_text_lines
-from logweave.sources.tables import CELL_SITES, CELL_VISITS, read_table
+from logweave.sources.tables import CELL_SITES, CELL_VISITS, read_delimited, read_table
 
 ENTER = "1"
 
@@ -36,7 +36,7 @@ STATION_LOG_SCHEMA = StructType([
 
 def read_station_log(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless, unquoted comma-delimited station log files with the declared schema."""
-    return spark.read.schema(STATION_LOG_SCHEMA).csv(path, sep=",", quote="", header=False, mode="PERMISSIVE")
+    return read_delimited(spark, path, STATION_LOG_SCHEMA, ",")
 
 
 def parse_station_log(visits: DataFrame, tz: str = "UTC") -> Parsed:

@@ -8,6 +8,7 @@ the scan (``ReadSchema`` and ``PushedFilters`` in the plan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 GAME_LOG = "game_log"
 CELL_VISITS = "cell_visits"
@@ -30,3 +31,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a log folder."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str) -> DataFrame:
+    """Read headerless, unquoted delimited log files with a declared schema.
+
+    Fields are taken by position and typed by the schema; a field that does
+    not parse becomes NULL (a short row fills the missing fields with NULL),
+    so the caller can quarantine it instead of failing the job.
+    """
+    return (spark.read.schema(schema)
+            .options(sep=sep, quote="", escape="", header="false", mode="PERMISSIVE",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+            .csv(path))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as one row per line (column ``line``)."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
