@@ -73,3 +73,9 @@ def local_day(ts: Column, tz: str = "UTC") -> Column:
     if tz == "UTC":
         return utc_day(ts)
     return utc_day(F.from_utc_timestamp(ts, tz))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour of day (0-23) of a timestamp, independent of the session zone."""
+    micros_per_hour = 3_600_000_000
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(micros_per_hour)), F.lit(24)).cast("int")

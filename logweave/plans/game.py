@@ -19,7 +19,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.times import local_day, parse_cn_log_time
+from logweave.functions.times import local_day, parse_cn_log_time, utc_hour
 from logweave.operators.quarantine import Parsed, parse_once
 from logweave.sources.tables import GAME_LOG, read_table
 
@@ -70,6 +70,14 @@ def approx_daily_active_users(good: DataFrame, rsd: float = 0.01) -> DataFrame:
     return good.groupBy("day").agg(F.approx_count_distinct(active, rsd).alias("dau"))
 
 
+def hourly_active_users(good: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Distinct players registering or logging in per local hour: (day, hour, active_players)."""
+    active = good.where(F.col("event_type").isin(REGISTER, LOGIN))
+    hour = utc_hour(F.from_utc_timestamp(F.col("event_ts"), tz) if tz != "UTC" else F.col("event_ts"))
+    return (active.groupBy("day", hour.alias("hour"))
+            .agg(F.count_distinct("player").alias("active_players")))
+
+
 def player_days(good: DataFrame) -> DataFrame:
     """One row per (day, player): registration rows, whether they logged in, whether active."""
     t = F.col("event_type")
@@ -171,6 +179,10 @@ def run_daily_game_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return daily_game_kpis(_good(read_table(spark, folder, GAME_LOG), "UTC"))
 
 
+def run_hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_active_users(_good(read_table(spark, folder, GAME_LOG), "UTC"))
+
+
 def run_game_events_in_range(spark: SparkSession, folder: str) -> DataFrame:
     return events_in_range(_good(read_table(spark, folder, GAME_LOG), "UTC"))
 
@@ -230,3 +242,8 @@ WHERE event_ts >= TIMESTAMP '2026-03-09 00:00:00' AND event_ts < TIMESTAMP '2026
   AND event_type IN ('1', '2')
 GROUP BY event_type
 """
+
+HOURLY_ACTIVE_USERS_SQL = f"""
+SELECT day, CAST(hour(event_ts) AS INTEGER) AS hour, count(DISTINCT player) AS active_players
+FROM ({GOOD_GAME_EVENTS_SQL}) WHERE event_type IN ('1', '2') GROUP BY 1, 2
+"""

@@ -105,6 +105,23 @@ def distinct_clients_per_host(access: DataFrame, rsd: float = 0.01) -> DataFrame
             .groupBy("host").agg(F.approx_count_distinct("client_ip", rsd).alias("clients")))
 
 
+def host_status_summary(access: DataFrame) -> DataFrame:
+    """Requests per host (NULL for URLs without one) and status class ('2xx' ... '5xx', 'other').
+
+    (host, status_class, requests, bytes): counted per (url, status) first,
+    so the host is derived once per distinct URL and status.
+    """
+    status = F.col("status")
+    klass = (F.when((status >= 100) & (status < 600), F.concat((status / 100).cast("int").cast("string"), F.lit("xx")))
+             .otherwise(F.lit("other")))
+    per_url = access.groupBy("url", klass.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+    return (per_url.withColumn("host", url_host(F.col("url")))
+            .groupBy("host", "status_class")
+            .agg(F.sum("requests").cast("long").alias("requests"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes")))
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def _access(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +156,10 @@ def run_approx_distinct_clients_per_host(spark: SparkSession, folder: str) -> Da
     return distinct_clients_per_host(_access(spark, folder))
 
 
+def run_host_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return host_status_summary(_access(spark, folder))
+
+
 def run_top_urls_export(spark: SparkSession, folder: str) -> DataFrame:
     from logweave.session import fresh_folder
 
@@ -193,3 +214,11 @@ ACCESS_LOG_INGEST_SQL = """
 SELECT req_time, client_ip, method, url, status, bytes, referrer, agent, CAST(req_time AS DATE) AS day
 FROM web_access
 """
+
+HOST_STATUS_SUMMARY_SQL = f"""
+SELECT {_HOST_SQL} AS host,
+       CASE WHEN status >= 100 AND status < 600 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+         AS status_class,
+       count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM web_access GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, data_dir, odd_dir
     ("run_next_day_retention", game.NEXT_DAY_RETENTION_SQL),
     ("run_daily_game_kpis", game.DAILY_GAME_KPIS_SQL),
     ("run_game_events_in_range", game.GAME_EVENTS_IN_RANGE_SQL),
+    ("run_hourly_active_users", game.HOURLY_ACTIVE_USERS_SQL),
 ])
 @pytest.mark.parametrize("folder", [data_dir("sf0.01"), odd_dir()])
 def test_matches_reference_sql(spark, name, sql, folder):

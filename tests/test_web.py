@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, data_dir, odd_dir
     ("run_top_urls_global", web.TOP_URLS_GLOBAL_SQL),
     ("run_host_hits", web.HOST_HITS_SQL),
     ("run_approx_top_urls", web.HEAVY_URLS_SQL),
+    ("run_host_status_summary", web.HOST_STATUS_SUMMARY_SQL),
 ])
 @pytest.mark.parametrize("folder", [data_dir("sf0.01"), odd_dir()])
 def test_matches_reference_sql(spark, name, sql, folder):
