@@ -6,9 +6,9 @@ Lines are pipe-delimited: 0 event type ('1' register, '2' login, '3' logout,
 
 Registrations are counted as rows (a player registering twice counts twice),
 logins as distinct players.  Every daily figure is computed for all days in
-one plan: the log is first reduced to one row per (day, player) with a
-map-side combine, which also absorbs any hot player, and the retention join
-pairs that table with itself shifted by one day.
+one plan and one read of the log: it is first reduced to one row per (day,
+player) with a map-side combine, which also absorbs any hot player, and
+next-day retention looks one day ahead within each player's days.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import local_day, parse_cn_log_time, utc_hour
@@ -88,47 +88,53 @@ def player_days(good: DataFrame) -> DataFrame:
     )
 
 
-def _retention(pd: DataFrame) -> DataFrame:
-    """Per login day: yesterday's registration rows and those whose player logged in today."""
-    cohort = pd.where(F.col("reg_rows") > 0).select(
-        F.date_add("day", 1).alias("day"), "player", "reg_rows")
-    logins = pd.where("logged_in").select("day", "player", F.lit(True).alias("hit"))
-    joined = cohort.join(logins, ["day", "player"], "left")
-    return joined.groupBy("day").agg(
-        F.sum("reg_rows").alias("cohort_size"),
-        F.sum(F.when(F.col("hit"), F.col("reg_rows")).otherwise(0)).alias("retained"),
-    )
-
-
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den)
 
 
+def daily_report(good: DataFrame) -> DataFrame:
+    """dnu, dau, cohort_size, retained and retention for every day with a good line, in one pass.
+
+    The log is parsed once and reduced to one row per (day, player).  A
+    ``lead`` over each player's days (one row per day, so no player can be a
+    hot partition) tells whether a registration day is followed by a login on
+    the next day.  Each (day, player) row then contributes its own day's
+    figures and, shifted to the next day, its cohort and retained rows; one
+    aggregate per day adds them up.
+    """
+    pd = player_days(good)
+    nxt = Window.partitionBy("player").orderBy("day")
+    next_day = F.lead("day").over(nxt)
+    next_login = F.lead("logged_in").over(nxt)
+    retained = F.when((next_day == F.date_add("day", 1)) & next_login, F.col("reg_rows")).otherwise(F.lit(0))
+    marked = pd.select("day", "reg_rows", "active", retained.alias("kept"))
+    own = F.struct(F.col("day").alias("day"), F.lit(True).alias("seen"), F.col("reg_rows").alias("dnu"),
+                   F.col("active").cast("long").alias("dau"), F.lit(0).cast("long").alias("cohort"),
+                   F.lit(0).cast("long").alias("kept"))
+    shifted = F.struct(F.date_add("day", 1).alias("day"), F.lit(False).alias("seen"), F.lit(0).cast("long").alias("dnu"),
+                       F.lit(0).cast("long").alias("dau"), F.col("reg_rows").alias("cohort"),
+                       F.col("kept").cast("long").alias("kept"))
+    parts = marked.select(F.inline(F.array(own, shifted)))
+    per_day = parts.groupBy("day").agg(
+        F.bool_or("seen").alias("seen"), F.sum("dnu").cast("long").alias("dnu"), F.sum("dau").cast("long").alias("dau"),
+        F.sum("cohort").cast("long").alias("cohort_size"), F.sum("kept").cast("long").alias("retained"))
+    return per_day.where("seen").select(
+        "day", "dnu", "dau", "cohort_size", "retained",
+        _ratio(F.col("retained"), F.col("cohort_size")).alias("retention"))
+
+
 def next_day_retention(good: DataFrame) -> DataFrame:
     """(day, cohort_size, retained, retention) for every day with a good line."""
-    pd = player_days(good)
-    days = pd.select("day").distinct()
-    r = days.join(_retention(pd), "day", "left")
-    cohort = F.coalesce(F.col("cohort_size"), F.lit(0)).cast("long")
-    kept = F.coalesce(F.col("retained"), F.lit(0)).cast("long")
-    return r.select("day", cohort.alias("cohort_size"), kept.alias("retained"),
-                    _ratio(kept, cohort).alias("retention"))
+    return daily_report(good).select("day", "cohort_size", "retained", "retention")
 
 
 def daily_game_kpis(good: DataFrame, day: date | str | None = None) -> DataFrame:
     """The daily report: dnu, dau, cohort_size, retained and retention per day.
 
     With ``day`` given only that day's row is returned, still computed from
-    the whole log (the filter only prunes days that cannot contribute).
+    the whole log: the report is computed for every day and then filtered.
     """
-    pd = player_days(good)
-    daily = pd.groupBy("day").agg(F.sum("reg_rows").cast("long").alias("dnu"),
-                                  F.count_if("active").alias("dau"))
-    r = daily.join(_retention(pd), "day", "left")
-    cohort = F.coalesce(F.col("cohort_size"), F.lit(0)).cast("long")
-    kept = F.coalesce(F.col("retained"), F.lit(0)).cast("long")
-    out = r.select("day", "dnu", "dau", cohort.alias("cohort_size"), kept.alias("retained"),
-                   _ratio(kept, cohort).alias("retention"))
+    out = daily_report(good)
     if day is not None:
         out = out.where(F.col("day") == F.lit(day).cast("date"))
     return out
