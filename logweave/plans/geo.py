@@ -86,9 +86,13 @@ def unmatched_requests(access: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def distinct_ips_by_province(access: DataFrame, rules: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct valid addresses per located province (HyperLogLog++)."""
-    ips = access.select("client_ip").distinct().withColumn("ip_num", ip_to_number(F.col("client_ip")))
-    located = rule_index(rules).locate(ips, F.col("ip_num")).where(F.col("province").isNotNull())
+    """Estimated distinct valid addresses per located province (HyperLogLog++).
+
+    The log is first reduced to one row per distinct address string (the
+    same map-side-combined step as the request counts), so the lookup and
+    the sketches see each address once however often it was logged.
+    """
+    located = _located_addresses(access, rules).where(F.col("province").isNotNull())
     return located.groupBy("province").agg(F.approx_count_distinct("ip_num", rsd).alias("addresses"))
 
 

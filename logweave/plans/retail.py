@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.sources.tables import STOCK_ORDER_LINES, STOCK_ORDERS, read_table
+from logweave.session import fresh_folder
 
 ORDERS_DDL = "orderid STRING, orderlocation STRING, dateid STRING"
 ORDER_LINES_DDL = ("orderid STRING, itmenum STRING, itemid STRING, itemqty INT, itemprice INT, "
@@ -79,6 +80,7 @@ def segment_stores(totals: DataFrame, k: int = 3, max_iter: int = 20, seed: int
     points = points.select("location", "total_qty", "total_amount").persist()
     distinct = points.select("total_qty", "total_amount").distinct().count()
     if distinct < k:
+        points.unpersist()
         order = Window.orderBy("total_amount", "total_qty")
         labels = (points.select("total_qty", "total_amount").distinct()
                   .withColumn("cluster", (F.row_number().over(order) - 1).cast("int")))
@@ -89,6 +91,7 @@ def segment_stores(totals: DataFrame, k: int = 3, max_iter: int = 20, seed: int
         .withColumn("total_amount", F.col("total_amount").cast("double")))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features",
                    predictionCol="raw_cluster").fit(features)
+    points.unpersist()
     centers = sorted(enumerate(model.clusterCenters()), key=lambda c: (c[1][1], c[1][0], c[0]))
     relabel = F.create_map(*[x for new, (old, _) in enumerate(centers) for x in (F.lit(old), F.lit(new))])
     labelled = model.transform(features).withColumn("cluster", relabel[F.col("raw_cluster")].cast("int"))
@@ -114,8 +117,6 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_stock_table_load(spark: SparkSession, folder: str) -> DataFrame:
-    from logweave.session import fresh_folder
-
     orders, lines = _tables(spark, folder)
     database = f"store_{uuid.uuid4().hex[:10]}"
     orders_t, lines_t = declare_store_tables(spark, database, fresh_folder(spark, database))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from logweave.functions.network import url_host
 from logweave.operators.ranking import top_k, top_n_per_group
 from logweave.sinks.files import write_per_key
 from logweave.sources.tables import WEB_ACCESS, read_table
+from logweave.session import fresh_folder
 
 DEFAULT_ALLOWLIST = ("www.shopfront.example", "img_cdn.shopfront.example")
 
@@ -161,11 +163,16 @@ def run_host_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_top_urls_export(spark: SparkSession, folder: str) -> DataFrame:
-    from logweave.session import fresh_folder
+    """Write the per-host folders and return the rows written.
 
+    The ranking (n rows per host) is persisted before the write, so the
+    returned rows are exactly the written ones without listing every host
+    folder again; ``read_exported_top_urls`` reads the folders back.
+    """
     out = fresh_folder(spark, "top_urls_export")
-    export_top_urls(_access(spark, folder), out)
-    return read_exported_top_urls(spark, out)
+    top = top_urls_per_host(_access(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_per_key(top, out, "host", sort_cols=[F.col("rank")])
+    return top
 
 
 # --- reference SQL (DuckDB) over the raw tables -------------------------------

@@ -63,3 +63,15 @@ def test_fixture_rule(spark):
                                    "client_ip string")
     got = sorted((r.province or "", r.n) for r in geo.requests_by_province(access, rules).collect())
     assert got == [("", 2), ("north", 2)]
+
+
+def test_distinct_ips_close_to_exact(spark):
+    folder = data_dir("sf0.01")
+    access = spark.read.parquet(f"{folder}/web_access.parquet")
+    rules = spark.read.parquet(f"{folder}/ip_ranges.parquet")
+    est = {r.province: r.addresses for r in geo.distinct_ips_by_province(access, rules).collect()}
+    located = geo.request_locations(access, rules).where("province is not null")
+    exact = {r.province: r.n for r in located.groupBy("province").agg(F.count_distinct("ip_num").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    for p, n in exact.items():
+        assert abs(est[p] - n) <= 0.05 * n
