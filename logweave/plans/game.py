@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,10 +146,15 @@ def events_in_range(good: DataFrame, start: datetime | str = "2026-03-09 00:00:0
                     types: Sequence[str] = (REGISTER, LOGIN), tz: str = "UTC") -> DataFrame:
     """Events of the listed types with start <= event_ts < end: (event_type, events, players).
 
-    Bounds given as text are read in zone ``tz``; an empty type list selects nothing.
+    Bounds given as text or naive datetimes are read in zone ``tz``; an empty
+    type list selects nothing.
     """
     def bound(v):
-        return F.to_utc_timestamp(F.lit(v).cast("timestamp_ntz"), tz) if isinstance(v, str) else F.lit(v)
+        if isinstance(v, str):
+            v = datetime.fromisoformat(v)
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=ZoneInfo(tz))
+        return F.lit(v)
 
     if not types:
         return good.where(F.lit(False)).groupBy("event_type").agg(

@@ -74,3 +74,16 @@ def test_approx_dau_within_five_percent(spark):
     assert exact.keys() == est.keys()
     for d, n in exact.items():
         assert abs(est[d] - n) <= 0.05 * n
+
+
+def test_range_bounds_do_not_depend_on_session_zone(spark):
+    df = _lines(spark, ["1|2026年3月9日,星期一,00:00:00|ip|a", "1|2026年3月9日,星期一,23:59:59|ip|b",
+                        "2|2026年3月10日,星期二,00:00:00|ip|c"])
+    good = game.parse_game_log(df).good
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {r.event_type: (r.events, r.players) for r in game.events_in_range(good).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {"1": (2, 2)}
