@@ -91,8 +91,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Store alerts keyed by (account, window_end), replacing the previous result."""
-    alerts.repartition("account").write.mode("overwrite").parquet(path)
+    """Store alerts clustered by account in a new folder, one row per (account, window_end)."""
+    alerts.repartition("account").sortWithinPartitions("account", "window_end").write.mode("errorifexists").parquet(path)
 
 
 # --- jobs over a log folder -------------------------------------------------

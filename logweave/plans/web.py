@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.network import url_host
 from logweave.operators.ranking import top_k, top_n_per_group
-from logweave.sinks.files import write_per_key
+from logweave.sinks.files import latest_run, write_per_key
 from logweave.sources.tables import WEB_ACCESS, read_table
 from logweave.session import fresh_folder
 
@@ -60,15 +60,21 @@ def top_urls_allowlist(access: DataFrame, hosts: Sequence[str] = DEFAULT_ALLOWLI
     return _ranked(hits.where(keep), n)
 
 
-def export_top_urls(access: DataFrame, path: str, n: int = 3) -> None:
-    """Write each host's top URLs to its own folder under ``path``, replacing earlier output."""
-    write_per_key(top_urls_per_host(access, n), path, "host", sort_cols=[F.col("rank")])
+def export_top_urls(access: DataFrame, path: str, n: int = 3) -> str:
+    """Write each host's top URLs to its own folder in a new run under ``path``; return the run.
+
+    The newest run replaces earlier ones for readers; nothing is deleted.
+    """
+    return write_per_key(top_urls_per_host(access, n), path, "host", sort_cols=[F.col("rank")])
 
 
 def read_exported_top_urls(spark: SparkSession, path: str) -> DataFrame:
-    """Read back every host folder written by :func:`export_top_urls`."""
+    """Read back every host folder of the latest export run under ``path``."""
     schema = "url string, hits bigint, rank int, host string"
-    return spark.read.schema(schema).parquet(path).select("host", "url", "hits", "rank")
+    run = latest_run(spark, path)
+    if run is None:
+        return spark.createDataFrame([], schema).select("host", "url", "hits", "rank")
+    return spark.read.schema(schema).parquet(run).select("host", "url", "hits", "rank")
 
 
 def top_urls_global(access: DataFrame, k: int = 10) -> DataFrame:

@@ -48,9 +48,28 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/logweave/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through Hadoop's file system API."""
+def _fs(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, so listings work on any cluster file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through Hadoop's file system API."""
+    hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (empty if ``path`` is missing)."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
