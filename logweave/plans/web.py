@@ -96,13 +96,14 @@ def heavy_urls(access: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> Da
 
     Counts come from the same map-side-combined aggregate as every other URL
     job, so they are exact and trivially inside the ``eps`` error band; the
-    total request count is a scalar subquery, not a join.  Each task keeps
-    one counter per distinct URL it has seen.
+    total request count is a scalar subquery over those counts (not a join).
+    Each task keeps one counter per distinct URL it has seen.
     """
     if not 0 <= eps <= phi:
         raise ValueError("need 0 <= eps <= phi")
-    total = access.select(F.count(F.lit(1))).scalar()
-    return (url_hits(access).where(F.col("hits") >= F.lit(phi) * total)
+    hits = url_hits(access)
+    total = hits.select(F.sum("hits")).scalar()
+    return (hits.where(F.col("hits") >= F.lit(phi) * total)
             .select("url", F.col("hits").alias("hits_estimate")))
 
 
