@@ -88,6 +88,7 @@ def test_text_lines_round_trip(spark, scratch):
 
 def test_read_delimited_station_log(spark, scratch):
     path = f"{scratch}/log.csv"
+    # phone numbers and station ids below are made up for the test
     with open(path, "w") as f:
         f.write("18688888888,20160327082400,16030401EAFB68F1E3CDF819735E1C66,1\n")
         f.write("18611132889,20160327075000,9F36407EAD0629FC166F14DDE7970F68,0\n")
