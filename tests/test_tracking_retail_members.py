@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from logweave.plans import members, retail, tracking
 from tests.conftest import assert_same_rows, data_dir, odd_dir
