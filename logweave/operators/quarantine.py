@@ -38,6 +38,14 @@ class Parsed:
     def bad(self) -> DataFrame:
         return self.rows.where(F.col("reason").isNotNull()).select(*self.bad_cols, "reason")
 
+    def require_clean(self) -> DataFrame:
+        """Strict mode: the good rows, after failing the job if any row was quarantined."""
+        bad = self.rows.where(F.col("reason").isNotNull()).limit(1).count()
+        if bad:
+            example = self.bad.first()
+            raise ValueError(f"malformed input rows, for example {example.asDict()}")
+        return self.good
+
     def counts(self) -> DataFrame:
         """Rows read, kept and quarantined, in one aggregate pass."""
         return self.rows.agg(

@@ -67,13 +67,19 @@ def visit_pairs(good: DataFrame) -> DataFrame:
     return agg.select("phone", "station_id", "enters", "leaves", "raw_delta", dwell.alias("dwell_seconds"))
 
 
-def _dwell_order():
-    return (F.col("dwell_seconds").desc_nulls_last(), F.col("station_id").asc())
+def _dwell_order(rank_by: str = "dwell_seconds"):
+    if rank_by not in ("dwell_seconds", "raw_delta"):
+        raise ValueError("rank_by must be 'dwell_seconds' or 'raw_delta'")
+    return (F.col(rank_by).desc_nulls_last(), F.col("station_id").asc())
 
 
-def top_dwell(good: DataFrame, n: int = 2) -> DataFrame:
-    """Each phone's ``n`` longest-dwell stations: (phone, station_id, dwell_seconds, raw_delta, rank)."""
-    ranked = top_n_per_group(visit_pairs(good), ["phone"], _dwell_order(), n)
+def top_dwell(good: DataFrame, n: int = 2, rank_by: str = "dwell_seconds") -> DataFrame:
+    """Each phone's ``n`` longest-dwell stations: (phone, station_id, dwell_seconds, raw_delta, rank).
+
+    Ranked by parsed seconds by default; ``rank_by='raw_delta'`` ranks by the
+    signed digit sums of the historical report, whose order can differ.
+    """
+    ranked = top_n_per_group(visit_pairs(good), ["phone"], _dwell_order(rank_by), n)
     return ranked.select("phone", "station_id", "dwell_seconds", "raw_delta", "rank")
 
 
@@ -82,10 +88,10 @@ def known_sites(sites: DataFrame) -> DataFrame:
     return sites.select("station_id", "lon", "lat").dropDuplicates(["station_id"])
 
 
-def top_dwell_geo(good: DataFrame, sites: DataFrame, n: int = 2) -> DataFrame:
+def top_dwell_geo(good: DataFrame, sites: DataFrame, n: int = 2, rank_by: str = "dwell_seconds") -> DataFrame:
     """:func:`top_dwell` among stations with coordinates, joined before ranking."""
     located = visit_pairs(good).join(known_sites(sites), "station_id", "inner")
-    ranked = top_n_per_group(located, ["phone"], _dwell_order(), n)
+    ranked = top_n_per_group(located, ["phone"], _dwell_order(rank_by), n)
     return ranked.select("phone", "station_id", "lon", "lat", "dwell_seconds", "raw_delta", "rank")
 
 

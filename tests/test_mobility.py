@@ -68,6 +68,8 @@ def test_unpaired_enter_gives_null_dwell_and_measures_can_disagree(spark):
     assert pairs["c"].dwell_seconds is None
     ranked = [r.station_id for r in mobility.top_dwell(good, n=3).orderBy("rank").collect()]
     assert ranked == ["b", "a", "c"]
+    by_digits = [r.station_id for r in mobility.top_dwell(good, n=3, rank_by="raw_delta").orderBy("rank").collect()]
+    assert by_digits[:2] == ["a", "b"]
 
 
 def test_quarantine_reasons(spark):
@@ -76,6 +78,10 @@ def test_quarantine_reasons(spark):
     parsed = mobility.parse_station_log(_visits(spark, rows))
     assert sorted(r.reason for r in parsed.bad.collect()) == ["bad_time", "bad_time", "no_flag"]
     assert [r.flag for r in parsed.good.collect()] == ["2"]
+    with pytest.raises(ValueError):
+        parsed.require_clean()
+    clean = mobility.parse_station_log(_visits(spark, rows[3:]))
+    assert clean.require_clean().count() == 1
 
 
 def test_text_lines_round_trip(spark, scratch):
