@@ -9,10 +9,11 @@ of arrival time aligned to the epoch, so they can be recomputed exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.events import click_fields, click_json
+from logweave.functions.times import utc_day
 from logweave.functions.windows import interval_start
 from logweave.operators.quarantine import Parsed, parse_once
 from logweave.sources.tables import CLICK_MESSAGES, read_table
@@ -41,6 +42,19 @@ def user_click_totals(good: DataFrame) -> DataFrame:
     return good.groupBy("uid").agg(F.sum("click_count").cast("long").alias("clicks"))
 
 
+def click_os_share(good: DataFrame) -> DataFrame:
+    """Clicks per UTC day of the event and os_type (NULL as its own group), with the day's share.
+
+    (day, os_type, clicks, share): clicks are summed per (day, os_type)
+    first, so the share window only sees one row per operating system a day.
+    """
+    per_os = (good.groupBy(utc_day(F.col("event_ts")).alias("day"), "os_type")
+              .agg(F.sum("click_count").alias("clicks")))
+    day_total = F.sum("clicks").over(Window.partitionBy("day"))
+    return per_os.select("day", "os_type", "clicks",
+                         F.when(day_total > 0, F.col("clicks") / day_total).alias("share"))
+
+
 def encode_clicks(good: DataFrame) -> DataFrame:
     """Click events as key-less JSON messages: (msg_key, value)."""
     value = click_json(F.col("uid"), F.col("event_ts"), F.col("os_type"), F.col("click_count"))
@@ -72,6 +86,10 @@ def run_click_totals_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return click_totals_by_batch(_good(spark, folder))
 
 
+def run_click_os_share(spark: SparkSession, folder: str) -> DataFrame:
+    return click_os_share(_good(spark, folder))
+
+
 def run_click_event_encode(spark: SparkSession, folder: str) -> DataFrame:
     return encode_clicks(_good(spark, folder))
 
@@ -116,3 +134,10 @@ FROM ({GOOD_CLICKS_SQL}) GROUP BY 1, 2
 USER_CLICK_TOTALS_SQL = f"""
 SELECT uid, CAST(trunc(sum(click_count)) AS BIGINT) AS clicks FROM ({GOOD_CLICKS_SQL}) GROUP BY uid
 """
+
+CLICK_OS_SHARE_SQL = f"""
+SELECT day, os_type, clicks, CASE WHEN sum(clicks) OVER (PARTITION BY day) > 0
+                                  THEN clicks / sum(clicks) OVER (PARTITION BY day) END AS share
+FROM (SELECT CAST(event_ts AS DATE) AS day, os_type, sum(click_count) AS clicks
+      FROM ({GOOD_CLICKS_SQL}) GROUP BY 1, 2)
+"""

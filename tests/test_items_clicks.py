@@ -18,6 +18,7 @@ from tests.conftest import assert_same_rows, data_dir, odd_dir
     (items, "run_item_message_dedup", items.ITEM_MESSAGE_DEDUP_SQL),
     (clicks, "run_click_event_parse", clicks.CLICK_EVENT_PARSE_SQL),
     (clicks, "run_click_totals_by_batch", clicks.CLICK_TOTALS_BY_BATCH_SQL),
+    (clicks, "run_click_os_share", clicks.CLICK_OS_SHARE_SQL),
 ])
 @pytest.mark.parametrize("folder", [data_dir("sf0.01"), odd_dir()])
 def test_matches_reference_sql(spark, module, name, sql, folder):
