@@ -1,0 +1 @@
+"""Column expressions: time parsing, addresses and hosts, text tokens, JSON fields, time buckets."""

@@ -4,7 +4,7 @@ Message values are tab-delimited: 3 event type ('11' item use), 7 account,
 8 item name, 12 use time ``yyyy-MM-dd HH:mm:ss``.  Bursts are counted in
 sliding windows ``[e - length, e)`` whose ends ``e`` are multiples of the
 slide from the epoch, either over the use time (replayable) or the arrival
-time (as the original live job saw them).  Each window keeps only a count, a
+time (what a live consumer sees).  Each window keeps only a count, a
 minimum and a maximum per account, so state is constant per window and key,
 and the partial aggregate absorbs hot accounts before the shuffle.
 """

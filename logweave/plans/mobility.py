@@ -4,8 +4,8 @@ The log is comma-delimited ``phone, event_time, station_id, flag`` with
 ``event_time`` as ``yyyyMMddHHmmss`` and flag '1' for entering (sign -1) and
 anything else for leaving (sign +1).  Per phone and station the signed sum of
 epoch seconds is the dwell time, trusted only when enters and leaves pair up;
-the signed sum of the raw 14-digit numbers (``raw_delta``) is kept for parity
-with the historical report, which subtracted the digits as decimals.
+the signed sum of the raw 14-digit numbers (``raw_delta``) is reported next to
+it for reports that subtract the digits as decimals; it is not a duration.
 
 Every job starts from one map-side-combined aggregate per (phone, station),
 so hot phones and the hot station shrink to one row per task before any
@@ -77,7 +77,7 @@ def top_dwell(good: DataFrame, n: int = 2, rank_by: str = "dwell_seconds") -> Da
     """Each phone's ``n`` longest-dwell stations: (phone, station_id, dwell_seconds, raw_delta, rank).
 
     Ranked by parsed seconds by default; ``rank_by='raw_delta'`` ranks by the
-    signed digit sums of the historical report, whose order can differ.
+    signed digit sums instead, whose order can differ.
     """
     ranked = top_n_per_group(visit_pairs(good), ["phone"], _dwell_order(rank_by), n)
     return ranked.select("phone", "station_id", "dwell_seconds", "raw_delta", "rank")

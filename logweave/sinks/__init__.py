@@ -1,0 +1 @@
+"""Writers: text lines, JSON, per-key folders and replay-safe keyed batch output."""

@@ -1,0 +1 @@
+"""Restartable streaming jobs with checkpointed progress and replay-safe output."""

@@ -35,7 +35,7 @@ def stream_burst_alerts(messages: DataFrame, folder: JobFolder, delay: str = "2
                         length_s: int = ALERT_LENGTH_S, slide_s: int = ALERT_SLIDE_S,
                         min_uses: int = ALERT_MIN_USES, max_span_ms: float = ALERT_MAX_SPAN_MS,
                         processing_time: str | None = None):
-    """Judge windows of use time only once the watermark closes them; later uses are dropped.
+    """Evaluate windows of use time only once the watermark closes them; later uses are dropped.
 
     Append mode emits each window once, so an account can never be alerted
     on a partial window; the alert rows of each batch go to its own folder.
