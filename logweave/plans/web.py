@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.network import url_host
+from logweave.operators.heavy_hitters import heavy_hitters
 from logweave.operators.ranking import top_k, top_n_per_group
 from logweave.sinks.files import latest_run, write_per_key
 from logweave.sources.tables import WEB_ACCESS, read_table
@@ -92,19 +93,16 @@ def host_hits(access: DataFrame) -> DataFrame:
 
 
 def heavy_urls(access: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
-    """URLs with at least ``phi`` of all requests: (url, hits_estimate).
+    """URLs with at least ``phi`` of all requests, with bounded memory: (url, hits_estimate).
 
-    Counts come from the same map-side-combined aggregate as every other URL
-    job, so they are exact and trivially inside the ``eps`` error band; the
-    total request count is a scalar subquery over those counts (not a join).
-    Each task keeps one counter per distinct URL it has seen.
+    Each partition keeps at most ceil(1/eps) counters (a Misra-Gries summary,
+    :mod:`logweave.operators.heavy_hitters`) and only those are shuffled.
+    Every URL with at least phi x N requests is reported, none with fewer
+    than (phi - eps) x N, and each estimate is at most eps x N below the
+    true count.
     """
-    if not 0 <= eps <= phi:
-        raise ValueError("need 0 <= eps <= phi")
-    hits = url_hits(access)
-    total = hits.select(F.sum("hits")).scalar()
-    return (hits.where(F.col("hits") >= F.lit(phi) * total)
-            .select("url", F.col("hits").alias("hits_estimate")))
+    hits = heavy_hitters(access, "url", phi, eps)
+    return hits.select("url", F.col("estimate").alias("hits_estimate"))
 
 
 def distinct_clients_per_host(access: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -219,11 +217,6 @@ FROM (SELECT url, count(*) AS hits, sum(bytes) AS bytes FROM web_access GROUP BY
 GROUP BY 1
 """
 
-HEAVY_URLS_SQL = """
-SELECT url, hits AS hits_estimate FROM (SELECT url, count(*) AS hits FROM web_access GROUP BY url)
-WHERE hits >= 0.001 * (SELECT count(*) FROM web_access)
-"""
-
 ACCESS_LOG_INGEST_SQL = """
 SELECT req_time, client_ip, method, url, status, bytes, referrer, agent, CAST(req_time AS DATE) AS day
 FROM web_access

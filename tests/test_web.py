@@ -14,7 +14,6 @@ from tests.conftest import assert_same_rows, data_dir, odd_dir
     ("run_top_urls_allowlist", web.TOP_URLS_ALLOWLIST_SQL),
     ("run_top_urls_global", web.TOP_URLS_GLOBAL_SQL),
     ("run_host_hits", web.HOST_HITS_SQL),
-    ("run_approx_top_urls", web.HEAVY_URLS_SQL),
     ("run_host_status_summary", web.HOST_STATUS_SUMMARY_SQL),
 ])
 @pytest.mark.parametrize("folder", [data_dir("sf0.01"), odd_dir()])
@@ -62,3 +61,33 @@ def test_distinct_clients_close_to_exact(spark):
     assert est.keys() == exact.keys()
     for h, n in exact.items():
         assert abs(est[h] - n) <= 0.05 * n
+
+
+def _check_heavy_laws(got, exact, n, phi, eps):
+    must = {u for u, h in exact.items() if h >= phi * n}
+    assert must <= set(got)
+    for u, est in got.items():
+        assert exact[u] >= (phi - eps) * n
+        assert exact[u] - eps * n <= est <= exact[u] + eps * n
+
+
+def test_heavy_urls_laws_on_the_log(spark):
+    for folder in (data_dir("sf0.01"), odd_dir()):
+        access = spark.read.parquet(f"{folder}/web_access.parquet")
+        n = access.count()
+        exact = {r.url: r.hits for r in web.url_hits(access).collect()}
+        got = {r.url: r.hits_estimate for r in web.heavy_urls(access).collect()}
+        _check_heavy_laws(got, exact, n, 0.001, 0.0002)
+
+
+def test_heavy_urls_laws_when_summaries_overflow(spark):
+    # a skewed column with many rare values, so small summaries must shed counters
+    rows = [("hot",)] * 3000 + [("warm",)] * 700 + [(f"rare-{i}",) for i in range(4000)] + [("",)] * 50
+    df = spark.createDataFrame(rows, "url string").repartition(6)
+    n = len(rows)
+    exact = {}
+    for (u,) in rows:
+        exact[u] = exact.get(u, 0) + 1
+    for phi, eps in ((0.1, 0.05), (0.05, 0.02), (0.3, 0.1)):
+        got = {r.url: r.hits_estimate for r in web.heavy_urls(df, phi, eps).collect()}
+        _check_heavy_laws(got, exact, n, phi, eps)
