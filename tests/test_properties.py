@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logweave.operators.range_join import build_range_index
+from logweave.operators.ranking import global_rank, top_n_per_group
 from logweave.plans import game, geo, mobility, web
 from tests.conftest import data_dir
 
@@ -64,3 +65,38 @@ def test_repartitioned_input_changes_no_result(spark):
             baseline = result
         else:
             assert result == baseline
+
+
+rows_with_ties = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 4)),
+              st.one_of(st.none(), st.integers(0, 3))),
+    min_size=0, max_size=60)
+
+
+def _py_key(score, age, rid):
+    return (score is None, -(score or 0), age is None, age or 0, rid)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=rows_with_ties, parts=st.integers(1, 5))
+def test_global_rank_equals_python_sort(spark, rows, parts):
+    data = [(i, g, s, a) for i, (g, s, a) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g string, score int, age int")
+    order = [F.col("score").desc_nulls_last(), F.col("age").asc_nulls_last(), F.col("id").asc()]
+    got = [(r.rank, r.id) for r in global_rank(df, order, partitions=parts).orderBy("rank").collect()]
+    want = [(i + 1, rid) for i, (rid, _, s, a) in enumerate(sorted(data, key=lambda t: _py_key(t[2], t[3], t[0])))]
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=rows_with_ties, n=st.integers(1, 3))
+def test_top_n_per_group_equals_python(spark, rows, n):
+    data = [(i, g, s, a) for i, (g, s, a) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g string, score int, age int")
+    order = [F.col("score").desc_nulls_last(), F.col("age").asc_nulls_last(), F.col("id").asc()]
+    got = sorted((r.g, r.rank, r.id) for r in top_n_per_group(df, ["g"], order, n).collect())
+    want = []
+    for g in {t[1] for t in data}:
+        ranked = sorted((t for t in data if t[1] == g), key=lambda t: _py_key(t[2], t[3], t[0]))[:n]
+        want += [(g, i + 1, t[0]) for i, t in enumerate(ranked)]
+    assert got == sorted(want)
