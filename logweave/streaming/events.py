@@ -17,7 +17,7 @@ from logweave.plans.clicks import parse_clicks
 from logweave.plans.game import REGISTER, parse_game_log
 from logweave.plans.mobility import ENTER, parse_station_log
 from logweave.session import fresh_folder
-from logweave.sinks.keyed import read_batches, write_batch
+from logweave.sinks.keyed import compact, fold_all, fold_sum, read_batches, write_batch
 from logweave.sources.streams import table_stream
 from logweave.sources.tables import CELL_VISITS, CLICK_MESSAGES, GAME_LOG
 from logweave.streaming.runner import JobFolder, for_each_batch
@@ -105,6 +105,24 @@ def read_dwell_totals(spark: SparkSession, folder: JobFolder) -> DataFrame:
                        F.when(F.col("enters") == F.col("leaves"), F.col("s")).alias("dwell_seconds"))
 
 
+def compact_click_totals(spark: SparkSession, folder: JobFolder) -> None:
+    compact(spark, folder.output("increments"), CLICK_INCREMENTS, fold_sum(["uid"], ["clicks"]))
+
+
+def compact_daily_new_users(spark: SparkSession, folder: JobFolder) -> None:
+    compact(spark, folder.output("increments"), DAY_INCREMENTS, fold_sum(["day"], ["dnu"]))
+
+
+def compact_dwell_totals(spark: SparkSession, folder: JobFolder) -> None:
+    compact(spark, folder.output("increments"), PAIR_INCREMENTS,
+            fold_sum(["phone", "station_id"], ["enters", "leaves", "raw_delta", "signed_seconds"]))
+
+
+def compact_quarantine(spark: SparkSession, folder: JobFolder, schema: StructType) -> None:
+    """Snapshot the quarantined rows (schema of the job's bad rows plus ``reason``)."""
+    compact(spark, folder.output("quarantine"), schema, fold_all())
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def run_user_click_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from logweave.plans.items import (ALERT_LENGTH_S, ALERT_MAX_SPAN_MS, ALERT_MIN_USES, ALERT_SLIDE_S,
                                   item_uses, window_stats)
 from logweave.session import fresh_folder
-from logweave.sinks.keyed import read_batches, write_batch
+from logweave.sinks.keyed import compact, fold_all, read_batches, write_batch
 from logweave.sources.streams import table_stream
 from logweave.sources.tables import ITEM_MESSAGES
 from logweave.streaming.runner import JobFolder, for_each_batch, run_available
@@ -54,6 +54,10 @@ def read_alerts(spark: SparkSession, folder: JobFolder) -> DataFrame:
     return read_batches(spark, folder.output("alerts"), ALERTS).drop("batch_id")
 
 
+def compact_alerts(spark: SparkSession, folder: JobFolder) -> None:
+    compact(spark, folder.output("alerts"), ALERTS, fold_all())
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def run_item_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
