@@ -39,7 +39,7 @@ def click_fields(value: Column) -> dict[str, Column]:
     et_text = F.try_variant_get(et_f, "$", "string")
     et_num = F.try_variant_get(et_f, "$", "decimal(38,6)")
     event_ms = (
-        F.when((et_type == "STRING") & et_text.rlike(r"^-?[0-9]{1,18}$"), et_text.try_cast("long"))
+        F.when((et_type == "STRING") & et_text.rlike(r"^-?[0-9]{1,18}\z"), et_text.try_cast("long"))
         .when(et_type.rlike(NUMERIC_TYPE) & (et_num == F.floor(et_num)), et_num.try_cast("long"))
     )
 

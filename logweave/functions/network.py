@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dotted IPv4 address: four parts of 1 to 3 ASCII digits, nothing else.
-IPV4_TEXT = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+IPV4_TEXT = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 # Host of a URL with a scheme: skip the scheme and any user info (up to the
 # last '@' before the first '/', '?' or '#'), then stop at '/', '?', '#' or ':'.

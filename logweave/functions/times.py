@@ -1,7 +1,8 @@
-"""Timestamp parsing for the log formats the jobs receive.
+r"""Timestamp parsing for the log formats the jobs receive.
 
 Every parser is strict: text that is not a real date and time gives NULL, so
-callers can quarantine it.  The zone in which the text is written is an
+callers can quarantine it.  Patterns end in ``\z`` (the very end of the
+text), since ``$`` in Java patterns also matches before a trailing newline.  The zone in which the text is written is an
 argument (default UTC) and is applied explicitly, so results do not depend on
 the session time zone.
 """
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 # Game server local time: year年month月day日,weekday,HH:mm:ss (month and day
 # with one or two digits, the weekday text between the commas ignored).
-CN_LOG_TIME = r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+CN_LOG_TIME = r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 # Station log time: exactly 14 digits yyyyMMddHHmmss.
-COMPACT_TIME = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
+COMPACT_TIME = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 
 # Item log time: yyyy-MM-dd HH:mm:ss.
-ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -75,3 +75,8 @@ def test_distinct_ips_close_to_exact(spark):
     assert est.keys() == exact.keys()
     for p, n in exact.items():
         assert abs(est[p] - n) <= 0.05 * n
+
+
+def test_trailing_newline_is_not_a_valid_address(spark):
+    df = spark.createDataFrame([("1.2.3.4\n",), ("1.2.3.4",)], "t string")
+    assert [r.n for r in df.select(ip_to_number(F.col("t")).alias("n")).collect()] == [None, 16909060]

@@ -101,3 +101,9 @@ def test_read_delimited_station_log(spark, scratch):
     df = mobility.read_station_log(spark, path)
     assert df.count() == 2 and df.columns == ["phone", "event_time", "station_id", "flag"]
     assert mobility.parse_station_log(df).good.count() == 2
+
+
+def test_time_with_trailing_newline_is_bad(spark):
+    rows = [("p", "20260302100000\n", "a", "1"), ("p", "20260302100000", "a", "0")]
+    parsed = mobility.parse_station_log(_visits(spark, rows))
+    assert [r.reason for r in parsed.bad.collect()] == ["bad_time"]
