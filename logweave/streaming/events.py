@@ -3,7 +3,8 @@
 Each micro-batch is parsed once and persisted for the batch; its quarantine
 rows and its aggregated increments are written to that batch's own folders,
 and the checkpoint commits the batch only after both writes return.  A
-replayed batch rewrites the same folders, so results never double.  Current
+replayed batch finds its committed output and writes nothing, so results
+never double.  Current
 values are the sums of increments per key.
 """
 
