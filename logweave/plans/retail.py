@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.grouped_kmeans import grouped_kmeans
 from logweave.sources.tables import STOCK_ORDER_LINES, STOCK_ORDERS, read_table
 from logweave.session import fresh_folder
 
@@ -99,6 +100,29 @@ def segment_stores(totals: DataFrame, k: int = 3, max_iter: int = 20, seed: int
                            "cluster")
 
 
+def store_month_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Total quantity and amount per month of ``dateid`` (``yyyy-MM``) and store location."""
+    parts = F.split(F.col("dateid"), "-")
+    year, month = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    label = F.when(year.isNotNull() & month.between(1, 12), F.format_string("%04d-%02d", year, month))
+    per_order = lines.groupBy("orderid").agg(F.sum("itemqty").alias("q"), F.sum("itemamout").alias("a"))
+    joined = orders.select("orderid", "orderlocation", label.alias("month")).join(per_order, "orderid", "inner")
+    return joined.groupBy("month", F.col("orderlocation").alias("location")).agg(
+        F.sum("q").cast("long").alias("total_qty"), F.sum("a").cast("long").alias("total_amount"))
+
+
+def segment_stores_by_month(orders: DataFrame, lines: DataFrame, k: int = 3, max_iter: int = 20) -> DataFrame:
+    """Store segments fitted separately for every month: (month, location, total_qty, total_amount, cluster).
+
+    All months are clustered together by :func:`grouped_kmeans`, one job per
+    Lloyd step for every month at once, with labels numbered per month by
+    ascending centre amount.
+    """
+    totals = store_month_totals(orders, lines).where(
+        F.col("total_qty").isNotNull() & F.col("total_amount").isNotNull())
+    return grouped_kmeans(totals, "month", "total_qty", "total_amount", k, max_iter)
+
+
 def segment_centroids(segments: DataFrame) -> DataFrame:
     """Per cluster: centre (mean of its points), size and sum of squared distances."""
     centres = segments.groupBy("cluster").agg(
@@ -137,6 +161,10 @@ def run_store_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segment_stores(store_totals(*_tables(spark, folder)))
 
 
+def run_store_segments_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_stores_by_month(*_tables(spark, folder))
+
+
 def run_store_segment_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return segment_centroids(segment_stores(store_totals(*_tables(spark, folder))))
 

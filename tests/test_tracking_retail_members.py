@@ -103,3 +103,38 @@ def test_id_range_keeps_only_range(spark):
     got = members.member_id_range(df, 1, 4, 2)
     assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4]
     assert got.rdd.getNumPartitions() == 2
+
+
+def test_monthly_segments_laws(spark):
+    orders, lines = [spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet") for t in ("stock_orders", "stock_order_lines")]
+    seg = retail.segment_stores_by_month(orders, lines).collect()
+    totals = {(r.month, r.location): r for r in retail.store_month_totals(orders, lines).collect()
+              if r.total_qty is not None and r.total_amount is not None and r.month is not None}
+    assert {(r.month, r.location) for r in seg} == set(totals)
+    by_month = {}
+    for r in seg:
+        by_month.setdefault(r.month, []).append(r)
+    for month, rows in by_month.items():
+        groups = {}
+        for r in rows:
+            groups.setdefault(r.cluster, []).append((r.total_qty, r.total_amount))
+        distinct = {(q, a) for q, a in ((r.total_qty, r.total_amount) for r in rows)}
+        assert sorted(groups) == list(range(min(3, len(distinct))))
+        centres = {c: (sum(p[0] for p in ps) / len(ps), sum(p[1] for p in ps) / len(ps)) for c, ps in groups.items()}
+        amounts = [centres[c][1] for c in sorted(centres)]
+        assert amounts == sorted(amounts)
+        for c, ps in groups.items():
+            for q, a in ps:
+                d = {o: (q - cx) ** 2 + (a - cy) ** 2 for o, (cx, cy) in centres.items()}
+                assert d[c] <= min(d.values()) * (1 + 1e-6) + 1e-9, month
+
+
+def test_monthly_segments_fixture(spark):
+    from logweave.operators.grouped_kmeans import grouped_kmeans
+    pts = [(3, 30), (4, 40), (100, 1000), (110, 1100), (1000, 10000), (1010, 10100)]
+    rows = [("m1", f"s{i}", q, a) for i, (q, a) in enumerate(pts)] + [("m2", "t0", 5, 5), ("m2", "t1", 9, 9),
+                                                                        (None, "u", 1, 1)]
+    df = spark.createDataFrame(rows, "month string, location string, total_qty long, total_amount long")
+    got = {(r.month, r.location): r.cluster for r in grouped_kmeans(df, "month", "total_qty", "total_amount").collect()}
+    assert got == {("m1", "s0"): 0, ("m1", "s1"): 0, ("m1", "s2"): 1, ("m1", "s3"): 1, ("m1", "s4"): 2,
+                   ("m1", "s5"): 2, ("m2", "t0"): 0, ("m2", "t1"): 1}
