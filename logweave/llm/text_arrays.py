@@ -42,6 +42,16 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:size], _powers["down"][:size]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they lie."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """The words of several texts: byte bounds in ``data`` and the number of the text of each."""
@@ -59,12 +69,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        up, down = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[self.data] * up[:-1], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return span_hashes(self.data, self.starts, self.ends)
 
     def strings(self, which: np.ndarray) -> list[bytes]:
         """The bytes of some of the words."""
@@ -115,3 +120,9 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums of a value per byte over each text."""
+    sums = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
