@@ -18,7 +18,7 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -164,6 +164,15 @@ def pack_partition(pieces: pd.DataFrame, capacity: int, first_id: int, last_roun
     return pieces.assign(sequence_id=first_id + bins, offset=offsets, slack=slack)
 
 
+def _packer(capacity: int, level: int, last_round: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Packs one partition of a round; partition and round make the sequence ids unique."""
+
+    def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        return pack_partition(pieces.drop(columns="part"), capacity, (int(key[0]) * 64 + level) << 28, last_round)
+
+    return pack
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
                 pieces_per_partition: int = PIECES_PER_PARTITION) -> DataFrame:
     """Give every piece a sequence and its place there.
@@ -177,13 +186,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
     left, done, level = pieces, [], 0
     while True:
         last_round = partitions == 1
-
-        def pack(key: tuple, rows: pd.DataFrame, level: int = level, last_round: bool = last_round) -> pd.DataFrame:
-            first_id = (int(key[0]) * 64 + level) << 28
-            return pack_partition(rows.drop(columns="part"), capacity, first_id, last_round)
-
         dealt = left.select(*columns, F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(partitions)).alias("part"))
-        packed = settle(dealt.groupBy("part").applyInPandas(pack, PACKED_SCHEMA), "packed-sequences")
+        packed = settle(dealt.groupBy("part").applyInPandas(_packer(capacity, level, last_round), PACKED_SCHEMA), "packed-sequences")
         done.append(packed.where(~F.col("slack")).drop("slack"))
         if last_round:
             return functools.reduce(DataFrame.unionAll, done)

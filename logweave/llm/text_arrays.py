@@ -31,27 +31,32 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64, at least ``size`` of each."""
     if len(_powers["up"]) < size:
-        size = max(size, 1 << 16)
+        held = max(size, 1 << 16)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            row = np.full(size, base, np.uint64)
+            row = np.full(held, base, np.uint64)
             row[0] = 1
             _powers[name] = np.multiply.accumulate(row)
     return _powers["up"][:size], _powers["down"][:size]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they lie."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of 64-bit values; equal runs have equal hashes wherever they lie."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:-1], out=sums[1:])
+    up, down = power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    return run_hashes(_BYTE_CODE[data], starts, ends)
+
+
 @dataclass
 class Words:
     """The words of several texts: byte bounds in ``data`` and the number of the text of each."""
@@ -107,7 +112,7 @@ def shingles(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarra
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    up, _ = _power_tables(size + 1)
+    up, _ = power_tables(size + 1)
     whole = text[:n] == text[size - 1:]
     total = np.zeros(n, np.uint64)
     for k in range(size):
