@@ -37,7 +37,7 @@ PRE_TOKEN = regex.compile(
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 SLICE_BYTES = 2_000_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
 NO_RANK = np.iinfo(np.int64).max
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -26,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.bpe import WordTable, shared_file, vocabulary_file
+from logweave.llm.bpe import shared_file, vocabulary_file
 from logweave.llm.tables import settle, text_slices
+from logweave.llm.text_arrays import runs, split_words, text_bytes
 from logweave.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -37,13 +37,17 @@ PIECES_PER_PARTITION = 40_000
 PARTITIONS_MERGED = 8
 SLICE_BYTES = 4_000_000
 
-WORD = re.compile(r"[^\t-\r ]+")
+#: Distinct words that a task remembers.
+CACHED_WORDS = 3_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long, slack boolean"
 
 
 class WordIds:
-    """Ids of texts under a vocabulary that drops white space, by encoding each distinct word once."""
+    """Ids of texts under a vocabulary that drops white space, by encoding each distinct word once.
+
+    Words are known by 64-bit hashes, kept sorted; ``slots`` tells where the ids of each lie.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -52,16 +56,40 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordTable(self.encode_words)
-
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        flat = np.fromiter((i for x in ids for i in x), np.uint32)
-        return flat, np.array([*map(len, ids)], np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        known = np.concatenate([self.known, hashes])
+        slots = np.concatenate([self.slots, len(self.starts) + np.arange(len(words))])
+        order = np.argsort(known)
+        self.known, self.slots = known[order], slots[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each."""
-        return self.words.encode([WORD.findall(t) for t in texts])
+        if len(self.known) > CACHED_WORDS:
+            self.forget()
+        words = split_words(*text_bytes(texts))
+        codes, found = pd.factorize(words.hashes())
+        at = np.minimum(np.searchsorted(self.known, found), max(len(self.known) - 1, 0))
+        new = self.known[at] != found if len(self.known) else np.ones(len(found), bool)
+        if new.any():
+            first = np.empty(len(found), np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            self.learn(found[new], [w.decode() for w in words.strings(first[new])])
+            at = np.searchsorted(self.known, found)
+        slot = self.slots[at][codes]
+        lengths = self.lengths[slot]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[runs(self.starts[slot], lengths)], np.diff(ends[np.concatenate([[0], np.cumsum(words.counts)])])
 
 
 @functools.lru_cache(maxsize=2)
@@ -77,7 +105,7 @@ def cut_pieces(documents: DataFrame, vocabulary_path: str, capacity: int = SEQUE
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_ids(vocabulary.value)
         for part in text_slices(batches, "text", SLICE_BYTES):
-            ids, counts = coder.encode(part.column("text").to_pylist())
+            ids, counts = coder.encode(part.column("text"))
             ends = np.cumsum(counts)
             raw = np.insert(ids, ends, end_id).astype("<u4").tobytes()
             rows, piece, start, length, crc = [], [], [], [], []
