@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
+FIRST_MS, LAST_MS = -62135596800000, 253402300799999
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -26,7 +29,8 @@ def click_fields(value: Column) -> dict[str, Column]:
 
     A message is good when it is a JSON object, ``uid`` is a non-empty string,
     ``event_time`` is whole epoch milliseconds (a string of digits or an
-    integral number) and ``click_count`` is a number or a string holding one.
+    integral number) within the range of a timestamp, and ``click_count`` is a
+    finite number or a string holding one in JSON's form.
     """
     v = F.try_parse_json(value)
     is_object = F.coalesce(_type_of(v).startswith("OBJECT"), F.lit(False))
@@ -43,12 +47,16 @@ def click_fields(value: Column) -> dict[str, Column]:
         .when(et_type.rlike(NUMERIC_TYPE) & (et_num == F.floor(et_num)), et_num.try_cast("long"))
     )
 
+    event_ms = F.when(event_ms.between(FIRST_MS, LAST_MS), event_ms)
+
     cc_f = _field(v, "click_count")
     cc_type = _type_of(cc_f)
     click_count = (
         F.when(cc_type.rlike(NUMERIC_TYPE), F.try_variant_get(cc_f, "$", "double"))
-        .when(cc_type == "STRING", F.try_variant_get(cc_f, "$", "string").try_cast("double"))
+        .when((cc_type == "STRING") & F.try_variant_get(cc_f, "$", "string").rlike(JSON_NUMBER),
+              F.try_variant_get(cc_f, "$", "string").try_cast("double"))
     )
+    click_count = F.when(F.abs(click_count) < float("inf"), click_count)
 
     os_f = _field(v, "os_type")
     os_type = F.when(_type_of(os_f) == "STRING", F.try_variant_get(os_f, "$", "string"))

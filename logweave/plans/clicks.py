@@ -34,12 +34,12 @@ def parse_clicks(messages: DataFrame) -> Parsed:
 def click_totals_by_batch(good: DataFrame, seconds: int = 5) -> DataFrame:
     """Clicks per uid in each arrival interval: (batch_start, uid, clicks), truncated to an integer."""
     return (good.groupBy(interval_start(F.col("arrival_ts"), seconds).alias("batch_start"), "uid")
-            .agg(F.sum("click_count").cast("long").alias("clicks")))
+            .agg(F.sum("click_count").try_cast("long").alias("clicks")))
 
 
 def user_click_totals(good: DataFrame) -> DataFrame:
     """Total clicks per uid, truncated to an integer: (uid, clicks)."""
-    return good.groupBy("uid").agg(F.sum("click_count").cast("long").alias("clicks"))
+    return good.groupBy("uid").agg(F.sum("click_count").try_cast("long").alias("clicks"))
 
 
 def click_os_share(good: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def visit_pairs(good: DataFrame) -> DataFrame:
     agg = good.groupBy("phone", "station_id").agg(
         F.count_if(enter).alias("enters"),
         F.count_if(~enter).alias("leaves"),
-        F.sum(sign * F.col("event_time").cast("long")).alias("raw_delta"),
+        F.sum(sign * F.col("event_time").cast("decimal(14,0)")).try_cast("long").alias("raw_delta"),
         F.sum(sign * F.unix_seconds(F.col("event_ts"))).alias("signed_seconds"),
     )
     dwell = F.when(F.col("enters") == F.col("leaves"), F.col("signed_seconds"))

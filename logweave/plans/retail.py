@@ -63,10 +63,10 @@ def store_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def orphan_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order lines whose order header is missing: (orderid, lines, total_qty, total_amount)."""
-    orphans = lines.join(orders.select("orderid").distinct(), "orderid", "left_anti")
-    return orphans.groupBy("orderid").agg(
+    per_order = lines.groupBy("orderid").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("itemqty").cast("long").alias("total_qty"),
         F.sum("itemamout").cast("long").alias("total_amount"))
+    return per_order.join(orders.select("orderid"), "orderid", "left_anti")
 
 
 def segment_stores(totals: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 42) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,13 +169,14 @@ def run_host_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 def run_top_urls_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-host folders and return the rows written.
 
-    The ranking (n rows per host) is persisted before the write, so the
-    returned rows are exactly the written ones without listing every host
+    The ranking (n rows per host) is written as one table first, so the
+    returned rows are exactly the exported ones without listing every host
     folder again; ``read_exported_top_urls`` reads the folders back.
     """
     out = fresh_folder(spark, "top_urls_export")
-    top = top_urls_per_host(_access(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    write_per_key(top, out, "host", sort_cols=[F.col("rank")])
+    top_urls_per_host(_access(spark, folder)).write.parquet(f"{out}/ranking")
+    top = spark.read.parquet(f"{out}/ranking")
+    write_per_key(top, f"{out}/hosts", "host", sort_cols=[F.col("rank")])
     return top
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from logweave.plans.clicks import parse_clicks
 from logweave.plans.game import REGISTER, parse_game_log
@@ -28,7 +28,7 @@ DAY_INCREMENTS = StructType([StructField("day", DateType()), StructField("dnu",
 PAIR_INCREMENTS = StructType([
     StructField("phone", StringType()), StructField("station_id", StringType()),
     StructField("enters", LongType()), StructField("leaves", LongType()),
-    StructField("raw_delta", LongType()), StructField("signed_seconds", LongType()),
+    StructField("raw_delta", DecimalType(38, 0)), StructField("signed_seconds", LongType()),
 ])
 
 
@@ -57,7 +57,7 @@ def stream_click_totals(messages: DataFrame, folder: JobFolder, processing_time:
 def read_click_totals(spark: SparkSession, folder: JobFolder) -> DataFrame:
     """(uid, clicks): summed increments, truncated to an integer."""
     inc = read_batches(spark, folder.output("increments"), CLICK_INCREMENTS)
-    return inc.groupBy("uid").agg(F.sum("clicks").cast("long").alias("clicks"))
+    return inc.groupBy("uid").agg(F.sum("clicks").try_cast("long").alias("clicks"))
 
 
 # --- game log ---------------------------------------------------------------
@@ -89,7 +89,7 @@ def stream_dwell_totals(visits: DataFrame, folder: JobFolder, tz: str = "UTC",
         sign = F.when(enter, F.lit(-1)).otherwise(F.lit(1))
         inc = parsed.good.groupBy("phone", "station_id").agg(
             F.count_if(enter).alias("enters"), F.count_if(~enter).alias("leaves"),
-            F.sum(sign * F.col("event_time").cast("long")).alias("raw_delta"),
+            F.sum(sign * F.col("event_time").cast("decimal(14,0)")).cast("decimal(38,0)").alias("raw_delta"),
             F.sum(sign * F.unix_seconds(F.col("event_ts"))).alias("signed_seconds"))
         _write_parsed(parsed, inc, folder, bid)
 
@@ -101,7 +101,7 @@ def read_dwell_totals(spark: SparkSession, folder: JobFolder) -> DataFrame:
     inc = read_batches(spark, folder.output("increments"), PAIR_INCREMENTS)
     sums = inc.groupBy("phone", "station_id").agg(
         F.sum("enters").cast("long").alias("enters"), F.sum("leaves").cast("long").alias("leaves"),
-        F.sum("raw_delta").cast("long").alias("raw_delta"), F.sum("signed_seconds").cast("long").alias("s"))
+        F.sum("raw_delta").try_cast("long").alias("raw_delta"), F.sum("signed_seconds").cast("long").alias("s"))
     return sums.select("phone", "station_id", "enters", "leaves", "raw_delta",
                        F.when(F.col("enters") == F.col("leaves"), F.col("s")).alias("dwell_seconds"))
 

@@ -34,13 +34,17 @@ def ingest_messages(messages: DataFrame, table_path: str, folder: JobFolder,
 def stream_burst_alerts(messages: DataFrame, folder: JobFolder, delay: str = "2 minutes",
                         length_s: int = ALERT_LENGTH_S, slide_s: int = ALERT_SLIDE_S,
                         min_uses: int = ALERT_MIN_USES, max_span_ms: float = ALERT_MAX_SPAN_MS,
-                        processing_time: str | None = None):
+                        max_ahead: str = "1 hour", processing_time: str | None = None):
     """Evaluate windows of use time only once the watermark closes them; later uses are dropped.
 
+    A use dated more than ``max_ahead`` after its arrival is left out: it would
+    move the watermark to its date, and all later uses would count as late.
+
     Append mode emits each window once, so an account can never be alerted
     on a partial window; the alert rows of each batch go to its own folder.
     """
-    uses = item_uses(messages).withWatermark("use_ts", delay)
+    uses = item_uses(messages).where(F.col("use_ts") <= F.col("arrival_ts") + F.expr(f"INTERVAL {max_ahead}"))
+    uses = uses.withWatermark("use_ts", delay)
     stats = window_stats(uses, "use_ts", length_s, slide_s)
     span = ((F.col("last_ms") - F.col("first_ms")).cast("double") / F.col("n")).alias("span_per_event_ms")
     alerts = (stats.select("window_end", "account", "n", span)

@@ -47,9 +47,9 @@ def test_burst_fixture(spark):
 
 def test_parse_click_variants(spark):
     # made-up click messages in the shapes the topic carries
-    vals = ['{"uid":"u1","event_time":"1772410030258","os_type":"Android","click_count":6.0}',
-            '{"click_count": 6, "uid": "u1", "event_time": "1772410030258"}',
-            '{"uid":"u1","event_time":"1772410030258","os_type":null,"click_count":"6"}',
+    vals = ['{"uid":"u1","event_time":"1772500000123","os_type":"Android","click_count":6.0}',
+            '{"click_count": 6, "uid": "u1", "event_time": "1772500000123"}',
+            '{"uid":"u1","event_time":"1772500000123","os_type":null,"click_count":"6"}',
             '{"event_time":"1","click_count":1.0}', '{"uid":"u1","event_time":"17724', '{"uid":"","event_time":"1","click_count":1}']
     df = spark.createDataFrame([("t", 0, i, None, v, datetime(2026, 3, 2)) for i, v in enumerate(vals)],
                                "topic string, partition int, offset long, msg_key string, value string, arrival_ts timestamp")

@@ -96,8 +96,8 @@ def test_read_delimited_station_log(spark, scratch):
     path = f"{scratch}/log.csv"
     # phone numbers and station ids below are made up for the test
     with open(path, "w") as f:
-        f.write("18688888888,20160327082400,16030401EAFB68F1E3CDF819735E1C66,1\n")
-        f.write("18611132889,20160327075000,9F36407EAD0629FC166F14DDE7970F68,0\n")
+        f.write("10000000001,20260304091500,AAAA0000AAAA0000AAAA0000AAAA0000,1\n")
+        f.write("10000000002,20260304101500,BBBB0000BBBB0000BBBB0000BBBB0000,0\n")
     df = mobility.read_station_log(spark, path)
     assert df.count() == 2 and df.columns == ["phone", "event_time", "station_id", "flag"]
     assert mobility.parse_station_log(df).good.count() == 2
