@@ -138,16 +138,16 @@ def _gram_shares(sample: DataFrame) -> DataFrame:
     return sample.select("good", "text").mapInArrow(shares, "good int, grams array<int>, shares array<float>")
 
 
-def fit_logistic(rows: SparseRows, good: np.ndarray, rounds: int = 300, rate: float = 1.0, ridge: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient steps, both classes weighted alike."""
+def fit_logistic(rows: SparseRows, good: np.ndarray, used: np.ndarray, rounds: int = 300, rate: float = 1.0, ridge: float = 1e-5) -> np.ndarray:
+    """The weights of a logistic regression on the ``used`` rows, by gradient steps, both classes weighted alike."""
     weights, bias, adam = np.zeros(rows.width), 0.0, Adam(rows.width + 1, rate)
-    share = np.where(good == 1, 0.5 / max(good.sum(), 1), 0.5 / max((1 - good).sum(), 1))
+    share = used * np.where(good == 1, 0.5 / max(good[used].sum(), 1), 0.5 / max((1 - good[used]).sum(), 1))
     for _ in range(rounds):
         error = (sigmoid(rows.times(weights) + bias) - good) * share
         step = adam.step(np.append(rows.gradient(error) + ridge * weights, error.sum()))
         weights -= step[:-1]
         bias -= step[-1]
-    return weights, bias
+    return weights
 
 
 def calibrate(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -168,16 +168,13 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qual
     picked = sample_rows(known.where("good = 1"), "doc_id", sample).unionAll(sample_rows(known.where("good = 0"), "doc_id", sample))
     # At most two times ``sample`` ids.
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    found = _gram_shares(texts).toPandas()
+    found = _gram_shares(texts).toArrow()
     good = found["good"].to_numpy()
     if len(set(good)) < 2:
         return QualityModel(np.zeros(WIDTH), 0.0, 20.0)
-    rows = SparseRows.build([*map(np.asarray, found["grams"])], [*map(np.asarray, found["shares"])], WIDTH)
+    rows = SparseRows.read(found["grams"], found["shares"], WIDTH)
     held_back = np.arange(len(good)) % 5 == 4
-    fitted = ~held_back[rows.row]
-    number = np.cumsum(~held_back) - 1
-    part = SparseRows(rows.index[fitted], rows.value[fitted], number[rows.row[fitted]], int((~held_back).sum()), WIDTH)
-    weights, _ = fit_logistic(part, good[~held_back])
+    weights = fit_logistic(rows, good, ~held_back)
     return QualityModel(weights, *calibrate(rows.times(weights)[held_back], good[held_back]))
 
 

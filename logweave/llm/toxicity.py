@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,8 +201,8 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([part.column("positive"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(index, pa.int32()))],
                                              ["positive", "features"])
 
-    found = sample.select("positive", "text").mapInArrow(rows, "positive int, features array<int>").toPandas()
-    sides = [SparseRows.build([np.asarray(x, np.int64) for x in found.loc[found["positive"] == side, "features"]], None, len(features)) for side in (1, 0)]
+    found = sample.select("positive", "text").mapInArrow(rows, "positive int, features array<int>").toArrow()
+    sides = [SparseRows.read(found.filter(pc.equal(found["positive"], side))["features"], None, len(features)) for side in (1, 0)]
     model.weights, model.bias = nonnegative_pu_fit(*sides, min(max(prior, 1e-3), 0.9))
     return model
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +22,46 @@ def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 @dataclass
 class SparseRows:
-    """Rows of (index, value) pairs laid out one after another; ``row`` numbers each pair's row."""
+    """Rows of (index, value) pairs laid out one after another; row r ends at ``ends[r + 1]``.
+
+    Products run over a few rows at a time, so they need little memory beside the pairs.
+    """
 
     index: np.ndarray
-    value: np.ndarray
-    row: np.ndarray
-    rows: int
+    value: np.ndarray | None
+    ends: np.ndarray
     width: int
 
     @classmethod
-    def build(cls, indexes: list[np.ndarray], values: list[np.ndarray] | None, width: int) -> SparseRows:
-        sizes = [len(x) for x in indexes]
-        index = np.concatenate([*indexes, np.zeros(0, np.int64)]).astype(np.int64)
-        value = np.ones(len(index), np.float64) if values is None else np.concatenate([*values, np.zeros(0)])
-        return cls(index, value, np.repeat(np.arange(len(sizes)), sizes), len(sizes), width)
+    def read(cls, lists: pa.ChunkedArray, values: pa.ChunkedArray | None, width: int) -> SparseRows:
+        """From a column of index lists and one of value lists (none: every value is 1)."""
+        flat = lambda column: np.concatenate([np.asarray(c.flatten()) for c in column.chunks] or [np.zeros(0, np.int32)])
+        sizes = np.concatenate([np.asarray(c.value_lengths(), np.int64) for c in lists.chunks] or [np.zeros(0, np.int64)])
+        return cls(flat(lists), None if values is None else flat(values), np.concatenate([[0], np.cumsum(sizes)]), width)
+
+    @property
+    def rows(self) -> int:
+        return len(self.ends) - 1
+
+    def _parts(self):
+        """(first row, row of each pair, index, value) of a few hundred rows at a time."""
+        for first in range(0, self.rows, 256):
+            ends = self.ends[first:first + 257]
+            at = slice(ends[0], ends[-1])
+            yield first, np.repeat(np.arange(len(ends) - 1), np.diff(ends)), self.index[at], 1.0 if self.value is None else self.value[at]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights=weights[self.index] * self.value, minlength=self.rows)
+        out = np.zeros(self.rows)
+        for first, row, index, value in self._parts():
+            sums = np.bincount(row, weights=weights[index] * value)
+            out[first:first + len(sums)] = sums
+        return out
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.index, weights=errors[self.row] * self.value, minlength=self.width)
+        out = np.zeros(self.width)
+        for first, row, index, value in self._parts():
+            out += np.bincount(index, weights=errors[first + row] * value, minlength=self.width)
+        return out
 
 
 class Adam:
