@@ -230,17 +230,19 @@ def grow_tree(blocks: DataFrame, words: pd.DataFrame, size: int, share) -> Suffi
         at, there = find(nearest_of, inner[first])
         shorter = np.where(there, nearest[at], 0)
         before = 10 ** tree.log10(shorter[group], token, share(times[find(word, token)[0]]))
-        kinds, seen, expected = np.bincount(group), np.bincount(group, weights=count), np.bincount(group, weights=before)
+        # A follower is told apart only if that gains more than naming it among all tokens costs; chance repeats do not.
+        strong = count * np.log(count / total[group] / before) >= np.log(size)
+        kinds, seen, expected = (np.bincount(group, weights=strong * x) for x in (np.ones(len(count)), count, before))
         # Frequent followers give up some of their count to the others, which keep the proportions of the shorter context.
         left = (total - seen + kinds) / (total + kinds)
         factor = left / np.maximum(1 - expected, 1e-9)
         after = count / (total + kinds)[group]
-        gain = np.bincount(group, weights=count * np.log(after / before)) + (total - seen) * np.log(factor)
+        gain = np.bincount(group, weights=strong * count * np.log(after / before)) + (total - seen) * np.log(factor)
         kept = gain >= LEAST_GAIN
         number = np.where(kept, len(tree.shorter) + np.cumsum(kept) - 1, shorter)
         tree.shorter = np.concatenate([tree.shorter, shorter[kept]])
         tree.rest = np.concatenate([tree.rest, np.log10(factor[kept])])
-        held = kept[group]
+        held = kept[group] & strong
         keys = np.concatenate([tree.followers, tree.key(number[group][held], token[held])])
         ordered = np.argsort(keys)
         tree.followers, tree.scores = keys[ordered], np.concatenate([tree.scores, np.log10(after[held])])[ordered]
