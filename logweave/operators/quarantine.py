@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def parse_once(parsed: DataFrame) -> DataFrame:
+def parse_once(parsed: DataFrame, raw: Sequence[str]) -> DataFrame:
     """Re-emit parsed rows through a one-row generator so each row is parsed once.
 
     Without it, a filter on ``reason`` is pushed below the projection and
     the parse expressions run in both the filter and the projection.  Filters
-    on generator output stay above the generator.
+    on generator output stay above the generator.  The ``raw`` input columns
+    pass beside it, so the scan leaves out those that no one reads.
     """
-    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+    fields = [F.col(c) for c in parsed.columns if c not in raw]
+    return parsed.select(*raw, F.inline(F.array(F.struct(*fields))))
 
 
 @dataclass(frozen=True)
@@ -53,3 +56,21 @@ class Parsed:
             F.count_if(F.col("reason").isNull()).alias("kept"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
         )
+
+
+def keep_rejects(parsed: Parsed, folder: str) -> dict[str, int]:
+    """Write the quarantined rows to ``folder/rows`` and return the row counts, also kept in ``folder/counts``.
+
+    The counts (read, kept, quarantined) are gathered by the same pass that
+    writes the rows.  Good rows are not stored: reading the log twice is
+    cheaper than writing all of it once more.
+    """
+    seen = Observation()
+    counted = parsed.rows.observe(
+        seen, F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("kept"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
+    Parsed(counted, parsed.good_cols, parsed.bad_cols).bad.write.mode("errorifexists").parquet(f"{folder}/rows")
+    counts = {name: seen.get.get(name, 0) for name in ("read", "kept", "quarantined")}
+    (parsed.rows.sparkSession.createDataFrame([tuple(counts.values())], "read long, kept long, quarantined long")
+     .write.mode("errorifexists").json(f"{folder}/counts"))
+    return counts

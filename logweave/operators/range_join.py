@@ -7,10 +7,9 @@ residual condition, so the join is a hash join.  A number falls in exactly one
 bucket, so bucketing adds no duplicates.
 
 For disjoint rules over 32-bit numbers the bucket table has at most
-``2**(32 - bits) + 2 * rules`` rows.  Its exact size is measured in the same
-pass that checks the rules for overlaps, and it is broadcast only when that
-size is under a limit; beyond it the join shuffles on the bucket (AQE splits a
-hot bucket on the probe side).
+``2**(32 - bits) + 2 * rules`` rows.  Spark broadcasts it when its bytes are
+under the session's broadcast limit; beyond it the join shuffles on the bucket
+(AQE splits a hot bucket on the probe side).
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BITS = 16
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 class OverlappingRulesError(ValueError):
@@ -62,7 +60,6 @@ class RangeIndex:
     bits: int
     rules: int
     bucket_rows: int
-    broadcast: bool
 
     def locate(self, points: DataFrame, point: Column, how: str = "left",
                found_col: str | None = None) -> DataFrame:
@@ -72,15 +69,12 @@ class RangeIndex:
         be disjoint) and rows with no rule get NULL payload; ``found_col``
         names an optional boolean column telling whether a rule matched.
         """
-        right = self.buckets
-        if self.broadcast:
-            right = F.broadcast(right)
         left = points.withColumn("_rj_point", point).withColumn(
             "_rj_pbucket", F.shiftright(F.col("_rj_point"), self.bits))
         cond = ((F.col("_rj_pbucket") == F.col("_rj_bucket"))
                 & (F.col("_rj_point") >= F.col("_rj_lo"))
                 & (F.col("_rj_point") <= F.col("_rj_hi")))
-        out = left.join(right, cond, how)
+        out = left.join(self.buckets, cond, how)
         if found_col:
             out = out.withColumn(found_col, F.col("_rj_lo").isNotNull())
         return (out
@@ -88,8 +82,7 @@ class RangeIndex:
 
 
 def build_range_index(rules: DataFrame, lo: str, hi: str, payload: Sequence[str],
-                      bits: int = DEFAULT_BITS,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> RangeIndex:
+                      bits: int = DEFAULT_BITS) -> RangeIndex:
     """Deduplicate, validate and bucket rules for :meth:`RangeIndex.locate`.
 
     Identical rule rows count once.  Reversed or incomplete rules hold no
@@ -115,4 +108,4 @@ def build_range_index(rules: DataFrame, lo: str, hi: str, payload: Sequence[str]
                .select(F.col("_rj_bucket"), F.col(lo).alias("_rj_lo"), F.col(hi).alias("_rj_hi"),
                        *[F.col(c) for c in payload]))
     return RangeIndex(buckets, lo, hi, tuple(payload), bits, int(stats["rules"]),
-                      int(stats["bucket_rows"]), int(stats["bucket_rows"]) <= max_broadcast_rows)
+                      int(stats["bucket_rows"]))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from logweave.functions.events import click_fields, click_json
 from logweave.functions.times import utc_day
 from logweave.functions.windows import interval_start
-from logweave.operators.quarantine import Parsed, parse_once
+from logweave.operators.quarantine import Parsed, keep_rejects, parse_once
+from logweave.session import fresh_folder
 from logweave.sources.tables import CLICK_MESSAGES, read_table
 
+RAW_COLS = ("topic", "partition", "offset", "arrival_ts", "value")
 GOOD_COLS = ("partition", "offset", "uid", "event_ts", "os_type", "click_count")
 
 
@@ -28,7 +30,7 @@ def parse_clicks(messages: DataFrame) -> Parsed:
         "partition", "offset", f["uid"].alias("uid"), f["event_ts"].alias("event_ts"),
         f["os_type"].alias("os_type"), f["click_count"].alias("click_count"), "arrival_ts", "topic", "value",
         F.when(~f["good"], F.lit("unreadable")).alias("reason"))
-    return Parsed(parse_once(rows), GOOD_COLS + ("arrival_ts",), ("topic", "partition", "offset", "value"))
+    return Parsed(parse_once(rows, RAW_COLS), GOOD_COLS + ("arrival_ts",), ("topic", "partition", "offset", "value"))
 
 
 def click_totals_by_batch(good: DataFrame, seconds: int = 5) -> DataFrame:
@@ -72,6 +74,11 @@ def publish_files(messages: DataFrame, path: str) -> None:
     messages.select("value").write.mode("append").text(path)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The messages landed by :func:`publish_files`: (msg_key, value)."""
+    return spark.read.text(path).select(F.lit(None).cast("string").alias("msg_key"), "value")
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def _good(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +86,9 @@ def _good(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_click_event_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return _good(spark, folder).select(*GOOD_COLS)
+    parsed = parse_clicks(read_table(spark, folder, CLICK_MESSAGES))
+    keep_rejects(parsed, fresh_folder(spark, "click_rejects"))
+    return parsed.good.select(*GOOD_COLS)
 
 
 def run_click_totals_by_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +100,9 @@ def run_click_os_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_click_event_encode(spark: SparkSession, folder: str) -> DataFrame:
-    return encode_clicks(_good(spark, folder))
+    topic = fresh_folder(spark, "click_topic")
+    publish_files(encode_clicks(_good(spark, folder)), topic)
+    return read_published(spark, topic)
 
 
 # --- reference SQL (DuckDB) over the raw tables -------------------------------

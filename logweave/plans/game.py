@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import local_day, parse_cn_log_time, utc_hour
-from logweave.operators.quarantine import Parsed, parse_once
+from logweave.operators.quarantine import Parsed, keep_rejects, parse_once
+from logweave.session import fresh_folder
 from logweave.sources.tables import GAME_LOG, read_table
 
 REGISTER, LOGIN, LOGOUT, UPGRADE = "1", "2", "3", "4"
@@ -47,7 +48,7 @@ def parse_game_log(game_log: DataFrame, tz: str = "UTC") -> Parsed:
         F.get(f, 3).alias("player"),
         reason.alias("reason"),
     ).withColumn("day", local_day(F.col("event_ts"), tz))
-    return Parsed(parse_once(rows), GOOD_COLS + ("day",), ("line",))
+    return Parsed(parse_once(rows, ["line"]), GOOD_COLS + ("day",), ("line",))
 
 
 def _good(game_log: DataFrame, tz: str) -> DataFrame:
@@ -168,7 +169,9 @@ def events_in_range(good: DataFrame, start: datetime | str = "2026-03-09 00:00:0
 # --- jobs over a log folder -------------------------------------------------
 
 def run_game_log_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_game_log(read_table(spark, folder, GAME_LOG)).good.drop("day")
+    parsed = parse_game_log(read_table(spark, folder, GAME_LOG))
+    keep_rejects(parsed, fresh_folder(spark, "game_log_rejects"))
+    return parsed.good.drop("day")
 
 
 def run_daily_new_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,11 +88,11 @@ def unmatched_requests(access: DataFrame, rules: DataFrame) -> DataFrame:
 def distinct_ips_by_province(access: DataFrame, rules: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct valid addresses per located province (HyperLogLog++).
 
-    The log is first reduced to one row per distinct address string (the
-    same map-side-combined step as the request counts), so the lookup and
-    the sketches see each address once however often it was logged.
+    Requests are located as they are read and sketched per province in the
+    same task, so that only the sketches are shuffled.
     """
-    located = _located_addresses(access, rules).where(F.col("province").isNotNull())
+    rows = access.select(ip_to_number(F.col("client_ip")).alias("ip_num")).where(F.col("ip_num").isNotNull())
+    located = rule_index(rules).locate(rows, F.col("ip_num"), how="inner").where(F.col("province").isNotNull())
     return located.groupBy("province").agg(F.approx_count_distinct("ip_num", rsd).alias("addresses"))
 
 

@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
 from logweave.functions.times import parse_iso_time
 from logweave.functions.windows import sliding_window
-from logweave.operators.quarantine import Parsed, parse_once
+from logweave.operators.quarantine import Parsed, keep_rejects, parse_once
+from logweave.session import fresh_folder
+from logweave.sinks.keyed import latest_per_key, read_batches, write_batch
 from logweave.sources.tables import ITEM_MESSAGES, read_table
 
 # The watched event: type '11' (item use) of the potion 烈阳药剂.
@@ -26,6 +29,12 @@ WATCHED_ITEM = "烈阳药剂"
 ALERT_LENGTH_S, ALERT_SLIDE_S, ALERT_MIN_USES, ALERT_MAX_SPAN_MS = 30, 20, 5, 10_000.0
 FLAG_LENGTH_S, FLAG_SLIDE_S, FLAG_MIN_USES, FLAG_MAX_SPAN_MS = 30, 10, 3, 1_000
 
+ALERT_SCHEMA = (StructType().add("window_end", TimestampType()).add("account", StringType()).add("n", LongType())
+                .add("span_per_event_ms", DoubleType()))
+FLAG_SCHEMA = (StructType().add("account", StringType()).add("first_window_end", TimestampType())
+               .add("flagged_windows", LongType()))
+PROGRESS_SCHEMA = StructType().add("topic", StringType()).add("partition", IntegerType()).add("next_offset", LongType())
+
 
 def parse_item_messages(messages: DataFrame, tz: str = "UTC") -> Parsed:
     """Split values on tabs; quarantine values with < 13 fields ('short') or a bad time ('bad_time')."""
@@ -36,14 +45,19 @@ def parse_item_messages(messages: DataFrame, tz: str = "UTC") -> Parsed:
         "partition", "offset", F.get(f, 3).alias("event_type"), F.get(f, 7).alias("account"),
         F.get(f, 8).alias("item"), use_ts.alias("use_ts"), "arrival_ts", "topic", "value",
         reason.alias("reason"))
-    return Parsed(parse_once(rows), ("partition", "offset", "event_type", "account", "item", "use_ts", "arrival_ts"),
+    return Parsed(parse_once(rows, ["topic", "partition", "offset", "arrival_ts", "value"]),
+                  ("partition", "offset", "event_type", "account", "item", "use_ts", "arrival_ts"),
                   ("topic", "partition", "offset", "value"))
 
 
 def item_uses(messages: DataFrame, event_type: str = USE_EVENT, item: str = WATCHED_ITEM,
               tz: str = "UTC") -> DataFrame:
     """Uses of the watched item, redeliveries included: (partition, offset, account, use_ts, arrival_ts)."""
-    good = parse_item_messages(messages, tz).good
+    return watched_uses(parse_item_messages(messages, tz).good, event_type, item)
+
+
+def watched_uses(good: DataFrame, event_type: str = USE_EVENT, item: str = WATCHED_ITEM) -> DataFrame:
+    """The rows of parsed messages that use the watched item."""
     return (good.where((F.col("event_type") == event_type) & (F.col("item") == item))
             .select("partition", "offset", "account", "use_ts", "arrival_ts"))
 
@@ -90,9 +104,38 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
                     F.col("f.arrival_ts").alias("arrival_ts")))
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Store alerts clustered by account in a new folder, one row per (account, window_end)."""
-    alerts.repartition("account").sortWithinPartitions("account", "window_end").write.mode("errorifexists").parquet(path)
+def store_alerts(alerts: DataFrame, store: str, batch_id: int) -> None:
+    """Upsert alerts by account and window end; a batch that was stored before changes nothing."""
+    write_batch(alerts, store, batch_id)
+
+
+def stored_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """The alerts of all batches, one row per account and window end."""
+    return latest_per_key(read_batches(spark, store, ALERT_SCHEMA), ["window_end", "account"],
+                          ["n", "span_per_event_ms"])
+
+
+def store_flags(flags: DataFrame, messages: DataFrame, store: str, batch_id: int) -> None:
+    """Upsert one flag per account, then commit how far ``messages`` were read.
+
+    The progress follows the flags, so a job stopped in between runs the
+    batch again, which changes no flag that is already stored.
+    """
+    write_batch(flags, f"{store}/flags", batch_id)
+    progress = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).cast("long").alias("next_offset"))
+    write_batch(progress, f"{store}/progress", batch_id)
+
+
+def stored_flags(spark: SparkSession, store: str) -> DataFrame:
+    """Each account's newest flag: (account, first_window_end, flagged_windows)."""
+    return latest_per_key(read_batches(spark, f"{store}/flags", FLAG_SCHEMA), ["account"],
+                          ["first_window_end", "flagged_windows"])
+
+
+def stored_progress(spark: SparkSession, store: str) -> DataFrame:
+    """The next offset to read of each topic partition: (topic, partition, next_offset)."""
+    return latest_per_key(read_batches(spark, f"{store}/progress", PROGRESS_SCHEMA), ["topic", "partition"],
+                          ["next_offset"])
 
 
 # --- jobs over a log folder -------------------------------------------------
@@ -102,11 +145,15 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_item_use_events(spark: SparkSession, folder: str) -> DataFrame:
-    return item_uses(_messages(spark, folder))
+    parsed = parse_item_messages(_messages(spark, folder))
+    keep_rejects(parsed, fresh_folder(spark, "item_message_rejects"))
+    return watched_uses(parsed.good)
 
 
 def run_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return burst_alerts(item_uses(_messages(spark, folder)))
+    store = fresh_folder(spark, "burst_alerts")
+    store_alerts(burst_alerts(item_uses(_messages(spark, folder))), store, 0)
+    return stored_alerts(spark, store)
 
 
 def run_burst_alerts_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +161,9 @@ def run_burst_alerts_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_burst_flagged_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return burst_flagged_accounts(item_uses(_messages(spark, folder)))
+    store, messages = fresh_folder(spark, "burst_flags"), _messages(spark, folder)
+    store_flags(burst_flagged_accounts(item_uses(messages)), messages, store, 0)
+    return stored_flags(spark, store)
 
 
 def run_item_message_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logweave.functions.times import parse_compact_time
-from logweave.operators.quarantine import Parsed, parse_once
+from logweave.operators.quarantine import Parsed, keep_rejects, parse_once
 from logweave.operators.ranking import top_n_per_group
+from logweave.session import fresh_folder
 from logweave.sinks.files import write_text_lines
 from logweave.sources.tables import CELL_SITES, CELL_VISITS, read_delimited, read_table
 
@@ -49,7 +50,7 @@ def parse_station_log(visits: DataFrame, tz: str = "UTC") -> Parsed:
     reason = F.when(ts.isNull(), F.lit("bad_time")).when(F.col("flag").isNull(), F.lit("no_flag"))
     rows = visits.select("phone", "event_time", ts.alias("event_ts"), "station_id", "flag",
                          reason.alias("reason"))
-    return Parsed(parse_once(rows), ("phone", "event_ts", "station_id", "flag", "event_time"),
+    return Parsed(parse_once(rows, STATION_LOG_SCHEMA.names), ("phone", "event_ts", "station_id", "flag", "event_time"),
                   ("phone", "event_time", "station_id", "flag"))
 
 
@@ -143,6 +144,14 @@ def write_dwell_lines(ranked: DataFrame, path: str) -> None:
     write_text_lines(ranked, path, ranked.columns)
 
 
+def store_ranking(ranked: DataFrame, folder: str) -> DataFrame:
+    """Write a ranking to ``folder/rows`` and as text lines to ``folder/lines``; return the written rows."""
+    ranked.write.mode("errorifexists").parquet(f"{folder}/rows")
+    rows = ranked.sparkSession.read.parquet(f"{folder}/rows")
+    write_dwell_lines(rows, f"{folder}/lines")
+    return rows
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def _good(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,15 +159,18 @@ def _good(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_station_log_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return _good(spark, folder).select("phone", "event_ts", "station_id", "flag")
+    parsed = parse_station_log(read_table(spark, folder, CELL_VISITS))
+    keep_rejects(parsed, fresh_folder(spark, "station_log_rejects"))
+    return parsed.good.select("phone", "event_ts", "station_id", "flag")
 
 
 def run_top_dwell(spark: SparkSession, folder: str) -> DataFrame:
-    return top_dwell(_good(spark, folder))
+    return store_ranking(top_dwell(_good(spark, folder)), fresh_folder(spark, "top_dwell"))
 
 
 def run_top_dwell_geo(spark: SparkSession, folder: str) -> DataFrame:
-    return top_dwell_geo(_good(spark, folder), read_table(spark, folder, CELL_SITES))
+    ranked = top_dwell_geo(_good(spark, folder), read_table(spark, folder, CELL_SITES))
+    return store_ranking(ranked, fresh_folder(spark, "top_dwell_geo"))
 
 
 def run_dwell_station_lists(spark: SparkSession, folder: str) -> DataFrame:
