@@ -138,15 +138,25 @@ def _gram_shares(sample: DataFrame) -> DataFrame:
     return sample.select("good", "text").mapInArrow(shares, "good int, grams array<int>, shares array<float>")
 
 
-def fit_logistic(rows: SparseRows, good: np.ndarray, used: np.ndarray, rounds: int = 300, rate: float = 1.0, ridge: float = 1e-5) -> np.ndarray:
-    """The weights of a logistic regression on the ``used`` rows, by gradient steps, both classes weighted alike."""
+def fit_logistic(rows: SparseRows, good: np.ndarray, passes: int = 20, rate: float = 1.0, ridge: float = 1e-5) -> np.ndarray:
+    """The weights of a logistic regression, both classes weighted alike.
+
+    Every pass takes one gradient step for each few hundred rows, in a fixed
+    random order; the steps shrink towards the last pass.
+    """
+    order = np.random.default_rng(0).permutation(rows.rows)
+    rows, good = rows.take(order), good[order]
+    share = np.where(good == 1, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9))
     weights, bias, adam = np.zeros(rows.width), 0.0, Adam(rows.width + 1, rate)
-    share = used * np.where(good == 1, 0.5 / max(good[used].sum(), 1), 0.5 / max((1 - good[used]).sum(), 1))
-    for _ in range(rounds):
-        error = (sigmoid(rows.times(weights) + bias) - good) * share
-        step = adam.step(np.append(rows.gradient(error) + ridge * weights, error.sum()))
-        weights -= step[:-1]
-        bias -= step[-1]
+    for done in range(passes):
+        adam.rate = rate * (1 - done / passes)
+        for first, row, index, value in rows.parts():
+            part = slice(first, first + 256)
+            margin = np.bincount(row, weights=weights[index] * value, minlength=len(good[part])) + bias
+            error = (sigmoid(margin) - good[part]) * share[part] / len(margin)
+            step = adam.step(np.append(np.bincount(index, weights=error[row] * value, minlength=rows.width) + ridge * weights, error.sum()))
+            weights -= step[:-1]
+            bias -= step[-1]
     return weights
 
 
@@ -174,7 +184,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qual
         return QualityModel(np.zeros(WIDTH), 0.0, 20.0)
     rows = SparseRows.read(found["grams"], found["shares"], WIDTH)
     held_back = np.arange(len(good)) % 5 == 4
-    weights = fit_logistic(rows, good, ~held_back)
+    weights = fit_logistic(rows.take(np.flatnonzero(~held_back)), good[~held_back])
     return QualityModel(weights, *calibrate(rows.times(weights)[held_back], good[held_back]))
 
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.text_arrays import runs
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
@@ -43,7 +45,13 @@ class SparseRows:
     def rows(self) -> int:
         return len(self.ends) - 1
 
-    def _parts(self):
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """Some of the rows, in the given order."""
+        sizes = np.diff(self.ends)[rows]
+        at = runs(self.ends[rows], sizes)
+        return SparseRows(self.index[at], None if self.value is None else self.value[at], np.concatenate([[0], np.cumsum(sizes)]), self.width)
+
+    def parts(self):
         """(first row, row of each pair, index, value) of a few hundred rows at a time."""
         for first in range(0, self.rows, 256):
             ends = self.ends[first:first + 257]
@@ -52,14 +60,14 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         out = np.zeros(self.rows)
-        for first, row, index, value in self._parts():
+        for first, row, index, value in self.parts():
             sums = np.bincount(row, weights=weights[index] * value)
             out[first:first + len(sums)] = sums
         return out
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
         out = np.zeros(self.width)
-        for first, row, index, value in self._parts():
+        for first, row, index, value in self.parts():
             out += np.bincount(index, weights=errors[first + row] * value, minlength=self.width)
         return out
 
