@@ -4,7 +4,7 @@ Order lines are first summed per order (a map-side combine), so the join to
 order headers carries one row per order instead of one per line; a repeated
 header row still counts its order's lines twice, as an inner join of the raw
 rows would.  Segments are k-means clusters of (total quantity, total amount)
-fitted with ``pyspark.ml`` on the cached per-store table.
+fitted with ``pyspark.ml`` on the checkpointed per-store table.
 """
 
 from __future__ import annotations
@@ -62,26 +62,33 @@ def store_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def orphan_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Order lines whose order header is missing: (orderid, lines, total_qty, total_amount)."""
+    """Order lines whose order header is missing: (orderid, lines, total_qty, total_amount).
+
+    An outer join keeps the join above the sums: Spark would move an anti join
+    below them, to every single line.
+    """
     per_order = lines.groupBy("orderid").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("itemqty").cast("long").alias("total_qty"),
         F.sum("itemamout").cast("long").alias("total_amount"))
-    return per_order.join(orders.select("orderid"), "orderid", "left_anti")
+    headers = orders.select("orderid", F.lit(True).alias("has_header"))
+    return per_order.join(headers, "orderid", "left").where("has_header IS NULL").drop("has_header")
 
 
 def segment_stores(totals: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 42) -> DataFrame:
     """Cluster stores by unscaled (total_qty, total_amount); label 0..k-1 by centre amount.
 
     With fewer than ``k`` distinct points each distinct point is its own
-    cluster.  Otherwise k-means runs on the cached feature table with zero
+    cluster.  Otherwise k-means runs with zero
     tolerance, so it stops only at a fixed point (or ``max_iter``) where each
     centre is the mean of its points.
+
+    The totals, one row per store, are checkpointed: the fit and the result
+    read them instead of joining the order tables again.
     """
     points = totals.where(F.col("total_qty").isNotNull() & F.col("total_amount").isNotNull())
-    points = points.select("location", "total_qty", "total_amount").persist()
+    points = points.select("location", "total_qty", "total_amount").checkpoint()
     distinct = points.select("total_qty", "total_amount").distinct().count()
     if distinct < k:
-        points.unpersist()
         order = Window.orderBy("total_amount", "total_qty")
         labels = (points.select("total_qty", "total_amount").distinct()
                   .withColumn("cluster", (F.row_number().over(order) - 1).cast("int")))
@@ -92,7 +99,6 @@ def segment_stores(totals: DataFrame, k: int = 3, max_iter: int = 20, seed: int
         .withColumn("total_amount", F.col("total_amount").cast("double")))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features",
                    predictionCol="raw_cluster").fit(features)
-    points.unpersist()
     centers = sorted(enumerate(model.clusterCenters()), key=lambda c: (c[1][1], c[1][0], c[0]))
     relabel = F.create_map(*[x for new, (old, _) in enumerate(centers) for x in (F.lit(old), F.lit(new))])
     labelled = model.transform(features).withColumn("cluster", relabel[F.col("raw_cluster")].cast("int"))

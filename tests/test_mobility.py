@@ -24,29 +24,29 @@ def _visits(spark, rows):
     return spark.createDataFrame(rows, "phone string, event_time string, station_id string, flag string")
 
 
-# The two phones' sample days: enter/leave pairs at three stations on 2016-03-27.
+# Visits made up for the test: enter and leave times of two phones at three stations on one day.
 SAMPLE = [
-    ("u1", "st1", "082400", "170000"), ("u1", "st2", "075100", "081300"), ("u1", "st2", "175000", "220000"),
-    ("u1", "st3", "081200", "081900"), ("u1", "st3", "171000", "171600"),
-    ("u2", "st1", "082500", "180000"), ("u2", "st2", "075000", "081000"), ("u2", "st2", "182000", "230000"),
-    ("u2", "st3", "081100", "082000"), ("u2", "st3", "180500", "181500"),
+    ("u1", "st1", "090000", "163000"), ("u1", "st2", "071000", "084000"), ("u1", "st2", "170000", "201500"),
+    ("u1", "st3", "084500", "085000"), ("u1", "st3", "163500", "164500"),
+    ("u2", "st1", "082000", "175000"), ("u2", "st2", "065500", "080500"), ("u2", "st2", "181000", "214000"),
+    ("u2", "st3", "081000", "081500"), ("u2", "st3", "175500", "180500"),
 ]
 
 
 def _sample_rows():
     rows = []
     for phone, st, a, b in SAMPLE:
-        rows.append((phone, f"20160327{a}", st, "1"))
-        rows.append((phone, f"20160327{b}", st, "0"))
+        rows.append((phone, f"20260304{a}", st, "1"))
+        rows.append((phone, f"20260304{b}", st, "0"))
     return rows
 
 
-def test_recorded_dwell_sums(spark):
+def test_dwell_sums_worked_out_by_hand(spark):
     good = mobility.parse_station_log(_visits(spark, _sample_rows())).good
     got = sorted((r.phone, r.station_id, r.raw_delta, r.dwell_seconds, r.rank)
                  for r in mobility.top_dwell(good).collect())
-    assert got == [("u1", "st1", 87600, 30960, 1), ("u1", "st2", 51200, 16320, 2),
-                   ("u2", "st1", 97500, 34500, 1), ("u2", "st2", 54000, 18000, 2)]
+    assert got == [("u1", "st1", 73000, 27000, 1), ("u1", "st2", 44500, 17100, 2),
+                   ("u2", "st1", 93000, 34200, 1), ("u2", "st2", 48000, 16800, 2)]
 
 
 def test_geo_ranks_only_known_stations(spark):
@@ -58,9 +58,9 @@ def test_geo_ranks_only_known_stations(spark):
 
 
 def test_unpaired_enter_gives_null_dwell_and_measures_can_disagree(spark):
-    rows = [("p", "20160327085900", "a", "1"), ("p", "20160327090100", "a", "0"),
-            ("p", "20160327080000", "b", "1"), ("p", "20160327083000", "b", "0"),
-            ("p", "20160327100000", "c", "1")]
+    rows = [("p", "20260304085900", "a", "1"), ("p", "20260304090100", "a", "0"),
+            ("p", "20260304080000", "b", "1"), ("p", "20260304083000", "b", "0"),
+            ("p", "20260304100000", "c", "1")]
     good = mobility.parse_station_log(_visits(spark, rows)).good
     pairs = {r.station_id: r for r in mobility.visit_pairs(good).collect()}
     assert (pairs["a"].raw_delta, pairs["a"].dwell_seconds) == (4200, 120)
@@ -89,7 +89,7 @@ def test_text_lines_round_trip(spark, scratch):
     ranked = mobility.top_dwell(good)
     mobility.write_dwell_lines(ranked, f"{scratch}/lines")
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect())
-    assert "(u2,st2,18000,54000,2)" in lines and len(lines) == 4
+    assert "(u2,st2,16800,48000,2)" in lines and len(lines) == 4
 
 
 def test_read_delimited_station_log(spark, scratch):
