@@ -7,7 +7,8 @@ regression over hashed word and character n-grams, fitted on at most
 fitted on, so that its output is a probability of good quality.
 
 A null or empty text has no words and fails the counts.  Without labels of
-both kinds the classifier calls every text good.
+both kinds the classifier calls every text good; with too few to keep some of
+both kinds apart, all of them serve for the fit and for the calibration.
 """
 
 from __future__ import annotations
@@ -184,7 +185,10 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qual
         return QualityModel(np.zeros(WIDTH), 0.0, 20.0)
     rows = SparseRows.read(found["grams"], found["shares"], WIDTH)
     held_back = np.arange(len(good)) % 5 == 4
-    weights = fit_logistic(rows.take(np.flatnonzero(~held_back)), good[~held_back])
+    fitted = ~held_back
+    if len(set(good[held_back])) < 2 or len(set(good[fitted])) < 2:
+        fitted[:] = held_back[:] = True
+    weights = fit_logistic(rows.take(np.flatnonzero(fitted)), good[fitted])
     return QualityModel(weights, *calibrate(rows.times(weights)[held_back], good[held_back]))
 
 

@@ -173,6 +173,17 @@ def test_classifiers_learn_from_labels(spark):
     assert np.mean([kept[i] == bool(good) for i, good, _ in labels]) > 0.95 and not kept[9000] and not kept[9001]
 
 
+def test_quality_learns_from_very_few_labels(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(w + "%%" if i % 2 else w for w in rng.choices(WORDS, k=80)), 0) for i in range(20)]  # made up for the test
+    documents = spark.createDataFrame(rows, DOCUMENT)
+    marked = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(4)], "doc_id long, quality int, toxic int")
+    judged = quality.judge_quality(documents, quality.train(documents, marked)).collect()
+    good = [r.good_probability for r in judged if r.doc_id % 2 == 0]
+    poor = [r.good_probability for r in judged if r.doc_id % 2]
+    assert min(good) > max(poor) and all(r.kept for r in judged if r.doc_id % 2 == 0)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENT)
     marked = spark.createDataFrame([], "doc_id long, quality int, toxic int")
