@@ -39,12 +39,15 @@ MOST_MATCHES = 4
 #: Texts that a rare shingle is expected to share by chance.
 CHANCE = 0.2
 SLICE_BYTES = 4_000_000
+#: Text numbers that fit above a shingle and its class in a signed 64-bit key.
+SLICE_TEXTS = 1 << (63 - TOKEN_BITS - CLASS_BITS)
 
 
 def text_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text and the number of its text, ordered by text, class and hash.
 
     A text of fewer than ``size`` words has one shingle, its whole word sequence.
+    Takes at most ``SLICE_TEXTS`` texts.
     """
     data, offsets = text_bytes(texts)
     words = split_words(LOWER[data], offsets)
@@ -82,7 +85,7 @@ def _describe(documents: DataFrame, size: int) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         names = ["doc_id", "n", "mark", "bucket"]
-        for part in text_slices(batches, "text", SLICE_BYTES):
+        for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
             tokens, owners = text_sets(part.column("text"), size)
             counts += np.bincount(tokens % BUCKETS, minlength=BUCKETS)
             n, marks = set_marks(tokens, owners, len(part))
@@ -108,7 +111,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int, counts: np.ndarray)
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, excess = shared.value
         met: set[int] = set()
-        for part in text_slices(batches, "text", SLICE_BYTES):
+        for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
             tokens, owners = text_sets(part.column("text"), size, classes)
             n, marks = set_marks(tokens, owners, len(part))
             new = np.array([m not in met and not met.add(m) for m in marks.tolist()], bool)
@@ -141,7 +144,7 @@ def _sets(documents: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
-        for part in text_slices(batches, "text", SLICE_BYTES):
+        for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
             tokens, owners = text_sets(part.column("text"), size)
             n, marks = set_marks(tokens, owners, len(part))
             kept = np.array([f and m not in met and not met.add(m) for f, m in zip(shared.value[marks % BUCKETS].tolist(), marks.tolist())], bool)

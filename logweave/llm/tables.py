@@ -22,8 +22,8 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of at most 10,000 rows whose texts hold about ``max_bytes`` at most.
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most ``max_rows`` rows whose texts hold about ``max_bytes`` at most.
 
     A null text counts as empty and comes out as one.  A single longer text
     makes a run of its own: rows are never cut.
@@ -35,7 +35,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int)
         sizes = pc.binary_length(texts).to_pylist()
         first, held = 0, 0
         for row, size in enumerate(sizes):
-            if row > first and (held + size > max_bytes or row - first == 10_000):
+            if row > first and (held + size > max_bytes or row - first == max_rows):
                 yield batch.slice(first, row - first)
                 first, held = row, 0
             held += size

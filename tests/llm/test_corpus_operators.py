@@ -54,6 +54,12 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_duplicates_of_many_short_texts_in_one_batch(spark):
+    rows = [(i, f"short text {i % 9000}", 0) for i in range(10_000)]
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, DOCUMENT).coalesce(1), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (1, i % 9000) for i in range(10_000)}
+
+
 def _one_edit(a: list[str], b: list[str]) -> bool:
     if a == b:
         return True
