@@ -11,7 +11,8 @@ place in the text.
 Only a line that shares its first or its last half with another line can have
 a match one edit away, so only such lines emit variants.
 
-Lines of fewer than ``FEWEST_WORDS`` words always stay.  A doc_id stands for
+Lines of fewer than ``FEWEST_WORDS`` words match only if they are equal, as one
+edit may change all they say.  Lines without words always stay.  A doc_id stands for
 one document; rows without an id and null texts stay as they are.
 """
 
@@ -36,7 +37,7 @@ REPLACED, REMOVED, WHOLE = 0, 1, 2
 
 
 def text_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lines with enough words: word hashes of all texts, where each line's begin and end, its text and its place."""
+    """Lines that have words: word hashes of all texts, where each line's begin and end, its text and its place."""
     data, offsets = text_bytes(texts)
     words = split_words(data, offsets)
     breaks = np.flatnonzero(data == 10)
@@ -44,8 +45,6 @@ def text_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     line = before + words.text
     first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
     ends = np.append(first[1:], len(line))[:len(first)]
-    long = ends - first >= FEWEST_WORDS
-    first, ends = first[long], ends[long]
     text = words.text[first]
     return words.hashes(), first, ends, text, before[first] - np.searchsorted(breaks, offsets[text])
 
@@ -65,14 +64,15 @@ def half_keys(hashes: np.ndarray, first: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
-    """(doc_id, line, key, halves) of every line; a task gives the halves of each distinct line once."""
+    """(doc_id, line, key, halves) of every line; a task gives the halves of each distinct line with enough words once."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for part in text_slices(batches, "text", SLICE_BYTES):
             hashes, first, ends, text, place = text_lines(part.column("text"))
             keys = run_hashes(hashes, first, ends).view(np.int64)
-            new = np.array([k not in met and not met.add(k) for k in keys.tolist()], bool)
+            new, long = np.zeros(len(keys), bool), ends - first >= FEWEST_WORDS
+            new[long] = [k not in met and not met.add(k) for k in keys[long].tolist()]
             halves = half_keys(hashes, first[new], ends[new])
             bounds = pa.array(np.concatenate([[0], np.cumsum(4 * new)]), pa.int32())
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(place, pa.int32()), pa.array(keys),
@@ -92,7 +92,7 @@ def _line_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         for part in text_slices(batches, "text", SLICE_BYTES):
             hashes, first, ends, _, _ = text_lines(part.column("text"))
             keys = run_hashes(hashes, first, ends).view(np.int64)
-            kept = np.flatnonzero(shared.value[keys % FLAGS])
+            kept = np.flatnonzero(shared.value[keys % FLAGS] & (ends - first >= FEWEST_WORDS))
             kept = kept[[k not in met and not met.add(k) for k in keys[kept].tolist()]]
             sizes = (ends - first)[kept]
             words = hashes.view(np.int64)[runs(first[kept], sizes)]

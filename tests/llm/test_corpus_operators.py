@@ -70,15 +70,16 @@ def _one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def test_line_dedup_matches_all_pairs(spark, texts):
+    short = ["All rights reserved.", "all rights reserved.", "All  rights reserved. ", "", "one", "a b c d"]
+    texts = texts + [(len(texts) + i, "\n".join([*short[i:], "", *short]), 0) for i in range(4)]
     earlier, want = [], {}
     for i, text, _ in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(_one_edit(words, e) for e in earlier):
+            if not words or not any(words == e or min(len(words), len(e)) >= 5 and _one_edit(words, e) for e in earlier):
                 kept.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         want[i] = None if text is None else "\n".join(kept)
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, DOCUMENT)).collect()
     assert {r.doc_id: r.text for r in got} == want
