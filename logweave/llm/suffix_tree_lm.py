@@ -5,9 +5,10 @@ context before it, up to ``DEPTH`` words back.  The empty context gives every
 token its smoothed share of the training corpus, and all unseen words the same
 small one.  A longer context is retained if what follows it diverges enough
 from what its longest retained suffix predicts.  Word sequences are counted
-over the whole corpus; those with at least ``LEAST_SHARE`` of all tokens become
-part of the tree, which bounds it at any corpus size, and the rest of a
-context's followers share what is left in proportion to the shorter context.
+over the whole corpus; those seen ``LEAST_TIMES`` times or more can become part
+of the tree, and the rest of a context's followers share what is left in
+proportion to the shorter context.  The tree grows with the corpus, so it is a
+table, of which each block of texts gets the entries that it needs.
 
 Texts are written once as blocks of word numbers; training and scoring read
 the blocks.  Letters A-Z count as lower case.  A null or empty text is its end
@@ -17,10 +18,10 @@ alone.  If all texts are held out, every token is unseen.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,17 @@ from logweave.llm.training import fold
 from logweave.sources.tables import read_table
 
 DEPTH = 3
-LEAST_SHARE = 1e-5
+LEAST_TIMES = 3
 #: Gain in the log-likelihood of the corpus (in nats) for which a context is worth keeping.
 LEAST_GAIN = 10.0
 FOLDS, HELD_OUT = 5, 1
 SLICE_BYTES, BLOCK_BYTES = 4_000_000, 24_000_000
-#: Buckets of word-pair counts: a fixed size, whatever the corpus.
-BUCKETS = 1 << 18
+#: Flags that tell which sequences a table may hold: a fixed size, whatever the corpus.
+FLAGS = 1 << 22
+#: Rows that a task hands over at once.
+BATCH_ROWS = 100_000
+#: What a block gets: counts of its words, and the tree's contexts and followers.
+WORD, CONTEXT, FOLLOWER = 0, 1, 2
 END = np.uint64(0x5EED5EED5EED5EED)
 BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_words array<long>, numbers binary, word array<long>, learned array<long>"
 
@@ -105,153 +110,115 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _map_blocks(blocks: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to the tokens of each block; it returns one record batch."""
+    """Apply ``function`` to the number and the tokens of each block; it returns one record batch."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield function(Tokens.read(*(batch.column(c)[row] for c in ("held_out", "n_words", "numbers", "word"))))
+                found = function(batch.column("block")[row].as_py(), Tokens.read(*(batch.column(c)[row] for c in ("held_out", "n_words", "numbers", "word"))))
+                for at in range(0, len(found), BATCH_ROWS):
+                    yield found.slice(at, BATCH_ROWS)
 
-    return blocks.select("held_out", "n_words", "numbers", "word").mapInArrow(apply, schema)
+    return blocks.select("block", "held_out", "n_words", "numbers", "word").mapInArrow(apply, schema)
 
 
-def _pair_buckets(blocks: DataFrame) -> np.ndarray:
-    """Training word pairs counted in buckets: no pair is more frequent than its bucket."""
+def sequence_keys(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the sequences of ``length`` tokens before each end; a single token is its own key."""
+    return hashes[ends - 1] if length == 1 else run_hashes(hashes, ends - length, ends)
 
-    def count(tokens: Tokens) -> pa.RecordBatch:
-        at = np.flatnonzero((tokens.place > 0) & ~tokens.held_out[tokens.text])
-        counts = np.bincount((run_hashes(tokens.hashes, at - 1, at + 1) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        used = np.flatnonzero(counts)
-        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["bucket", "times"])
 
-    found = _map_blocks(blocks, count, "bucket int, times long").groupBy("bucket").agg(F.sum("times").alias("times")).toPandas()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[found["bucket"].to_numpy(np.int64)] = found["times"]
-    return counts
+def _flags(table: DataFrame) -> np.ndarray:
+    """Flags of the keys of a table: a key whose flag is not set is not there."""
+    # Spark packs 64 flags into each row.
+    found = (table.groupBy(F.expr(f"shiftright(pmod(key, {FLAGS}), 6)").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(key, 64) as int)))").alias("bits")).toPandas())
+    packed = np.zeros(FLAGS // 64, np.int64)
+    packed[found["at"].to_numpy(np.int64)] = found["bits"]
+    return np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
 
 
-def _frequent_followers(blocks: DataFrame, length: int, likely: np.ndarray, least: float) -> pd.DataFrame:
-    """Training sequences of ``length`` words and a token seen at least ``least`` times.
+def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return flags[(keys % np.uint64(FLAGS)).astype(np.int64)]
 
-    ``likely`` tells which can be frequent: flags of the pair buckets for one
-    word, else the hashes of the frequent sequences one shorter.  At most
-    1 / LEAST_SHARE rows come back: sequence, context, inner (the context
-    without its first word), token, times.
+
+def _followers(blocks: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """Training sequences of a context of ``length`` words and a token: key, context, tail (all but the first word), times.
+
+    Both the context and the tail of a sequence occur at least as often as the
+    sequence itself, so both must be among the ``shorter`` ones.
     """
-    shared = blocks.sparkSession.sparkContext.broadcast(likely)
-    names = ["sequence", "context", "inner", "token", "times"]
-
-    def count(tokens: Tokens) -> pa.RecordBatch:
-        hashes, at = tokens.hashes, np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
-        if length == 1:
-            sequence = run_hashes(hashes, at - 1, at + 1)
-            kept = shared.value[(sequence % np.uint64(BUCKETS)).astype(np.int64)]
-            at, sequence = at[kept], sequence[kept]
-        else:
-            at = at[find(shared.value, run_hashes(hashes, at - length, at))[1]]
-            at = at[find(shared.value, run_hashes(hashes, at - length + 1, at + 1))[1]]
-            sequence = run_hashes(hashes, at - length, at + 1)
-        sequence, first, times = np.unique(sequence, return_index=True, return_counts=True)
-        at = at[first]
-        inner = run_hashes(hashes, at - length + 1, at) if length > 1 else np.zeros(len(at), np.uint64)
-        columns = [sequence, run_hashes(hashes, at - length, at), inner, hashes[at]]
-        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], names)
-
-    return (_map_blocks(blocks, count, ", ".join(f"{n} long" for n in names)).groupBy(*names[:-1]).agg(F.sum("times").alias("times"))
-            .where(F.col("times") >= least).toPandas())
+    shared = blocks.sparkSession.sparkContext.broadcast(_flags(shorter))
 
+    def count(_: int, tokens: Tokens) -> pa.RecordBatch:
+        at = np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
+        at = at[_flagged(shared.value, sequence_keys(tokens.hashes, at, length))]
+        at = at[_flagged(shared.value, sequence_keys(tokens.hashes, at + 1, length))]
+        keys, first, times = np.unique(sequence_keys(tokens.hashes, at + 1, length + 1), return_index=True, return_counts=True)
+        columns = [keys, sequence_keys(tokens.hashes, at[first], length), sequence_keys(tokens.hashes, at[first] + 1, length)]
+        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], ["key", "context", "tail", "times"])
 
-@dataclass
-class SuffixTree:
-    """Retained contexts and the log10 probabilities of their frequent followers.
+    return (_map_blocks(blocks, count, "key long, context long, tail long, times long").repartition("key")
+            .groupBy("key", "context", "tail").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES))
 
-    Node 0 is the empty context, whose probabilities the caller gives.
-    ``shorter`` is the longest retained suffix of a node's context and ``rest``
-    the log10 factor on its probabilities for all other followers.
-    """
 
-    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    shorter: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    rest: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    followers: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    @staticmethod
-    def key(node: np.ndarray, token: np.ndarray) -> np.ndarray:
-        return token + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-
-    def log10(self, node: np.ndarray, token: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token after each node's context; ``alone`` is that of the empty context."""
-        total, node = np.array(alone, np.float64), node.copy()
-        left, extra = np.flatnonzero(node), np.zeros(len(node))
-        while len(left):
-            at, seen = find(self.followers, self.key(node[left], token[left]))
-            total[left[seen]] = self.scores[at[seen]]
-            left = left[~seen]
-            extra[left] += self.rest[node[left]]
-            node[left] = self.shorter[node[left]]
-            left = left[node[left] > 0]
-        return total + extra
-
-    def longest(self, tokens: Tokens) -> np.ndarray:
-        """The node of the longest retained context before each token."""
-        node, open_ = np.zeros(len(tokens.hashes), np.int64), np.arange(len(tokens.hashes))
-        for length in range(len(self.contexts), 0, -1):
-            contexts, nodes = self.contexts[length - 1]
-            far = open_[tokens.place[open_] >= length]
-            at, known = find(contexts, run_hashes(tokens.hashes, far - length, far))
-            node[far[known]] = nodes[at[known]]
-            open_ = open_[node[open_] == 0]
-        return node
-
-
-def grow_tree(blocks: DataFrame, words: pd.DataFrame, size: int, share) -> SuffixTree:
+def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
     """Learn the tree from training texts of ``size`` tokens.
 
-    ``words`` (word, times) has the frequent tokens and ``share`` gives a
-    token's log10 probability in the empty context from its count.
+    ``tokens`` (key, times, chance) has the single tokens with their
+    probability in the empty context.  Returns rows (key, kind, value): for a
+    retained context the log10 factor on the shorter context's probabilities
+    of all followers that it does not tell apart, and for each follower that
+    it does, the log10 probability.
     """
-    tree, least = SuffixTree(), max(LEAST_SHARE * size, 3)
-    order = np.argsort(words["word"].to_numpy(np.int64).view(np.uint64))
-    word, times = words["word"].to_numpy(np.int64).view(np.uint64)[order], words["times"].to_numpy(np.int64)[order]
-    single = run_hashes(word, np.arange(len(word)), np.arange(len(word)) + 1)
-    by_hash = np.argsort(single)
-    known, known_times = single[by_hash], times[by_hash]
-    nearest_of, nearest = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    likely = _pair_buckets(blocks) >= least
+    shorter, entries = tokens.where(F.col("times") >= LEAST_TIMES), []
+    times, total, before, kinds = (F.col(c) for c in ("times", "total", "before", "kinds"))
     for length in range(1, DEPTH + 1):
-        rows = _frequent_followers(blocks, length, likely, least)
-        if not len(rows):
-            break
-        sequence, context, inner, token = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("sequence", "context", "inner", "token"))
-        count = rows["times"].to_numpy(np.float64)
-        contexts, first, group = np.unique(context, return_index=True, return_inverse=True)
-        total = known_times[find(known, contexts)[0]].astype(np.float64)
-        at, there = find(nearest_of, inner[first])
-        shorter = np.where(there, nearest[at], 0)
-        before = 10 ** tree.log10(shorter[group], token, share(times[find(word, token)[0]]))
+        followers = _followers(blocks, length, shorter)
         # A follower is told apart only if that gains more than naming it among all tokens costs; chance repeats do not.
-        strong = count * np.log(count / total[group] / before) >= np.log(size)
-        kinds, seen, expected = (np.bincount(group, weights=strong * x) for x in (np.ones(len(count)), count, before))
+        rows = settle(followers.join(shorter.select(F.col("key").alias("context"), F.col("times").alias("total")), "context")
+                      .join(shorter.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").drop("tail")
+                      .withColumn("strong", times * F.log(times / total / before) >= float(np.log(max(size, 1)))), "followers")
         # Frequent followers give up some of their count to the others, which keep the proportions of the shorter context.
-        left = (total - seen + kinds) / (total + kinds)
-        factor = left / np.maximum(1 - expected, 1e-9)
-        after = count / (total + kinds)[group]
-        gain = np.bincount(group, weights=strong * count * np.log(after / before)) + (total - seen) * np.log(factor)
-        kept = gain >= LEAST_GAIN
-        number = np.where(kept, len(tree.shorter) + np.cumsum(kept) - 1, shorter)
-        tree.shorter = np.concatenate([tree.shorter, shorter[kept]])
-        tree.rest = np.concatenate([tree.rest, np.log10(factor[kept])])
-        held = kept[group] & strong
-        keys = np.concatenate([tree.followers, tree.key(number[group][held], token[held])])
-        ordered = np.argsort(keys)
-        tree.followers, tree.scores = keys[ordered], np.concatenate([tree.scores, np.log10(after[held])])[ordered]
-        tree.contexts.append((contexts[kept], number[kept]))
-        nearest_of, nearest = contexts, number
-        order = np.argsort(sequence)
-        likely = known = sequence[order]
-        known_times = count[order]
-    return tree
+        contexts = (rows.where("strong").groupBy("context", "total")
+                    .agg(F.count("*").alias("kinds"), F.sum("times").alias("seen"), F.sum("before").alias("expected"), F.sum(times * F.log(times / before)).alias("named"))
+                    .withColumn("factor", (total - F.col("seen") + kinds) / (total + kinds) / F.greatest(1 - F.col("expected"), F.lit(1e-9)))
+                    .where(F.col("named") - F.col("seen") * F.log(total + kinds) + (total - F.col("seen")) * F.log("factor") >= LEAST_GAIN))
+        contexts = settle(contexts.select("context", "kinds", "factor"), "contexts")
+        told = F.col("strong") & kinds.isNotNull()
+        shorter = settle(rows.join(contexts, "context", "left")
+                         .select("key", "times", F.when(told, times / (total + kinds)).otherwise(before * F.coalesce("factor", F.lit(1.0))).alias("chance"), told.alias("told")), "sequences")
+        entries += [contexts.select(F.col("context").alias("key"), F.lit(CONTEXT).alias("kind"), F.log10("factor").alias("value")),
+                    shorter.where("told").select("key", F.lit(FOLLOWER).alias("kind"), F.log10("chance").alias("value"))]
+    return reduce(DataFrame.unionAll, entries)
+
+
+def _needed(blocks: DataFrame, tree: DataFrame) -> DataFrame:
+    """(of_block, kind, key, value) with the entries of the tree that each block's texts meet."""
+    shared = blocks.sparkSession.sparkContext.broadcast(_flags(tree))
+
+    def ask(number: int, tokens: Tokens) -> pa.RecordBatch:
+        met = []
+        for length in range(1, DEPTH + 2):
+            keys = sequence_keys(tokens.hashes, np.flatnonzero(tokens.place >= length - 1) + 1, length)
+            met.append(np.unique(keys[_flagged(shared.value, keys)]))
+        keys = np.concatenate(met).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number)), pa.array(keys)], ["of_block", "key"])
+
+    return _map_blocks(blocks, ask, "of_block long, key long").join(tree, "key").select("of_block", "kind", "key", "value")
+
+
+def tree_scores(tokens: Tokens, alone: np.ndarray, contexts: tuple[np.ndarray, np.ndarray], followers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The log10 probability of each token after its longest retained context; ``alone`` is that of the empty context.
+
+    ``contexts`` and ``followers`` are sorted keys and their values.
+    """
+    scores = np.array(alone, np.float64)
+    for length in range(1, DEPTH + 1):
+        at = np.flatnonzero(tokens.place >= length)
+        for (keys, values), wanted, added in ((contexts, sequence_keys(tokens.hashes, at, length), True), (followers, sequence_keys(tokens.hashes, at + 1, length + 1), False)):
+            found, there = find(keys, wanted)
+            scores[at[there]] = values[found[there]] + (scores[at[there]] if added else 0)
+    return scores
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -268,31 +235,29 @@ def score_texts(documents: DataFrame) -> DataFrame:
     size, kinds = words.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     size, kinds = size + texts, kinds + (texts > 0)
 
-    def share(times: np.ndarray) -> np.ndarray:
-        return np.log10((times + 0.5) / (size + 0.5 * (kinds + 1)))
-
-    # At most 1 / LEAST_SHARE words.
-    frequent = words.where(F.col("times") >= max(LEAST_SHARE * size, 1)).toPandas()
-    frequent = pd.concat([frequent, pd.DataFrame({"word": np.array([END]).view(np.int64), "times": [texts]})])
-    # At most DEPTH / LEAST_SHARE followers.
-    tree = documents.sparkSession.sparkContext.broadcast(grow_tree(blocks, frequent, size, share))
+    whole = size + 0.5 * (kinds + 1)
+    end = documents.sparkSession.range(1).select(F.lit(int(END.view(np.int64))).alias("word"), F.lit(texts).cast("long").alias("times"))
+    tree = settle(grow_tree(blocks, words.unionByName(end).select(F.col("word").alias("key"), "times", ((F.col("times") + 0.5) / whole).alias("chance")), size), "suffix-tree")
 
     def score_block(key: tuple, block: pa.Table, counted: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0] for name in block.column_names if name != "block"}
         tokens = Tokens.read(*(row[c] for c in ("held_out", "n_words", "numbers", "word")))
         times = np.zeros(len(row["word"].values) + 1, np.int64)
         times[-1] = texts
-        times[counted.column("place").to_numpy()] = counted.column("times").to_numpy()
-        alone = share(times)[tokens.numbers]
-        scores = tree.value.log10(tree.value.longest(tokens), tokens.hashes, alone)
+        kind, keys, values = (counted.column(c).to_numpy() for c in ("kind", "key", "value"))
+        times[keys[kind == WORD]] = values[kind == WORD]
+        alone = np.log10((times + 0.5) / whole)[tokens.numbers]
+        order = np.argsort(keys.view(np.uint64))
+        contexts, followers = ((keys[o].view(np.uint64), values[o]) for o in (order[kind[order] == k] for k in (CONTEXT, FOLLOWER)))
+        scores = tree_scores(tokens, alone, contexts, followers)
         total = lambda values: np.bincount(tokens.text, weights=values, minlength=len(tokens.held_out))
         return pa.table({
             "doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": total(None).astype(np.int64),
             "n_known": total(times[tokens.numbers] > 0).astype(np.int64), "train_tokens": np.full(len(tokens.held_out), size, np.int64),
             "base_score": total(alone), "score": total(scores)})
 
-    places = blocks.select("block", F.posexplode("word").alias("place", "word")).join(words.where("times > 0"), "word").select(F.col("block").alias("of_block"), "place", "times")
-    return (blocks.drop("learned").groupBy("block").cogroup(places.groupBy("of_block"))
+    places = blocks.select("block", F.posexplode("word").alias("place", "word")).join(words.where("times > 0"), "word").select(F.col("block").alias("of_block"), F.lit(WORD).alias("kind"), F.col("place").cast("long").alias("key"), F.col("times").cast("double").alias("value"))
+    return (blocks.drop("learned").groupBy("block").cogroup(places.unionAll(_needed(blocks, tree)).groupBy("of_block"))
             .applyInArrow(score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

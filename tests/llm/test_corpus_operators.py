@@ -161,6 +161,12 @@ def test_text_scores_use_all_training_tokens(spark, texts):
     assert sum(r.score for r in copies) > sum(r.base_score for r in copies)
 
 
+def test_text_scores_learn_rare_sequences_of_a_large_corpus(spark):
+    rows = [(0, False, "filler " * 700_000), *((i, False, "rare pair") for i in range(1, 7)), (7, True, "rare pair"), (8, True, "pair rare")]
+    got = {r.doc_id: r.score - r.base_score for r in suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()}
+    assert got[7] > 8 and got[8] < 1
+
+
 def test_classifiers_learn_from_labels(spark):
     rng = random.Random(11)
     rows, labels = [(9000, None, 0), (9001, "", 0)], []
