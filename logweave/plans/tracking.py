@@ -8,7 +8,7 @@ document-store connector pushes them into its query).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import epoch_seconds_day
@@ -17,6 +17,7 @@ from logweave.sources.tables import TRACK_DOCS, read_table
 VISIT, LAUNCH = 1, 2
 DEFAULT_START, DEFAULT_END = 1772409600, 1772495999
 WEEK_END = 1773014399
+SESSION_GAP = 1800
 
 
 def read_documents(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -61,6 +62,31 @@ def daily_tracked_visits(docs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("visitor").alias("visitors")))
 
 
+def visitor_sessions(docs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Sessions of each visitor: (visitor, start_time, end_time, docs, valid).
+
+    A session goes on as long as the next document comes at most ``gap``
+    seconds after the one before.  It is valid if it holds a visit and a
+    launcher open, in any order; documents of no type only count in ``docs``.
+
+    Documents are first summed over fixed stretches of ``gap`` + 1 seconds,
+    which can't hold a break.  A visitor then has one row per stretch, however
+    many documents they made, and only those rows are put in order.
+    """
+    t = F.col("track.time")
+    stretches = (docs.where(t.isNotNull())
+                 .groupBy("visitor", F.floor(t / (gap + 1)).alias("stretch"))
+                 .agg(F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("docs"),
+                      F.coalesce(F.bool_or(F.col("track.type") == VISIT), F.lit(False)).alias("visited"),
+                      F.coalesce(F.bool_or(F.col("track.type") == LAUNCH), F.lit(False)).alias("launched")))
+    in_time = Window.partitionBy("visitor").orderBy("stretch")
+    breaks = (F.col("first") - F.lag("last").over(in_time) > gap).cast("int")
+    numbered = stretches.withColumn("breaks", breaks).withColumn("session", F.coalesce(F.sum("breaks").over(in_time), F.lit(0)))
+    return numbered.groupBy("visitor", "session").agg(
+        F.min("first").alias("start_time"), F.max("last").alias("end_time"), F.sum("docs").alias("docs"),
+        (F.bool_or("visited") & F.bool_or("launched")).alias("valid")).drop("session")
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +109,10 @@ def run_daily_tracked_visits(spark: SparkSession, folder: str) -> DataFrame:
     return daily_tracked_visits(_docs(spark, folder))
 
 
+def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_sessions(_docs(spark, folder))
+
+
 # --- reference SQL (DuckDB) over the raw tables -------------------------------
 
 TRACKED_VISIT_COUNT_SQL = """
@@ -105,3 +135,12 @@ DAILY_TRACKED_VISITS_SQL = """
 SELECT CAST(to_timestamp(track.time) AS DATE) AS day, count(*) AS visits, count(DISTINCT visitor) AS visitors
 FROM track_docs WHERE track.type = 1 AND track.time IS NOT NULL GROUP BY 1
 """
+
+VISITOR_SESSIONS_SQL = """
+WITH d AS (SELECT visitor, track.type AS type, track.time AS time FROM track_docs WHERE track.time IS NOT NULL),
+b AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY visitor ORDER BY time) <= 1800 THEN 0 ELSE 1 END AS opens FROM d),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY visitor ORDER BY time) AS session FROM b)
+SELECT visitor, min(time) AS start_time, max(time) AS end_time, count(*) AS docs,
+       coalesce(bool_or(type = 1), false) AND coalesce(bool_or(type = 2), false) AS valid
+FROM s GROUP BY visitor, session
+"""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from logweave.plans import clicks, game, geo, items, members, mobility, retail, tracking, web, words
+from logweave.plans import (clicks, game, geo, items, members, mobility, movement, players, retail, sales,
+                            tracking, web, words)
 from tests.conftest import data_dir
 
 FOLDER = data_dir("sf0.001")
 
 BATCH_JOBS = [
-    (m, name) for m in (clicks, game, geo, items, members, mobility, retail, tracking, web, words)
+    (m, name) for m in (clicks, game, geo, items, members, mobility, movement, players, retail, sales, tracking, web, words)
     for name in dir(m) if name.startswith("run_")
 ]
 
@@ -30,7 +31,8 @@ def test_no_python_in_batch_plans(spark, module, name):
 
 
 def test_rankings_limit_groups_before_the_shuffle(spark):
-    for df in (web.run_top_urls_per_host(spark, FOLDER), mobility.run_top_dwell(spark, FOLDER)):
+    visits = mobility.parse_station_log(spark.read.parquet(f"{FOLDER}/cell_visits.parquet")).good
+    for df in (web.run_top_urls_per_host(spark, FOLDER), mobility.top_dwell(visits)):
         assert "WindowGroupLimit" in final_plan(df)
 
 
