@@ -19,7 +19,7 @@ from logweave.functions.times import parse_iso_time
 from logweave.functions.windows import sliding_window
 from logweave.operators.quarantine import Parsed, keep_rejects, parse_once
 from logweave.session import fresh_folder
-from logweave.sinks.keyed import latest_per_key, read_batches, write_batch
+from logweave.sinks.keyed import fold_latest, latest_per_key, read_batches, write_batch
 from logweave.sources.tables import ITEM_MESSAGES, read_table
 
 # The watched event: type '11' (item use) of the potion 烈阳药剂.
@@ -106,7 +106,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def store_alerts(alerts: DataFrame, store: str, batch_id: int) -> None:
     """Upsert alerts by account and window end; a batch that was stored before changes nothing."""
-    write_batch(alerts, store, batch_id)
+    write_batch(alerts, store, batch_id, fold_latest(["window_end", "account"], ["n", "span_per_event_ms"]))
 
 
 def stored_alerts(spark: SparkSession, store: str) -> DataFrame:
@@ -121,9 +121,9 @@ def store_flags(flags: DataFrame, messages: DataFrame, store: str, batch_id: int
     The progress follows the flags, so a job stopped in between runs the
     batch again, which changes no flag that is already stored.
     """
-    write_batch(flags, f"{store}/flags", batch_id)
+    write_batch(flags, f"{store}/flags", batch_id, fold_latest(["account"], ["first_window_end", "flagged_windows"]))
     progress = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).cast("long").alias("next_offset"))
-    write_batch(progress, f"{store}/progress", batch_id)
+    write_batch(progress, f"{store}/progress", batch_id, fold_latest(["topic", "partition"], ["next_offset"]))
 
 
 def stored_flags(spark: SparkSession, store: str) -> DataFrame:

@@ -73,3 +73,29 @@ def child_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file, or None if it does not exist."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_small_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with all of its text at once; False if there is one already, which stays as it is."""
+    hpath, fs = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    draft, _ = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    return bool(fs.rename(draft, hpath))

@@ -18,7 +18,7 @@ from logweave.plans.clicks import parse_clicks
 from logweave.plans.game import REGISTER, parse_game_log
 from logweave.plans.mobility import ENTER, parse_station_log
 from logweave.session import fresh_folder
-from logweave.sinks.keyed import compact, fold_all, fold_sum, read_batches, write_batch
+from logweave.sinks.keyed import Fold, compact, fold_all, fold_sum, read_batches, write_batch
 from logweave.sources.streams import table_stream
 from logweave.sources.tables import CELL_VISITS, CLICK_MESSAGES, GAME_LOG
 from logweave.streaming.runner import JobFolder, for_each_batch
@@ -30,14 +30,16 @@ PAIR_INCREMENTS = StructType([
     StructField("enters", LongType()), StructField("leaves", LongType()),
     StructField("raw_delta", DecimalType(38, 0)), StructField("signed_seconds", LongType()),
 ])
+FOLD_CLICKS, FOLD_DAYS = fold_sum(["uid"], ["clicks"]), fold_sum(["day"], ["dnu"])
+FOLD_PAIRS = fold_sum(["phone", "station_id"], ["enters", "leaves", "raw_delta", "signed_seconds"])
 
 
-def _write_parsed(parsed, increments: DataFrame, folder: JobFolder, bid: int) -> None:
+def _write_parsed(parsed, increments: DataFrame, folder: JobFolder, bid: int, fold: Fold) -> None:
     """Write one batch's quarantine and increments from a single cached parse."""
     parsed.rows.persist()
     try:
         write_batch(parsed.bad, folder.output("quarantine"), bid)
-        write_batch(increments, folder.output("increments"), bid)
+        write_batch(increments, folder.output("increments"), bid, fold)
     finally:
         parsed.rows.unpersist()
 
@@ -49,7 +51,7 @@ def stream_click_totals(messages: DataFrame, folder: JobFolder, processing_time:
     def handle(df: DataFrame, bid: int) -> None:
         parsed = parse_clicks(df)
         inc = parsed.good.groupBy("uid").agg(F.sum("click_count").alias("clicks"))
-        _write_parsed(parsed, inc, folder, bid)
+        _write_parsed(parsed, inc, folder, bid, FOLD_CLICKS)
 
     return for_each_batch(messages, folder, handle, processing_time=processing_time)
 
@@ -68,7 +70,7 @@ def stream_daily_new_users(lines: DataFrame, folder: JobFolder, tz: str = "UTC",
     def handle(df: DataFrame, bid: int) -> None:
         parsed = parse_game_log(df, tz)
         inc = parsed.good.groupBy("day").agg(F.count_if(F.col("event_type") == REGISTER).alias("dnu"))
-        _write_parsed(parsed, inc, folder, bid)
+        _write_parsed(parsed, inc, folder, bid, FOLD_DAYS)
 
     return for_each_batch(lines, folder, handle, processing_time=processing_time)
 
@@ -91,7 +93,7 @@ def stream_dwell_totals(visits: DataFrame, folder: JobFolder, tz: str = "UTC",
             F.count_if(enter).alias("enters"), F.count_if(~enter).alias("leaves"),
             F.sum(sign * F.col("event_time").cast("decimal(14,0)")).cast("decimal(38,0)").alias("raw_delta"),
             F.sum(sign * F.unix_seconds(F.col("event_ts"))).alias("signed_seconds"))
-        _write_parsed(parsed, inc, folder, bid)
+        _write_parsed(parsed, inc, folder, bid, FOLD_PAIRS)
 
     return for_each_batch(visits, folder, handle, processing_time=processing_time)
 
@@ -107,16 +109,15 @@ def read_dwell_totals(spark: SparkSession, folder: JobFolder) -> DataFrame:
 
 
 def compact_click_totals(spark: SparkSession, folder: JobFolder) -> None:
-    compact(spark, folder.output("increments"), CLICK_INCREMENTS, fold_sum(["uid"], ["clicks"]))
+    compact(spark, folder.output("increments"), CLICK_INCREMENTS, FOLD_CLICKS)
 
 
 def compact_daily_new_users(spark: SparkSession, folder: JobFolder) -> None:
-    compact(spark, folder.output("increments"), DAY_INCREMENTS, fold_sum(["day"], ["dnu"]))
+    compact(spark, folder.output("increments"), DAY_INCREMENTS, FOLD_DAYS)
 
 
 def compact_dwell_totals(spark: SparkSession, folder: JobFolder) -> None:
-    compact(spark, folder.output("increments"), PAIR_INCREMENTS,
-            fold_sum(["phone", "station_id"], ["enters", "leaves", "raw_delta", "signed_seconds"]))
+    compact(spark, folder.output("increments"), PAIR_INCREMENTS, FOLD_PAIRS)
 
 
 def compact_quarantine(spark: SparkSession, folder: JobFolder, schema: StructType) -> None:

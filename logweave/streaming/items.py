@@ -10,10 +10,13 @@ from logweave.plans.items import (ALERT_LENGTH_S, ALERT_MAX_SPAN_MS, ALERT_MIN_U
                                   item_uses, window_stats)
 from logweave.session import fresh_folder
 from logweave.sinks.keyed import compact, fold_all, read_batches, write_batch
-from logweave.sources.streams import table_stream
-from logweave.sources.tables import ITEM_MESSAGES
+from logweave.sources.streams import bounded_stream, messages_per_trigger, table_stream
+from logweave.sources.tables import ITEM_MESSAGES, read_table
 from logweave.streaming.runner import JobFolder, for_each_batch, run_available
 
+#: Time between two batches of the ingest, for which a batch takes 100 messages a second from each partition.
+TRIGGER_SECONDS = 60
+
 MESSAGE_COLS = ("topic", "partition", "offset", "value", "arrival_ts")
 ALERTS = StructType([StructField("window_end", TimestampType()), StructField("account", StringType()),
                      StructField("n", LongType()), StructField("span_per_event_ms", DoubleType())])
@@ -23,8 +26,9 @@ def ingest_messages(messages: DataFrame, table_path: str, folder: JobFolder,
                     processing_time: str | None = None):
     """Copy messages unchanged into a Parquet table, each committed batch exactly once.
 
-    Batch size is bounded by the source (``maxOffsetsPerTrigger`` for Kafka,
-    ``maxFilesPerTrigger`` for landed files); it never changes the result.
+    The source bounds the batches: ``maxOffsetsPerTrigger`` for a live topic,
+    :func:`~logweave.sources.streams.bounded_stream` for a stored one.  The
+    bound never changes the result.
     """
     writer = (messages.select(*MESSAGE_COLS).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", folder.checkpoint).option("path", table_path))
@@ -66,7 +70,9 @@ def compact_alerts(spark: SparkSession, folder: JobFolder) -> None:
 
 def run_item_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     job = JobFolder(fresh_folder(spark, "item_log_ingest"))
-    stream = table_stream(spark, folder, ITEM_MESSAGES, max_files_per_trigger=1)
+    messages = read_table(spark, folder, ITEM_MESSAGES)
+    partitions = messages.select("topic", "partition").distinct().count()
+    stream = bounded_stream(messages, job.output("landing"), messages_per_trigger(max(partitions, 1), TRIGGER_SECONDS))
     ingest_messages(stream, job.output("table"), job)
     schema = StructType([f for f in stream.schema.fields if f.name in MESSAGE_COLS])
     return spark.read.schema(schema).parquet(job.output("table")).select(*MESSAGE_COLS)
