@@ -15,15 +15,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import (clicks, game, geo, items, members, mobility, movement, players, retail, sales,
-                            tracking, web, words)
+from logweave.plans import (accounts, clicks, delivery, game, geo, items, members, mobility, movement, players,
+                            referrals, retail, sales, tracking, web, words)
 from logweave.streaming import events as stream_events
 from logweave.streaming import items as stream_items
 from logweave.streaming import web as stream_web
 from logweave.streaming import words as stream_words
 
-_MODULES = (clicks, game, geo, items, members, mobility, movement, players, retail, sales, tracking, web, words,
-            stream_events, stream_items, stream_web, stream_words)
+_MODULES = (accounts, clicks, delivery, game, geo, items, members, mobility, movement, players, referrals, retail, sales,
+            tracking, web, words, stream_events, stream_items, stream_web, stream_words)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,4 +1,4 @@
-"""Look at the next row of a group, for groups too large for one task.
+"""Look at the next or the latest row of a group, for groups too large for one task.
 
 A plain ``lead`` sorts all rows of a key in one task.  Here a group is cut into
 slices, for example days: rows find their successor inside their slice, and the
@@ -28,6 +28,19 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by
     return inside.join(later, slices, "left").withColumn(into, F.coalesce(into, "_later")).drop("_later")
 
 
+def with_latest(df: DataFrame, keys: Sequence[str], at: str, value: str, slice_by: str, into: str = "latest") -> DataFrame:
+    """Add the newest non-NULL ``value`` of the same ``keys`` at or before each row, as the column ``into``.
+
+    ``keys`` and ``at`` together must be unique and not NULL; ``slice_by`` must never decrease as ``at`` grows.
+    """
+    slices = [*keys, slice_by]
+    newest = df.groupBy(*slices).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(at))).alias("_newest"))
+    before = Window.partitionBy(*keys).orderBy(slice_by).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = newest.select(*slices, F.last("_newest", ignorenulls=True).over(before).alias("_earlier"))
+    inside = df.withColumn(into, F.last(value, ignorenulls=True).over(Window.partitionBy(*slices).orderBy(at)))
+    return inside.join(earlier, slices, "left").withColumn(into, F.coalesce(into, "_earlier")).drop("_earlier")
+
+
 def paired_spans(events: DataFrame, keys: Sequence[str], at: str, opens: str, slice_by: str) -> DataFrame:
     """Pair each opening event with the closing event right after it: (keys, ``at``, ``until``).
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.sources.tables import STOCK_ORDER_LINES, STOCK_ORDERS, read_table
 
+FORECAST_DAY = date(2026, 3, 30)
+FORECAST_FROM_DAYS = 28
 DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
@@ -79,6 +83,30 @@ def items_bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     return counted.withColumn("total", total).select(F.inline(F.array(row("a", "b"), row("b", "a"))))
 
 
+def item_demand_forecast(orders: DataFrame, lines: DataFrame, day: date = FORECAST_DAY, decay: float = 0.95) -> DataFrame:
+    """Expected sales of each item on ``day`` and the six days after it: (item, day, expected_qty).
+
+    Only the 28 days before ``day`` count, and a day n days earlier weighs
+    ``decay`` ** n.  A weekday's factor is its weighted mean quantity over all
+    items; an item's level is its share of all weighted quantities.  Their
+    product is the forecast, so a day's forecasts add up to its factor.
+
+    Sales are summed per item and weekday first: seven numbers for each item.
+    """
+    ago = F.date_diff(F.lit(day), "day")
+    bought = orders.distinct().select("orderid", order_day(F.col("dateid")).alias("day")).where(ago.between(1, FORECAST_FROM_DAYS))
+    sold = lines.distinct().where("itemqty >= 1").groupBy("orderid", "itemid").agg(F.sum("itemqty").alias("qty"))
+    weighted = sold.join(bought, "orderid").groupBy(F.col("itemid").alias("item"), (ago % 7).alias("weekday")).agg(
+        F.sum(F.pow(F.lit(decay), ago) * F.col("qty")).alias("qty"))
+    means = F.create_map(*(F.lit(x) for w in range(7) for x in (w, sum(decay ** n for n in range(1, FORECAST_FROM_DAYS + 1) if n % 7 == w))))
+    factors = weighted.groupBy("weekday").agg((F.sum("qty") / F.first(means[F.col("weekday")])).alias("factor"))
+    total = weighted.agg(F.sum("qty")).scalar()
+    levels = weighted.groupBy("item").agg(F.sum("qty").alias("qty")).withColumn("level", F.col("qty") / total)
+    ahead = levels.select("item", "level", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("ahead"))
+    return ahead.withColumn("weekday", (7 - F.col("ahead")) % 7).join(factors, "weekday", "left").select(
+        "item", F.date_add(F.lit(day), F.col("ahead")).alias("day"), (F.col("level") * F.coalesce("factor", F.lit(0.0))).alias("expected_qty"))
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def run_daily_sales_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +117,10 @@ def run_items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return items_bought_together(read_table(spark, folder, STOCK_ORDER_LINES))
 
 
+def run_item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return item_demand_forecast(read_table(spark, folder, STOCK_ORDERS), read_table(spark, folder, STOCK_ORDER_LINES))
+
+
 # --- reference SQL (DuckDB) over the raw tables -------------------------------
 
 DAILY_SALES_REPORT_SQL = """
@@ -118,3 +150,18 @@ SELECT item, other_item, orders, orders / a.n AS confidence,
        orders / a.n / (b.n / (SELECT count(DISTINCT orderid) FROM h)) AS lift
 FROM p JOIN n a ON a.itemid = item JOIN n b ON b.itemid = other_item
 """
+
+ITEM_DEMAND_FORECAST_SQL = """
+WITH o AS (SELECT orderid, CASE WHEN regexp_full_match(dateid, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(dateid AS DATE) END AS day
+           FROM (SELECT DISTINCT * FROM stock_orders)),
+s AS (SELECT itemid AS item, day, itemqty AS qty FROM (SELECT DISTINCT * FROM stock_order_lines) JOIN o USING (orderid)
+      WHERE itemqty >= 1 AND day BETWEEN DATE '2026-03-02' AND DATE '2026-03-29'),
+d AS (SELECT CAST(range AS DATE) AS day, pow(0.95, DATE '2026-03-30' - CAST(range AS DATE)) AS w
+      FROM range(TIMESTAMP '2026-03-02', TIMESTAMP '2026-03-30', INTERVAL 1 DAY)),
+q AS (SELECT d.day, w, coalesce(sum(qty), 0) AS qty FROM d LEFT JOIN s ON s.day = d.day GROUP BY ALL),
+f AS (SELECT dayofweek(day) AS weekday, sum(w * qty) / sum(w) AS factor FROM q GROUP BY ALL),
+base AS (SELECT sum(w * factor) AS x FROM d JOIN f ON weekday = dayofweek(day)),
+levels AS (SELECT item, sum(w * qty) / (SELECT x FROM base) AS level FROM s JOIN d USING (day) GROUP BY item)
+SELECT item, CAST(t.range AS DATE) AS day, level * factor AS expected_qty
+FROM levels, range(TIMESTAMP '2026-03-30', TIMESTAMP '2026-04-06', INTERVAL 1 DAY) t JOIN f ON weekday = dayofweek(t.range)
+"""

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import epoch_seconds_day
+from logweave.operators.neighbours import with_latest
 from logweave.sources.tables import TRACK_DOCS, read_table
 
 VISIT, LAUNCH = 1, 2
 DEFAULT_START, DEFAULT_END = 1772409600, 1772495999
 WEEK_END = 1773014399
 SESSION_GAP = 1800
+CREDIT_SECONDS = 604_800
 
 
 def read_documents(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -87,6 +89,33 @@ def visitor_sessions(docs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         (F.bool_or("visited") & F.bool_or("launched")).alias("valid")).drop("session")
 
 
+def launch_attribution(docs: DataFrame, window: int = CREDIT_SECONDS) -> DataFrame:
+    """Launcher opens credited to the page seen last before them: (page, visits, openings, visitors).
+
+    An open counts for the visitor's latest visit to a page that is 0 to
+    ``window`` seconds earlier; of visits in one second, for the one with the
+    smallest doc_id.  Opens without such a visit are counted in one row whose
+    page is NULL.
+
+    A visitor's documents are combined per second first, and seconds are then
+    compared day by day, so a very busy visitor spreads over several tasks.
+    """
+    time, kind = F.col("track.time"), F.col("track.type")
+    visit = (kind == VISIT) & F.col("page").isNotNull()
+    used = docs.where(time.isNotNull() & (visit | (kind == LAUNCH)))
+    seconds = used.groupBy("visitor", time.alias("time")).agg(
+        F.min(F.when(visit, F.struct("doc_id", "page"))).alias("first"), F.count_if(kind == LAUNCH).alias("opens"))
+    seen = F.when(F.col("first").isNotNull(), F.struct("time", F.col("first.page").alias("page")))
+    seconds = seconds.select("visitor", "time", "opens", seen.alias("seen"), epoch_seconds_day(F.col("time")).alias("day"))
+    opens = with_latest(seconds, ["visitor"], "time", "seen", "day").where("opens > 0")
+    page = F.when(F.col("time") - F.col("latest.time") <= window, F.col("latest.page"))
+    credited = (opens.groupBy(page.alias("page"), "visitor").agg(F.sum("opens").alias("opens"))
+                .groupBy("page").agg(F.sum("opens").alias("openings"), F.count(F.lit(1)).alias("visitors")))
+    visits = docs.where(time.isNotNull() & visit).groupBy("page").agg(F.count(F.lit(1)).alias("visits"))
+    return visits.join(credited, "page", "full").select(
+        "page", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("visits", "openings", "visitors")))
+
+
 # --- jobs over a log folder -------------------------------------------------
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +142,10 @@ def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_sessions(_docs(spark, folder))
 
 
+def run_launch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return launch_attribution(_docs(spark, folder))
+
+
 # --- reference SQL (DuckDB) over the raw tables -------------------------------
 
 TRACKED_VISIT_COUNT_SQL = """
@@ -144,3 +177,16 @@ SELECT visitor, min(time) AS start_time, max(time) AS end_time, count(*) AS docs
        coalesce(bool_or(type = 1), false) AND coalesce(bool_or(type = 2), false) AS valid
 FROM s GROUP BY visitor, session
 """
+
+LAUNCH_ATTRIBUTION_SQL = """
+WITH v AS (SELECT visitor, track.time AS time, min_by(page, doc_id) AS page
+           FROM track_docs WHERE track.type = 1 AND track.time IS NOT NULL AND page IS NOT NULL GROUP BY ALL),
+o AS (SELECT visitor, track.time AS time FROM track_docs WHERE track.type = 2 AND track.time IS NOT NULL),
+c AS (SELECT CASE WHEN o.time - v.time <= 604800 THEN v.page END AS page, o.visitor
+      FROM o ASOF LEFT JOIN v ON o.visitor = v.visitor AND o.time >= v.time),
+n AS (SELECT page, count(*) AS openings, count(DISTINCT visitor) AS visitors FROM c GROUP BY page),
+p AS (SELECT page, count(*) AS visits FROM track_docs
+      WHERE track.type = 1 AND track.time IS NOT NULL AND page IS NOT NULL GROUP BY page)
+SELECT coalesce(p.page, n.page) AS page, coalesce(visits, 0) AS visits, coalesce(openings, 0) AS openings, coalesce(visitors, 0) AS visitors
+FROM p FULL JOIN n ON p.page = n.page
+"""

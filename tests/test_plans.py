@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from logweave.plans import (clicks, game, geo, items, members, mobility, movement, players, retail, sales,
-                            tracking, web, words)
+from logweave.plans import (accounts, clicks, delivery, game, geo, items, members, mobility, movement, players,
+                            referrals, retail, sales, tracking, web, words)
 from tests.conftest import data_dir
 
 FOLDER = data_dir("sf0.001")
 
 BATCH_JOBS = [
-    (m, name) for m in (clicks, game, geo, items, members, mobility, movement, players, retail, sales, tracking, web, words)
+    (m, name) for m in (accounts, clicks, delivery, game, geo, items, members, mobility, movement, players, referrals, retail, sales,
+                            tracking, web, words)
     for name in dir(m) if name.startswith("run_")
 ]
 
