@@ -8,9 +8,10 @@ first row of each slice is compared across slices.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,13 +19,16 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by
     """Add the ``order`` columns of the following row of the same ``keys`` as the struct ``into`` (NULL for the last).
 
     Rows are ordered by the ``order`` columns, ascending with NULLs first;
-    ``slice_by`` must never decrease along that order.  Keys must not be NULL.
+    ``slice_by`` must never decrease along that order.  Rows with a NULL key or slice are left out.
     """
     row = F.struct(*order)
     slices = [*keys, slice_by]
-    firsts = df.groupBy(*slices).agg(F.min(row).alias("_first"))
+    df = df.where(functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in slices)))
+    in_slice = Window.partitionBy(*slices).orderBy(*order)
+    # Found by the same sort as the next rows, so both share one shuffle.
+    firsts = df.select(*slices, row.alias("_first"), F.lag(F.lit(True)).over(in_slice).alias("_before")).where("_before IS NULL")
     later = firsts.select(*slices, F.lead("_first").over(Window.partitionBy(*keys).orderBy(slice_by)).alias("_later"))
-    inside = df.withColumn(into, F.lead(row).over(Window.partitionBy(*slices).orderBy(*order)))
+    inside = df.withColumn(into, F.lead(row).over(in_slice))
     return inside.join(later, slices, "left").withColumn(into, F.coalesce(into, "_later")).drop("_later")
 
 

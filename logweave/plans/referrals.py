@@ -30,24 +30,30 @@ def host_importance(access: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     on), which need no totals while they are worked out.
 
     Each round takes several steps over the host pairs, far fewer than
-    requests, and ends once no weight changes by more than ``tolerance`` of it.
+    requests, then scales all weights so that their sum fits that equation.
+    The last round is the one in which no weight changes by more than
+    ``tolerance`` of it.
     """
     pairs = host_referrals(access).checkpoint()
     links = pairs.where("source <> host")
     totals = links.groupBy("source").agg(F.sum("n").alias("total"))
     passed = links.join(totals, "source").select("source", "host", (FOLLOWED * F.col("n") / F.col("total")).alias("share")).checkpoint()
     hosts = pairs.select(F.explode(F.array_compact(F.array("source", "host"))).alias("host")).distinct().checkpoint()
-    own = hosts.withColumn("weight", F.lit(1.0))
+    own = hosts.join(totals.select(F.col("source").alias("host"), F.lit(True).alias("refers")), "host", "left").select(
+        "host", F.lit(1.0).alias("weight"), "refers").checkpoint()
     weights, change = own, 1.0
     while change > tolerance:
         before = weights
         for _ in range(STEPS_PER_ROUND):
             held = weights.withColumnRenamed("host", "source")
-            received = passed.join(held, "source").select("host", (F.col("share") * F.col("weight")).alias("weight"))
-            weights = received.unionByName(own).groupBy("host").agg(F.sum("weight").alias("weight"))
+            received = passed.join(held, "source").select("host", (F.col("share") * F.col("weight")).alias("weight"), F.lit(None).cast("boolean").alias("refers"))
+            weights = received.unionByName(own).groupBy("host").agg(F.sum("weight").alias("weight"), F.bool_or("refers").alias("refers"))
         weights = weights.checkpoint()
-        moved = F.max(F.abs(F.col("weight") - F.col("old")) / F.col("weight"))
-        change = weights.join(before.withColumnRenamed("weight", "old"), "host").agg(moved).first()[0] or 0.0
+        seen = weights.join(before.select("host", F.col("weight").alias("old")), "host").agg(
+            F.max(F.abs(F.col("weight") - F.col("old")) / F.col("weight")).alias("change"), F.count(F.lit(1)).alias("hosts"),
+            F.sum(F.col("weight") * F.when(F.col("refers"), 1 - FOLLOWED).otherwise(1.0)).alias("kept")).first()
+        change = seen.change or 0.0
+        weights = weights.withColumn("weight", F.col("weight") * (seen.hosts / (seen.kept or 1.0)))
     referrals = links.groupBy("host").agg(F.sum("n").alias("referrals"))
     total = weights.agg(F.sum("weight")).scalar()
     return weights.join(referrals, "host", "left").select(
