@@ -9,8 +9,10 @@ when the bound falls below its k-th best score.  The best of all ranges are
 then merged.
 
 Queries meet every range in fixed blocks of ``QUERIES`` and ``VECTORS`` rows.
-Vectors that are null, hold null or non-finite components, or hold components
-of magnitude 2**20 or more take no part.  Shorter vectors count as padded with
+Vectors that are null or hold null or non-finite components take no part.
+Products are exact whatever the size of the components; a score beyond the range
+of a 64-bit number counts as the end of that range, and such scores tie there.
+Shorter vectors count as padded with
 zeros, and an empty one scores 0 with everything.
 """
 
@@ -28,13 +30,25 @@ BEST = 10
 SCALE = 1024
 #: Rows of one task's share: queries, vectors of a range and vectors of a block in it.
 QUERIES, VECTORS, BLOCK = 512, 16_384, 128
+LIMITS = np.iinfo(np.int64)
 
 
 def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width), np.int64)
+    """Vectors as rows of whole numbers floor(x * SCALE), which doubles hold exactly."""
+    out = np.zeros((len(vectors), width))
     for row, vector in enumerate(vectors):
         out[row, :len(vector)] = vector
-    return out
+    return np.nan_to_num(np.floor(out * SCALE))
+
+
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact matrix product of whole numbers, kept within the range of 64 bits."""
+    with np.errstate(all="ignore"):
+        largest = left.shape[-1] * np.abs(left).max(initial=0) * np.abs(right).max(initial=0)
+    if largest < 2**53:  # doubles are exact up to there
+        return (left @ right).astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(left) @ whole(right), int(LIMITS.min), int(LIMITS.max)).astype(np.int64)
 
 
 def best_in_range(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, best: int) -> list[tuple[int, int, int]]:
@@ -46,7 +60,7 @@ def best_in_range(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     ids, vectors = ids[order], vectors[order]
     starts = np.arange(0, len(ids), BLOCK)
     highest, lowest = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
+    bounds = products(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), np.hstack([highest, lowest]).T)
     found = []
     for row, (query_id, query) in enumerate(zip(query_ids, queries)):
         top_scores, top_ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -55,7 +69,7 @@ def best_in_range(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
                 break
             at = slice(starts[block], starts[block] + BLOCK)
             other = ids[at] != query_id
-            scores = np.concatenate([top_scores, (vectors[at] @ query)[other]])
+            scores = np.concatenate([top_scores, products(vectors[at], query)[other]])
             near = np.concatenate([top_ids, ids[at][other]])
             kept = np.lexsort((near, -scores))[:best]
             top_scores, top_ids = scores[kept], near[kept]
@@ -64,10 +78,9 @@ def best_in_range(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
 
 
 def whole_vectors(rows: DataFrame) -> DataFrame:
-    """(vec_id, v) of the usable rows of (vec_id, embedding), with components floor(x * SCALE)."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < 2.0**20))
-    return rows.where(F.col("vec_id").isNotNull() & usable).select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long")).alias("v"))
+    """(vec_id, v) of the usable rows of (vec_id, embedding)."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    return rows.where(F.col("vec_id").isNotNull() & usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
 
 
 def _numbers(count: int) -> Column:

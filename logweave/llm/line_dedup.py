@@ -1,4 +1,4 @@
-"""Line deduplication: drop lines that repeat an earlier one, up to one edited word.
+"""Line deduplication: drop lines that repeat an earlier one, up to one edited word in five.
 
 Lines are compared as word sequences.  Two lines match if one word inserted,
 removed or replaced turns one into the other.  Each distinct line emits hashed
@@ -11,9 +11,11 @@ place in the text.
 Only a line that shares its first or its last half with another line can have
 a match one edit away, so only such lines emit variants.
 
-Lines of fewer than ``FEWEST_WORDS`` words match only if they are equal, as one
-edit may change all they say.  Lines without words always stay.  A doc_id stands for
-one document; rows without an id and null texts stay as they are.
+The bound on edits is a fifth of a line's words, rounded down, and one at most: a line
+of fewer than ``FEWEST_WORDS`` words has to be equal.  Lines without words always
+stay.  A doc_id stands for one document, so rows that share one lose the same
+lines; rows without an id and null texts stay as they are.  The time for a text
+grows with its length only.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,14 +171,24 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .where(F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
 
 
+def _without(text: str | None, dropped: set[int]) -> str | None:
+    """A text without some of its lines."""
+    return None if text is None else "\n".join(line for number, line in enumerate(text.split("\n")) if number not in dropped)
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``, and the columns n_lines and n_dropped."""
     dropped = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
     lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i))
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+        return pd.Series([None if numbers is None else _without(text, set(numbers.tolist())) for text, numbers in zip(texts, dropped)], dtype=object)
+
+    kept = cut(F.when(F.col("_dropped").isNotNull(), F.col("text")), F.col("_dropped"))
     names = [c for c in documents.columns if c not in ("n_lines", "n_dropped", "_dropped")]
     joined = documents.select(*(F.col(f"`{c}`") for c in names)).join(dropped, "doc_id", "left")
-    return joined.select(*(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in names),
+    return joined.select(*(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in names),
                          F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 

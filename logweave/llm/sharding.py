@@ -9,7 +9,7 @@ The leading ``KEY_BITS`` bits come from the key alone.  The bits after them
 differ from row to row, so a key that repeats past the limit is split like any
 other bucket.  A single row over the limit gets a shard of its own.  A null key
 hashes like any other value, a null size counts as 0, and an empty table has
-no shards.
+no shards.  Each shard is written to a folder of its own, with whole rows.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweave.llm.tables import settle
+from logweave.session import fresh_folder
 from logweave.sources.tables import read_table
 
-SHARD_BYTES = 128 * 1024 * 1024
+#: Text of one shard: a training worker can hold it in memory and shuffle it there.
+SHARD_BYTES = 16 * 1024 * 1024
 HASH_BITS, KEY_BITS, BITS_PER_ROUND = 60, 36, 12
 
 
@@ -55,8 +58,7 @@ def bucket_directory(rows: DataFrame, limit: int) -> DataFrame:
 def assign_shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
     """``rows`` with ``bytes``, ``shard_id``, ``depth`` (hash bits that pick the shard) and ``shard_bytes``.
 
-    The rows are written once with their hashes, so give only the columns that
-    the result needs.
+    The rows are written once with their hashes, so that these can't change.
     """
     own = ("bytes", "hash", "shard_id", "depth", "prefix", "shard_bytes")
     key_part = F.shiftleft(F.xxhash64(key).bitwiseAND(F.lit((1 << KEY_BITS) - 1)), HASH_BITS - KEY_BITS)
@@ -76,11 +78,18 @@ def assign_shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BY
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write every shard to a folder of its own."""
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    """Write every shard to a folder of its own; one task writes it, so it has one file."""
+    assigned.repartition("shard_id").write.option("compression", "zstd").partitionBy("shard_id").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all shards in ``path``; ``schema`` is that of the rows that were written."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each row of ``documents``, by the bytes of its text."""
-    documents = read_table(spark, folder, "documents")
-    return assign_shards(documents.select("doc_id", F.octet_length("text").alias("size")), "doc_id", F.col("size")).drop("size")
+    """Write the ``documents`` table into shards by the bytes of its texts; return where each row lies."""
+    assigned = assign_shards(read_table(spark, folder, "documents"), "doc_id", F.octet_length("text"))
+    out = fresh_folder(spark, "shards")
+    write_shards(assigned, out)
+    return read_shards(spark, out, assigned.schema).select("doc_id", "bytes", "shard_id", "depth", "shard_bytes")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweave.session import fresh_folder
 
@@ -22,6 +23,16 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def among_columns(documents: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, which adds columns to (doc_id, text) rows or drops some of them, and return the columns of ``documents``.
+
+    Meanwhile the other columns have names that no operator uses, so those of the caller can't clash with new ones.
+    """
+    names = {c: c if c in ("doc_id", "text") else f"_column_{i}" for i, c in enumerate(documents.columns)}
+    done = work(documents.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())))
+    return done.select(*(F.col(name).alias(c) for c, name in names.items()))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of at most ``max_rows`` rows whose texts hold about ``max_bytes`` at most.
 

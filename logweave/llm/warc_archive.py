@@ -1,7 +1,8 @@
 """Content-addressed web archive: each payload is stored once, record headers apart.
 
 An archive is a folder with two Parquet tables.  ``headers`` has one row per
-record with its exact WARC header block and the SHA-256 address of its payload;
+record with its exact WARC header block, the fields that readers ask for, and
+the SHA-256 address of its payload;
 ``payloads`` has the bytes of each address once, compressed.  Reading joins the
 two, checks every payload against its address and puts the original records
 together again.
@@ -29,7 +30,7 @@ from logweave.sources.tables import read_table
 REVISIT_BYTES = 1000
 SLICE_BYTES = 8_000_000
 LINE_END = "\r\n"
-HEADER_FIELDS = {"record_type": "WARC-Type", "page_id": "WARC-Record-ID", "refers_to": "WARC-Refers-To", "url": "WARC-Target-URI"}
+FIELDS = ("record_type", "url", "page_id", "refers_to")
 
 
 def _addressed(pages: DataFrame, with_payload: bool) -> DataFrame:
@@ -68,21 +69,23 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     holders = records.where(F.col("size") >= REVISIT_BYTES).groupBy("address").agg(F.max("page_id").alias("holder"))
     records = records.join(holders, "address", "left")
     revisit = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
+    records = (records.withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
+               .withColumn("refers_to", F.when(revisit, F.col("holder"))))
     header = F.concat(
         F.lit("WARC/1.1" + LINE_END),
-        _header_line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        _header_line("WARC-Type", F.col("record_type")),
         _header_line("WARC-Record-ID", _urn("page_id")),
-        _header_line("WARC-Refers-To", F.when(revisit, _urn("holder"))),
+        _header_line("WARC-Refers-To", _urn("refers_to")),
         _header_line("WARC-Target-URI", F.col("url")),
         _header_line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header_line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.lower(F.hex("address")))),
         _header_line("Content-Type", F.lit("text/html; charset=utf-8")),
-        _header_line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")))
-    records.select("address", header.alias("header")).write.option("compression", "zstd").parquet(f"{folder}/headers")
+        _header_line("Content-Length", F.when(F.col("record_type") == "revisit", F.lit(0)).otherwise(F.col("size")).cast("string")))
+    records.select("address", header.alias("header"), *FIELDS).write.option("compression", "zstd").parquet(f"{folder}/headers")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of an archive with their payloads: header, payload, payload_digest (SHA-1) and the header's fields.
+    """The records of an archive with their payloads: header, payload, payload_digest (SHA-1), record_type, url, page_id and refers_to.
 
     Fails if a stored payload does not have the digest that it is filed under.
     """
@@ -98,14 +101,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     if hashlib.sha256(payload).digest() != address:
                         raise ValueError(f"damaged payload {address.hex()}")
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("header"), pa.array(payloads, pa.binary()), pa.array([hashlib.sha1(p).hexdigest() for p in payloads])],
-                    ["header", "payload", "payload_digest"])
-
-    records = joined.select("header", "packed", "address").mapInArrow(unpack, "header string, payload binary, payload_digest string")
-    field = {name: F.regexp_extract("header", rf"(?m)^{line}: (?:<urn:page:)?([^\r>]*)", 1) for name, line in HEADER_FIELDS.items()}
-    filled = {name: F.when(value != "", value) for name, value in field.items()}
-    return records.select("header", "payload", "payload_digest", filled["record_type"].alias("record_type"), filled["url"].alias("url"),
-                          filled["page_id"].cast("long").alias("page_id"), filled["refers_to"].cast("long").alias("refers_to"))
+                    [part.column("header"), pa.array(payloads, pa.binary()), pa.array([hashlib.sha1(p).hexdigest() for p in payloads]),
+                     *(part.column(c) for c in FIELDS)],
+                    ["header", "payload", "payload_digest", *FIELDS])
+
+    return joined.select("header", "packed", "address", *FIELDS).mapInArrow(
+        unpack, "header string, payload binary, payload_digest string, record_type string, url string, page_id long, refers_to long")
 
 
 def export_warc(records: DataFrame, path: str) -> None:
