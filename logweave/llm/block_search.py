@@ -41,12 +41,16 @@ def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return np.nan_to_num(np.floor(out * SCALE))
 
 
-def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact matrix product of whole numbers, kept within the range of 64 bits."""
+def exact_in_doubles(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether no product of a row of each can pass 2**53, up to where doubles hold all whole numbers."""
     with np.errstate(all="ignore"):
-        largest = left.shape[-1] * np.abs(left).max(initial=0) * np.abs(right).max(initial=0)
-    if largest < 2**53:  # doubles are exact up to there
-        return (left @ right).astype(np.int64)
+        return bool(left.shape[1] * np.abs(left).max(initial=0) * np.abs(right).max(initial=0) < 2**53)
+
+
+def products(left: np.ndarray, right: np.ndarray, small: bool) -> np.ndarray:
+    """The exact matrix product of whole numbers, kept within the range of 64 bits; ``small`` as :func:`exact_in_doubles` says."""
+    if small:
+        return left @ right
     whole = np.frompyfunc(int, 1, 1)
     return np.clip(whole(left) @ whole(right), int(LIMITS.min), int(LIMITS.max)).astype(np.int64)
 
@@ -60,16 +64,17 @@ def best_in_range(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     ids, vectors = ids[order], vectors[order]
     starts = np.arange(0, len(ids), BLOCK)
     highest, lowest = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = products(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), np.hstack([highest, lowest]).T)
+    small = exact_in_doubles(vectors, queries)
+    bounds = products(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), np.hstack([highest, lowest]).T, small)
     found = []
     for row, (query_id, query) in enumerate(zip(query_ids, queries)):
-        top_scores, top_ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        top_scores, top_ids = np.zeros(0, np.float64 if small else np.int64), np.zeros(0, np.int64)
         for block in np.argsort(-bounds[row], kind="stable"):
             if len(top_scores) == best and bounds[row, block] < top_scores[-1]:
                 break
             at = slice(starts[block], starts[block] + BLOCK)
             other = ids[at] != query_id
-            scores = np.concatenate([top_scores, products(vectors[at], query)[other]])
+            scores = np.concatenate([top_scores, products(vectors[at], query, small)[other]])
             near = np.concatenate([top_ids, ids[at][other]])
             kept = np.lexsort((near, -scores))[:best]
             top_scores, top_ids = scores[kept], near[kept]

@@ -39,15 +39,16 @@ MOST_MATCHES = 4
 #: Texts that a rare shingle is expected to share by chance.
 CHANCE = 0.2
 SLICE_BYTES = 4_000_000
+#: Sets from which on shortened hashes may meet by chance, so that their size is counted on whole ones.
+LONG_SET = 1 << 14
 #: Text numbers that fit above a shingle and its class in a signed 64-bit key.
 SLICE_TEXTS = 1 << (63 - TOKEN_BITS - CLASS_BITS)
 
 
-def text_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text and the number of its text, ordered by text, class and hash.
+def text_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all shingles, repeats included, and the number of the text of each.
 
     A text of fewer than ``size`` words has one shingle, its whole word sequence.
-    Takes at most ``SLICE_TEXTS`` texts.
     """
     data, offsets = text_bytes(texts)
     words = split_words(LOWER[data], offsets)
@@ -60,6 +61,14 @@ def text_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None) ->
         whole = np.add.reduceat(mix(hashes[short] + place.astype(np.uint64)), first)
         tokens = np.concatenate([tokens, mix(whole)])
         owners = np.concatenate([owners, words.text[short][first]])
+    return tokens, owners
+
+
+def text_sets(tokens: np.ndarray, owners: np.ndarray, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text and the number of its text, ordered by text, class and hash.
+
+    Takes the shingles of at most ``SLICE_TEXTS`` texts.
+    """
     tokens = (tokens >> np.uint64(64 - TOKEN_BITS)).astype(np.int64)
     keys = owners << (TOKEN_BITS + CLASS_BITS) | tokens
     if classes is not None:
@@ -86,9 +95,12 @@ def _describe(documents: DataFrame, size: int) -> DataFrame:
         counts = np.zeros(BUCKETS, np.int64)
         names = ["doc_id", "n", "mark", "bucket"]
         for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
-            tokens, owners = text_sets(part.column("text"), size)
+            whole, of_text = text_shingles(part.column("text"), size)
+            tokens, owners = text_sets(whole, of_text)
             counts += np.bincount(tokens % BUCKETS, minlength=BUCKETS)
             n, marks = set_marks(tokens, owners, len(part))
+            for text in np.flatnonzero(n > LONG_SET):
+                n[text] = len(np.unique(whole[of_text == text]))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n), pa.array(marks), pa.nulls(len(part), pa.int32())], names)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(counts[used]), pa.nulls(len(used), pa.int64()), pa.array(used, pa.int32())], names)
@@ -112,7 +124,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int, counts: np.ndarray)
         classes, excess = shared.value
         met: set[int] = set()
         for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
-            tokens, owners = text_sets(part.column("text"), size, classes)
+            tokens, owners = text_sets(*text_shingles(part.column("text"), size), classes)
             n, marks = set_marks(tokens, owners, len(part))
             new = np.array([m not in met and not met.add(m) for m in marks.tolist()], bool)
             first = np.searchsorted(owners, np.arange(len(part)))
@@ -145,7 +157,7 @@ def _sets(documents: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
-            tokens, owners = text_sets(part.column("text"), size)
+            tokens, owners = text_sets(*text_shingles(part.column("text"), size))
             n, marks = set_marks(tokens, owners, len(part))
             kept = np.array([f and m not in met and not met.add(m) for f, m in zip(shared.value[marks % BUCKETS].tolist(), marks.tolist())], bool)
             ends = np.concatenate([[0], np.cumsum(n[kept])])
