@@ -95,12 +95,11 @@ def _describe(documents: DataFrame, size: int) -> DataFrame:
         counts = np.zeros(BUCKETS, np.int64)
         names = ["doc_id", "n", "mark", "bucket"]
         for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
-            whole, of_text = text_shingles(part.column("text"), size)
-            tokens, owners = text_sets(whole, of_text)
+            tokens, owners = text_sets(*text_shingles(part.column("text"), size))
             counts += np.bincount(tokens % BUCKETS, minlength=BUCKETS)
             n, marks = set_marks(tokens, owners, len(part))
             for text in np.flatnonzero(n > LONG_SET):
-                n[text] = len(np.unique(whole[of_text == text]))
+                n[text] = len(np.unique(text_shingles(part.column("text").slice(text, 1), size)[0]))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n), pa.array(marks), pa.nulls(len(part), pa.int32())], names)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(counts[used]), pa.nulls(len(used), pa.int64()), pa.array(used, pa.int32())], names)

@@ -23,8 +23,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,25 +171,27 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .where(F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
 
 
-def _without(text: str | None, dropped: set[int]) -> str | None:
-    """A text without some of its lines."""
-    return None if text is None else "\n".join(line for number, line in enumerate(text.split("\n")) if number not in dropped)
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the lines that ``_dropped`` numbers, a few megabytes at a time."""
+    for part in text_slices(batches, "text", SLICE_BYTES):
+        at = part.schema.get_field_index("text")
+        texts, dropped = part.column(at), part.column("_dropped")
+        shorter = []
+        for row in np.flatnonzero(np.asarray(dropped.is_valid())).tolist():
+            numbers = set(dropped[row].as_py())
+            shorter.append("\n".join(line for i, line in enumerate(texts[row].as_py().split("\n")) if i not in numbers))
+        yield part.set_column(at, "text", pc.replace_with_mask(texts, dropped.is_valid(), pa.array(shorter, texts.type)))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``, and the columns n_lines and n_dropped."""
     dropped = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
-    lines = F.split("text", "\n", -1)
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-        return pd.Series([None if numbers is None else _without(text, set(numbers.tolist())) for text, numbers in zip(texts, dropped)], dtype=object)
-
-    kept = cut(F.when(F.col("_dropped").isNotNull(), F.col("text")), F.col("_dropped"))
-    names = [c for c in documents.columns if c not in ("n_lines", "n_dropped", "_dropped")]
-    joined = documents.select(*(F.col(f"`{c}`") for c in names)).join(dropped, "doc_id", "left")
-    return joined.select(*(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in names),
-                         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    names = [c for c in documents.columns if c not in ("n_lines", "n_dropped", "_dropped", "_missing")]
+    joined = documents.select(*(F.col(f"`{c}`") for c in names)).join(dropped, "doc_id", "left").select(
+        *(F.col(f"`{c}`") for c in names), F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"), F.col("text").isNull().alias("_missing"), "_dropped")
+    cut = joined.mapInArrow(_cut, joined.schema)
+    return cut.select(*(F.when(~F.col("_missing"), F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in names), "n_lines", "n_dropped")
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
