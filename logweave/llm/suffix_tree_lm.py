@@ -23,12 +23,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import settle, text_slices
-from logweave.llm.text_arrays import LOWER, run_hashes, split_words, text_bytes
+from logweave.llm.tables import settle_and_clean, text_slices
+from logweave.llm.text_arrays import LOWER, mix, split_words, text_bytes
 from logweave.llm.training import fold
 from logweave.sources.tables import read_table
 
@@ -40,11 +41,14 @@ FOLDS, HELD_OUT = 5, 1
 SLICE_BYTES, BLOCK_BYTES = 4_000_000, 24_000_000
 #: Flags that tell which sequences a table may hold: a fixed size, whatever the corpus.
 FLAGS = 1 << 22
+#: Tokens of the corpus for each part of the sequence keys, so that a part fits a task at any corpus size.
+PART_TOKENS = 2_000_000
 #: Rows that a task hands over at once.
 BATCH_ROWS = 100_000
 #: What a block gets: counts of its words, and the tree's contexts and followers.
 WORD, CONTEXT, FOLLOWER = 0, 1, 2
 END = np.uint64(0x5EED5EED5EED5EED)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_words array<long>, numbers binary, word array<long>, learned array<long>"
 
 
@@ -122,9 +126,40 @@ def _map_blocks(blocks: DataFrame, function, schema: str) -> DataFrame:
     return blocks.select("block", "held_out", "n_words", "numbers", "word").mapInArrow(apply, schema)
 
 
-def sequence_keys(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Keys of the sequences of ``length`` tokens before each end; a single token is its own key."""
-    return hashes[ends - 1] if length == 1 else run_hashes(hashes, ends - length, ends)
+def joined_keys(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Keys of sequences, from those of all but the last token and of all but the first."""
+    return mix(context * _ODD + tail)
+
+
+def sequence_keys(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the ``length`` tokens up to each place; a single token is its own key.
+
+    A place with fewer tokens before it in its text has no such sequence, and its key means nothing.
+    """
+    keys = hashes
+    for _ in range(length - 1):
+        keys = joined_keys(np.roll(keys, 1), keys)
+    return keys
+
+
+def _by_part(keys: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part of the keys that occurs, with the columns' values as lists in their order."""
+    part = keys.view(np.int64) % parts
+    order = np.argsort(part, kind="stable")
+    used, starts = np.unique(part[order], return_index=True)
+    bounds = pa.array(np.append(starts, len(order)), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(c[order])) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(used), *lists], ["part", *columns])
+
+
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    """All values of a column of lists."""
+    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in table.column(column).chunks)])
+
+
+def _lengths(table: pa.Table, column: str) -> np.ndarray:
+    """How many values each list of a column has."""
+    return np.asarray(pc.list_value_length(table.column(column))).astype(np.int64)
 
 
 def _flags(table: DataFrame) -> np.ndarray:
@@ -141,28 +176,40 @@ def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return flags[(keys % np.uint64(FLAGS)).astype(np.int64)]
 
 
-def _followers(blocks: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -> DataFrame:
     """Training sequences of a context of ``length`` words and a token: key, context, tail (all but the first word), times.
 
     Both the context and the tail of a sequence occur at least as often as the
-    sequence itself, so both must be among the ``shorter`` ones.
+    sequence itself, so both must be among the ``shorter`` ones.  Blocks send
+    their distinct sequences as packed lists, one for each part of the keys.
     """
     shared = blocks.sparkSession.sparkContext.broadcast(_flags(shorter))
 
-    def count(_: int, tokens: Tokens) -> pa.RecordBatch:
+    def send(_: int, tokens: Tokens) -> pa.RecordBatch:
+        keys = sequence_keys(tokens.hashes, length)
+        known = _flagged(shared.value, keys)
         at = np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
-        at = at[_flagged(shared.value, sequence_keys(tokens.hashes, at, length))]
-        at = at[_flagged(shared.value, sequence_keys(tokens.hashes, at + 1, length))]
-        keys, first, times = np.unique(sequence_keys(tokens.hashes, at + 1, length + 1), return_index=True, return_counts=True)
-        columns = [keys, sequence_keys(tokens.hashes, at[first], length), sequence_keys(tokens.hashes, at[first] + 1, length)]
-        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], ["key", "context", "tail", "times"])
+        at = at[known[at - 1] & known[at]]
+        # Equal contexts side by side compress well.
+        at = at[np.argsort(keys[at - 1])]
+        found, first, times = np.unique(joined_keys(keys[at - 1], keys[at]), return_index=True, return_counts=True)
+        order = np.argsort(first)
+        at = at[first[order]]
+        return _by_part(found[order], parts, context=keys[at - 1].view(np.int64), tail=keys[at].view(np.int64), times=times[order].astype(np.int32))
+
+    def count(part: pa.Table) -> pa.Table:
+        context, tail, times = (_flat(part, name) for name in ("context", "tail", "times"))
+        keys, first, number = np.unique(joined_keys(context.view(np.uint64), tail.view(np.uint64)), return_index=True, return_inverse=True)
+        total = np.bincount(number, weights=times, minlength=len(keys)).astype(np.int64)
+        often = total >= LEAST_TIMES
+        return pa.table({"key": keys.view(np.int64)[often], "context": context[first[often]], "tail": tail[first[often]], "times": total[often]})
 
-    return (_map_blocks(blocks, count, "key long, context long, tail long, times long").repartition("key")
-            .groupBy("key", "context", "tail").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES))
+    return (_map_blocks(blocks, send, "part long, context array<long>, tail array<long>, times array<int>")
+            .groupBy("part").applyInArrow(count, "key long, context long, tail long, times long"))
 
 
-def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    """Learn the tree from training texts of ``size`` tokens.
+def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int, parts: int) -> DataFrame:
+    """Learn the tree from training texts of ``size`` tokens, with sequences counted in ``parts``.
 
     ``tokens`` (key, times, chance) has the single tokens with their
     probability in the empty context.  Returns rows (key, kind, value): for a
@@ -173,9 +220,9 @@ def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
     shorter, entries = tokens.where(F.col("times") >= LEAST_TIMES), []
     times, total, before, kinds = (F.col(c) for c in ("times", "total", "before", "kinds"))
     for length in range(1, DEPTH + 1):
-        followers = _followers(blocks, length, shorter)
+        followers = settle_and_clean(_followers(blocks, length, shorter, parts), "frequent-sequences")
         # A follower is told apart only if that gains more than naming it among all tokens costs; chance repeats do not.
-        rows = settle(followers.join(shorter.select(F.col("key").alias("context"), F.col("times").alias("total")), "context")
+        rows = settle_and_clean(followers.join(shorter.select(F.col("key").alias("context"), F.col("times").alias("total")), "context")
                       .join(shorter.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").drop("tail")
                       .withColumn("strong", times * F.log(times / total / before) >= float(np.log(max(size, 1)))), "followers")
         # Frequent followers give up some of their count to the others, which keep the proportions of the shorter context.
@@ -183,28 +230,46 @@ def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
                     .agg(F.count("*").alias("kinds"), F.sum("times").alias("seen"), F.sum("before").alias("expected"), F.sum(times * F.log(times / before)).alias("named"))
                     .withColumn("factor", (total - F.col("seen") + kinds) / (total + kinds) / F.greatest(1 - F.col("expected"), F.lit(1e-9)))
                     .where(F.col("named") - F.col("seen") * F.log(total + kinds) + (total - F.col("seen")) * F.log("factor") >= LEAST_GAIN))
-        contexts = settle(contexts.select("context", "kinds", "factor"), "contexts")
+        contexts = settle_and_clean(contexts.select("context", "kinds", "factor"), "contexts")
         told = F.col("strong") & kinds.isNotNull()
-        shorter = settle(rows.join(contexts, "context", "left")
+        shorter = settle_and_clean(rows.join(contexts, "context", "left")
                          .select("key", "times", F.when(told, times / (total + kinds)).otherwise(before * F.coalesce("factor", F.lit(1.0))).alias("chance"), told.alias("told")), "sequences")
         entries += [contexts.select(F.col("context").alias("key"), F.lit(CONTEXT).alias("kind"), F.log10("factor").alias("value")),
                     shorter.where("told").select("key", F.lit(FOLLOWER).alias("kind"), F.log10("chance").alias("value"))]
     return reduce(DataFrame.unionAll, entries)
 
 
-def _needed(blocks: DataFrame, tree: DataFrame) -> DataFrame:
-    """(of_block, kind, key, value) with the entries of the tree that each block's texts meet."""
+def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) -> DataFrame:
+    """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet."""
     shared = blocks.sparkSession.sparkContext.broadcast(_flags(tree))
 
     def ask(number: int, tokens: Tokens) -> pa.RecordBatch:
-        met = []
-        for length in range(1, DEPTH + 2):
-            keys = sequence_keys(tokens.hashes, np.flatnonzero(tokens.place >= length - 1) + 1, length)
+        met = [np.unique(tokens.hashes)]
+        for length in range(2, DEPTH + 2):
+            keys = sequence_keys(tokens.hashes, length)[tokens.place >= length - 1]
             met.append(np.unique(keys[_flagged(shared.value, keys)]))
-        keys = np.concatenate(met).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number)), pa.array(keys)], ["of_block", "key"])
-
-    return _map_blocks(blocks, ask, "of_block long, key long").join(tree, "key").select("of_block", "kind", "key", "value")
+        keys = np.unique(np.concatenate(met))
+        asked = _by_part(keys, parts, key=keys.view(np.int64))
+        return pa.RecordBatch.from_arrays([*asked.columns, pa.array(np.full(len(asked), number))], ["part", "key", "of_block"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        wanted, row = _flat(asked, "key"), np.repeat(np.arange(len(asked)), _lengths(asked, "key"))
+        kind, keys, values = (held.column(c).to_numpy() for c in ("kind", "key", "value"))
+        order, replies = np.argsort(keys), []
+        for one in (WORD, CONTEXT, FOLLOWER):
+            of_kind = order[kind[order] == one]
+            at, there = find(keys[of_kind], wanted)
+            bounds = pa.array(np.searchsorted(row[there], np.arange(len(asked) + 1)), pa.int32())
+            replies.append(pa.table({
+                "of_block": asked.column("of_block"), "kind": np.full(len(asked), one, np.int32),
+                "key": pa.ListArray.from_arrays(bounds, pa.array(wanted[there])),
+                "value": pa.ListArray.from_arrays(bounds, pa.array(values[of_kind][at[there]]))}))
+        return pa.concat_tables(replies)
+
+    entries = words.select(F.col("word").alias("key"), F.lit(WORD).alias("kind"), F.col("times").cast("double").alias("value")).unionByName(tree)
+    return (_map_blocks(blocks, ask, "part long, key array<long>, of_block long").groupBy("part")
+            .cogroup(entries.withColumn("part", F.pmod("key", F.lit(parts))).groupBy("part"))
+            .applyInArrow(answer, "of_block long, kind int, key array<long>, value array<double>"))
 
 
 def tree_scores(tokens: Tokens, alone: np.ndarray, contexts: tuple[np.ndarray, np.ndarray], followers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -215,7 +280,8 @@ def tree_scores(tokens: Tokens, alone: np.ndarray, contexts: tuple[np.ndarray, n
     scores = np.array(alone, np.float64)
     for length in range(1, DEPTH + 1):
         at = np.flatnonzero(tokens.place >= length)
-        for (keys, values), wanted, added in ((contexts, sequence_keys(tokens.hashes, at, length), True), (followers, sequence_keys(tokens.hashes, at + 1, length + 1), False)):
+        before = sequence_keys(tokens.hashes, length)
+        for (keys, values), wanted, added in ((contexts, before[at - 1], True), (followers, joined_keys(before[at - 1], before[at]), False)):
             found, there = find(keys, wanted)
             scores[at[there]] = values[found[there]] + (scores[at[there]] if added else 0)
     return scores
@@ -228,27 +294,32 @@ def score_texts(documents: DataFrame) -> DataFrame:
     empty context alone) and score (the tree's log10 probability of the text).
     A text's end counts as a token.
     """
-    blocks = settle(text_blocks(documents), "text-blocks")
-    words = settle(blocks.select(F.explode(F.arrays_zip("word", "learned")).alias("w")).select("w.*")
+    blocks = settle_and_clean(text_blocks(documents), "text-blocks")
+    words = settle_and_clean(blocks.select(F.explode(F.arrays_zip("word", "learned")).alias("w")).select("w.*")
                    .groupBy("word").agg(F.sum("learned").alias("times")), "corpus-words")
-    texts = blocks.agg(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
+    texts, tokens = blocks.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda h: ~h))), F.lit(0)),
+                               F.coalesce(F.sum(F.aggregate("n_words", F.lit(0).cast("long"), lambda a, n: a + n + 1)), F.lit(0))).first()
+    parts = tokens // PART_TOKENS + 1
     size, kinds = words.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     size, kinds = size + texts, kinds + (texts > 0)
 
     whole = size + 0.5 * (kinds + 1)
     end = documents.sparkSession.range(1).select(F.lit(int(END.view(np.int64))).alias("word"), F.lit(texts).cast("long").alias("times"))
-    tree = settle(grow_tree(blocks, words.unionByName(end).select(F.col("word").alias("key"), "times", ((F.col("times") + 0.5) / whole).alias("chance")), size), "suffix-tree")
+    tree = settle_and_clean(grow_tree(blocks, words.unionByName(end).select(F.col("word").alias("key"), "times", ((F.col("times") + 0.5) / whole).alias("chance")), size, parts), "suffix-tree")
+    needed = settle_and_clean(_needed(blocks, words.where("times > 0"), tree, parts), "block-entries")
 
     def score_block(key: tuple, block: pa.Table, counted: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0] for name in block.column_names if name != "block"}
         tokens = Tokens.read(*(row[c] for c in ("held_out", "n_words", "numbers", "word")))
-        times = np.zeros(len(row["word"].values) + 1, np.int64)
+        kind = np.repeat(counted.column("kind").to_numpy(), _lengths(counted, "key"))
+        keys, values = _flat(counted, "key").view(np.uint64), _flat(counted, "value")
+        order = np.argsort(keys)
+        known, contexts, followers = ((keys[o], values[o]) for o in (order[kind[order] == k] for k in (WORD, CONTEXT, FOLLOWER)))
+        found, there = find(known[0], np.asarray(row["word"].values).view(np.uint64))
+        times = np.zeros(len(there) + 1, np.int64)
+        times[:-1][there] = known[1][found[there]]
         times[-1] = texts
-        kind, keys, values = (counted.column(c).to_numpy() for c in ("kind", "key", "value"))
-        times[keys[kind == WORD]] = values[kind == WORD]
         alone = np.log10((times + 0.5) / whole)[tokens.numbers]
-        order = np.argsort(keys.view(np.uint64))
-        contexts, followers = ((keys[o].view(np.uint64), values[o]) for o in (order[kind[order] == k] for k in (CONTEXT, FOLLOWER)))
         scores = tree_scores(tokens, alone, contexts, followers)
         total = lambda values: np.bincount(tokens.text, weights=values, minlength=len(tokens.held_out))
         return pa.table({
@@ -256,8 +327,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
             "n_known": total(times[tokens.numbers] > 0).astype(np.int64), "train_tokens": np.full(len(tokens.held_out), size, np.int64),
             "base_score": total(alone), "score": total(scores)})
 
-    places = blocks.select("block", F.posexplode("word").alias("place", "word")).join(words.where("times > 0"), "word").select(F.col("block").alias("of_block"), F.lit(WORD).alias("kind"), F.col("place").cast("long").alias("key"), F.col("times").cast("double").alias("value"))
-    return (blocks.drop("learned").groupBy("block").cogroup(places.unionAll(_needed(blocks, tree)).groupBy("of_block"))
+    return (blocks.drop("learned").groupBy("block").cogroup(needed.groupBy("of_block"))
             .applyInArrow(score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

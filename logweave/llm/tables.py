@@ -23,6 +23,21 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Spark's setting that deletes the shuffle files of a query when it ends, not when its plan is garbage collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle_and_clean(df: DataFrame, label: str) -> DataFrame:
+    """Like ``settle``, and delete the shuffle files behind the table at once, for jobs with many large shuffles."""
+    conf = df.sparkSession.conf
+    usual = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return settle(df, label)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, usual)
+
+
 def among_columns(documents: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``work``, which adds columns to (doc_id, text) rows or drops some of them, and return the columns of ``documents``.
 
