@@ -43,8 +43,10 @@ SLICE_BYTES, BLOCK_BYTES = 4_000_000, 24_000_000
 FLAGS = 1 << 22
 #: Tokens of the corpus for each part of the sequence keys, so that a part fits a task at any corpus size.
 PART_TOKENS = 2_000_000
-#: Rows that a task hands over at once.
-BATCH_ROWS = 100_000
+#: Rows of packed lists that a task hands over at once.
+BATCH_ROWS = 8
+#: Tokens that are hashed or looked up at once, so that a large block needs few temporary arrays of its own size.
+STEP = 1 << 17
 #: What a block gets: counts of its words, and the tree's contexts and followers.
 WORD, CONTEXT, FOLLOWER = 0, 1, 2
 END = np.uint64(0x5EED5EED5EED5EED)
@@ -95,14 +97,17 @@ class Tokens:
 
     @classmethod
     def read(cls, held_out: pa.Scalar, n_words: pa.Scalar, numbers: pa.Scalar, word: pa.Scalar) -> Tokens:
-        sizes = np.asarray(n_words.values).astype(np.int64) + 1
-        ends = np.cumsum(sizes)
+        # A block has fewer than 2**31 tokens, so 32 bits hold their numbers and places.
+        sizes = np.asarray(n_words.values).astype(np.int32) + np.int32(1)
+        ends = np.cumsum(sizes, dtype=np.int32)
         known = np.append(np.asarray(word.values).view(np.uint64), END)
-        flat = np.full(int(ends[-1]) if len(ends) else 0, len(known) - 1)
+        flat = np.full(int(ends[-1]) if len(ends) else 0, len(known) - 1, np.uint32)
         inside = np.ones(len(flat), bool)
         inside[ends - 1] = False
         flat[inside] = np.frombuffer(numbers.as_py(), np.uint32)
-        return cls(np.array(held_out.values.to_pylist(), bool), flat, known[flat], np.repeat(np.arange(len(sizes)), sizes), np.arange(len(flat)) - np.repeat(ends - sizes, sizes))
+        place = np.arange(len(flat), dtype=np.int32)
+        place -= np.repeat(ends - sizes, sizes)
+        return cls(np.array(held_out.values.to_pylist(), bool), flat, known[flat], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), place)
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,21 +119,24 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _map_blocks(blocks: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to the number and the tokens of each block; it returns one record batch."""
+    """Apply ``function`` to the number and the tokens of each block; it yields record batches of few, large rows."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                found = function(batch.column("block")[row].as_py(), Tokens.read(*(batch.column(c)[row] for c in ("held_out", "n_words", "numbers", "word"))))
-                for at in range(0, len(found), BATCH_ROWS):
-                    yield found.slice(at, BATCH_ROWS)
+                for found in function(batch.column("block")[row].as_py(), Tokens.read(*(batch.column(c)[row] for c in ("held_out", "n_words", "numbers", "word")))):
+                    for at in range(0, len(found), BATCH_ROWS):
+                        yield found.slice(at, BATCH_ROWS)
 
     return blocks.select("block", "held_out", "n_words", "numbers", "word").mapInArrow(apply, schema)
 
 
 def joined_keys(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
     """Keys of sequences, from those of all but the last token and of all but the first."""
-    return mix(context * _ODD + tail)
+    keys = np.empty(len(tail), np.uint64)
+    for at in range(0, len(keys), STEP):
+        keys[at:at + STEP] = mix(context[at:at + STEP] * _ODD + tail[at:at + STEP])
+    return keys
 
 
 def sequence_keys(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -173,7 +181,7 @@ def _flags(table: DataFrame) -> np.ndarray:
 
 
 def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return flags[(keys % np.uint64(FLAGS)).astype(np.int64)]
+    return flags[(keys % np.uint64(FLAGS)).view(np.int64)]
 
 
 def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -> DataFrame:
@@ -185,7 +193,7 @@ def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -
     """
     shared = blocks.sparkSession.sparkContext.broadcast(_flags(shorter))
 
-    def send(_: int, tokens: Tokens) -> pa.RecordBatch:
+    def send(_: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
         keys = sequence_keys(tokens.hashes, length)
         known = _flagged(shared.value, keys)
         at = np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
@@ -195,7 +203,7 @@ def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -
         found, first, times = np.unique(joined_keys(keys[at - 1], keys[at]), return_index=True, return_counts=True)
         order = np.argsort(first)
         at = at[first[order]]
-        return _by_part(found[order], parts, context=keys[at - 1].view(np.int64), tail=keys[at].view(np.int64), times=times[order].astype(np.int32))
+        yield _by_part(found[order], parts, context=keys[at - 1].view(np.int64), tail=keys[at].view(np.int64), times=times[order].astype(np.int32))
 
     def count(part: pa.Table) -> pa.Table:
         context, tail, times = (_flat(part, name) for name in ("context", "tail", "times"))
@@ -243,14 +251,14 @@ def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) ->
     """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet."""
     shared = blocks.sparkSession.sparkContext.broadcast(_flags(tree))
 
-    def ask(number: int, tokens: Tokens) -> pa.RecordBatch:
-        met = [np.unique(tokens.hashes)]
-        for length in range(2, DEPTH + 2):
-            keys = sequence_keys(tokens.hashes, length)[tokens.place >= length - 1]
-            met.append(np.unique(keys[_flagged(shared.value, keys)]))
-        keys = np.unique(np.concatenate(met))
-        asked = _by_part(keys, parts, key=keys.view(np.int64))
-        return pa.RecordBatch.from_arrays([*asked.columns, pa.array(np.full(len(asked), number))], ["part", "key", "of_block"])
+    def ask(number: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
+        for length in range(1, DEPTH + 2):
+            keys = sequence_keys(tokens.hashes, length)
+            if length > 1:
+                keys = keys[_flagged(shared.value, keys) & (tokens.place >= length - 1)]
+            keys = np.unique(keys)
+            asked = _by_part(keys, parts, key=keys.view(np.int64))
+            yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(np.full(len(asked), number))], ["part", "key", "of_block"])
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         wanted, row = _flat(asked, "key"), np.repeat(np.arange(len(asked)), _lengths(asked, "key"))
@@ -279,11 +287,12 @@ def tree_scores(tokens: Tokens, alone: np.ndarray, contexts: tuple[np.ndarray, n
     """
     scores = np.array(alone, np.float64)
     for length in range(1, DEPTH + 1):
-        at = np.flatnonzero(tokens.place >= length)
         before = sequence_keys(tokens.hashes, length)
-        for (keys, values), wanted, added in ((contexts, before[at - 1], True), (followers, joined_keys(before[at - 1], before[at]), False)):
-            found, there = find(keys, wanted)
-            scores[at[there]] = values[found[there]] + (scores[at[there]] if added else 0)
+        for start in range(0, len(before), STEP):
+            at = start + np.flatnonzero(tokens.place[start:start + STEP] >= length)
+            for (keys, values), wanted, added in ((contexts, before[at - 1], True), (followers, joined_keys(before[at - 1], before[at]), False)):
+                found, there = find(keys, wanted)
+                scores[at[there]] = values[found[there]] + (scores[at[there]] if added else 0)
     return scores
 
 
