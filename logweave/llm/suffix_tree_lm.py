@@ -39,8 +39,8 @@ LEAST_TIMES = 3
 LEAST_GAIN = 10.0
 FOLDS, HELD_OUT = 5, 1
 SLICE_BYTES, BLOCK_BYTES = 4_000_000, 24_000_000
-#: Flags that tell which sequences a table may hold: a fixed size, whatever the corpus.
-FLAGS = 1 << 22
+#: Flags that tell which sequences a table may hold: 4 MB of bits, whatever the corpus.
+FLAGS = 1 << 25
 #: Tokens of the corpus for each part of the sequence keys, so that a part fits a task at any corpus size.
 PART_TOKENS = 2_000_000
 #: Rows of packed lists that a task hands over at once.
@@ -171,17 +171,20 @@ def _lengths(table: pa.Table, column: str) -> np.ndarray:
 
 
 def _flags(table: DataFrame) -> np.ndarray:
-    """Flags of the keys of a table: a key whose flag is not set is not there."""
-    # Spark packs 64 flags into each row.
+    """Flags of the keys of a table, 64 in each number: a key whose flag is not set is not there."""
     found = (table.groupBy(F.expr(f"shiftright(pmod(key, {FLAGS}), 6)").alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(key, 64) as int)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(key, 64) as int)))").alias("bits")).toArrow())
     packed = np.zeros(FLAGS // 64, np.int64)
-    packed[found["at"].to_numpy(np.int64)] = found["bits"]
-    return np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
+    packed[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return packed.view(np.uint64)
 
 
 def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return flags[(keys % np.uint64(FLAGS)).view(np.int64)]
+    found = np.empty(len(keys), bool)
+    for at in range(0, len(keys), STEP):
+        place = keys[at:at + STEP] % np.uint64(FLAGS)
+        found[at:at + STEP] = flags[(place // np.uint64(64)).view(np.int64)] >> place % np.uint64(64) & np.uint64(1)
+    return found
 
 
 def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -> DataFrame:
@@ -249,14 +252,18 @@ def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int, parts: int) -> Da
 
 def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) -> DataFrame:
     """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet."""
-    shared = blocks.sparkSession.sparkContext.broadcast(_flags(tree))
+    shared = blocks.sparkSession.sparkContext.broadcast([_flags(tree.where(F.col("kind") == kind)) for kind in (CONTEXT, FOLLOWER)])
 
     def ask(number: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
+        contexts, followers = shared.value
+        # All words are asked for; of longer sequences, contexts and what follows one.
+        after = np.zeros(len(tokens.hashes), bool)
         for length in range(1, DEPTH + 2):
             keys = sequence_keys(tokens.hashes, length)
-            if length > 1:
-                keys = keys[_flagged(shared.value, keys) & (tokens.place >= length - 1)]
-            keys = np.unique(keys)
+            retained = _flagged(contexts, keys)
+            wanted = (retained | after & _flagged(followers, keys)) & (tokens.place >= length - 1) if length > 1 else slice(None)
+            after = np.roll(retained, 1)
+            keys = np.unique(keys[wanted])
             asked = _by_part(keys, parts, key=keys.view(np.int64))
             yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(np.full(len(asked), number))], ["part", "key", "of_block"])
 
