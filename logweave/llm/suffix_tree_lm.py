@@ -38,7 +38,7 @@ LEAST_TIMES = 3
 #: Gain in the log-likelihood of the corpus (in nats) for which a context is worth keeping.
 LEAST_GAIN = 10.0
 FOLDS, HELD_OUT = 5, 1
-SLICE_BYTES, BLOCK_BYTES = 4_000_000, 24_000_000
+SLICE_BYTES, BLOCK_BYTES = 1_000_000, 24_000_000
 #: Flags that tell which sequences a table may hold: 4 MB of bits, whatever the corpus.
 FLAGS = 1 << 25
 #: Tokens of the corpus for each part of the sequence keys, so that a part fits a task at any corpus size.
@@ -56,12 +56,13 @@ BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_words
 
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
     """One row that holds several slices of texts as numbers of their distinct words."""
-    ids, held, counts, hashes, learned = (list(x) for x in zip(*parts))
-    words, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
-    times = np.bincount(numbers, weights=np.concatenate(learned), minlength=len(words)).astype(np.int64)
+    ids, held, counts, distinct, numbers, learned = (list(x) for x in zip(*parts))
+    words, at = np.unique(np.concatenate(distinct), return_inverse=True)
+    times = np.bincount(at, weights=np.concatenate(learned), minlength=len(words)).astype(np.int64)
+    of_slice = np.split(at.astype(np.uint32), np.cumsum([len(d) for d in distinct])[:-1])
     columns = [pa.concat_arrays(ids), pa.concat_arrays(held), pa.array(np.concatenate(counts)), pa.array(words.view(np.int64)), pa.array(times)]
     lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-    lists.insert(3, pa.array([numbers.astype(np.uint32).tobytes()], pa.binary()))
+    lists.insert(3, pa.array([b"".join(new[old].tobytes() for new, old in zip(of_slice, numbers))], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", "doc_id", "held_out", "n_words", "numbers", "word", "learned"])
 
 
@@ -74,7 +75,9 @@ def text_blocks(documents: DataFrame) -> DataFrame:
             data, offsets = text_bytes(part.column("text"))
             words = split_words(LOWER[data], offsets)
             held = np.array(part.column("held_out").to_pylist(), bool)
-            parts.append((part.column("doc_id"), part.column("held_out"), words.counts, words.hashes(), ~held[words.text]))
+            distinct, numbers = np.unique(words.hashes(), return_inverse=True)
+            learned = np.bincount(numbers, weights=~held[words.text], minlength=len(distinct))
+            parts.append((part.column("doc_id"), part.column("held_out"), words.counts, distinct, numbers.astype(np.uint32), learned))
             size += len(data)
             if size >= BLOCK_BYTES:
                 yield _block(number, parts)
