@@ -1,8 +1,12 @@
 """Near-duplicate texts: a Jaccard join on word shingles with adaptive multi-match prefixes.
 
 Every text is the set of its distinct shingles.  All sets share one order of
-shingles, rare ones first, taken from a table of bucketed counts over the whole
-corpus.  Two similar sets must then share a shingle among the first few of
+shingles, rare ones first.  Bucketed counts over the whole corpus tell the most
+frequent ones; in a large corpus every bucket is full, so the shingles that
+would then come first are counted one by one, and the common ones of them are
+moved back.  Otherwise each would bring together all texts that hold it, and
+the pairs would grow by the square.  The order decides how many pairs are
+looked at, never which ones are found.  Two similar sets must then share a shingle among the first few of
 each; a text whose prefix would meet many others takes a longer prefix and in
 return demands as many more common shingles (at most ``MOST_MATCHES``) before a
 pair is verified on its whole sets.
@@ -20,6 +24,7 @@ empty set, link with nothing and form a component of their own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.tables import settle, text_slices
+from logweave.llm.tables import flagged, key_flags, settle, settle_and_clean, text_slices
 from logweave.llm.text_arrays import LOWER, mix, shingles, split_words, text_bytes
 from logweave.sources.tables import read_table
 
@@ -35,6 +40,10 @@ TOKEN_BITS, CLASS_BITS = 44, 6
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 #: Buckets of the shingle counts: a fixed size, whatever the corpus.
 BUCKETS = 1 << 18
+#: Texts from which on a shingle is common, and how many common ones are told apart at most: 8 MB of hashes.
+COMMON_TEXTS, MOST_COMMON = 16, 1 << 20
+#: Classes of common shingles, two for each doubling of their texts; those of full buckets follow.
+COMMON_CLASSES = 24
 MOST_MATCHES = 4
 #: Texts that a rare shingle is expected to share by chance.
 CHANCE = 0.2
@@ -64,15 +73,54 @@ def text_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens, owners
 
 
-def text_sets(tokens: np.ndarray, owners: np.ndarray, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def count_classes(counts: np.ndarray) -> np.ndarray:
+    """Logarithmic classes of bucket counts; buckets near the median are class 0."""
+    usual = max(float(np.median(counts)), 1.0)
+    steps = np.floor(4 * np.log2(np.maximum(counts, 1) / usual))
+    return np.clip(np.where(counts > 1.5 * usual + 4, steps, 0), 0, (1 << CLASS_BITS) - 1 - COMMON_CLASSES).astype(np.uint8)
+
+
+@dataclass
+class ShingleOrder:
+    """What puts rare shingles before frequent ones: classes of buckets and of single common shingles.
+
+    ``excess`` is how far each bucket's count lies above the median, ``common``
+    the sorted hashes of common shingles and ``common_classes`` their classes.
+    """
+
+    buckets: np.ndarray
+    excess: np.ndarray
+    common: np.ndarray
+    common_classes: np.ndarray
+    flags: np.ndarray
+
+    def classes(self, tokens: np.ndarray) -> np.ndarray:
+        """Class of each shingle: 0 for rare ones, then common ones, then those of full buckets."""
+        found = self.buckets[tokens % BUCKETS].astype(np.int64)
+        found[found > 0] += COMMON_CLASSES
+        if len(self.common):
+            likely = np.flatnonzero((found == 0) & flagged(self.flags, tokens.view(np.uint64)))
+            at = np.minimum(np.searchsorted(self.common, tokens[likely]), len(self.common) - 1)
+            there = self.common[at] == tokens[likely]
+            found[likely[there]] = self.common_classes[at[there]]
+        return found
+
+    def others(self, keys: np.ndarray) -> np.ndarray:
+        """About how many other texts have each shingle, from its class and hash."""
+        classes = keys >> TOKEN_BITS
+        single = COMMON_TEXTS * 2.0 ** ((classes - 1) / 2)
+        return np.where(classes == 0, 0, np.where(classes <= COMMON_CLASSES, single, np.maximum(self.excess[keys % BUCKETS], 0)))
+
+
+def text_sets(tokens: np.ndarray, owners: np.ndarray, shingle_order: ShingleOrder | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text and the number of its text, ordered by text, class and hash.
 
     Takes the shingles of at most ``SLICE_TEXTS`` texts.
     """
     tokens = (tokens >> np.uint64(64 - TOKEN_BITS)).astype(np.int64)
     keys = owners << (TOKEN_BITS + CLASS_BITS) | tokens
-    if classes is not None:
-        keys |= classes[tokens % BUCKETS].astype(np.int64) << TOKEN_BITS
+    if shingle_order is not None:
+        keys |= shingle_order.classes(tokens) << TOKEN_BITS
     keys = np.sort(keys)
     keys = keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
     return keys & ((1 << (TOKEN_BITS + CLASS_BITS)) - 1), keys >> (TOKEN_BITS + CLASS_BITS)
@@ -107,31 +155,57 @@ def _describe(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(describe, "doc_id long, n long, mark long, bucket int")
 
 
-def count_classes(counts: np.ndarray) -> np.ndarray:
-    """Logarithmic classes of bucket counts; buckets near the median hold only rare shingles and are class 0."""
-    usual = max(float(np.median(counts)), 1.0)
-    steps = np.floor(4 * np.log2(np.maximum(counts, 1) / usual))
-    return np.clip(np.where(counts > 1.5 * usual + 4, steps, 0), 0, (1 << CLASS_BITS) - 1).astype(np.uint8)
+def _fewest_common(n: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that a set of each size shares with a similar one at least."""
+    return -(-percent * n // 100)
 
 
-def _prefixes(documents: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Prefix entries (token, mark, n, at, need) of each distinct set that a task meets."""
+def _shingle_order(documents: DataFrame, size: int, percent: int, counts: np.ndarray) -> ShingleOrder:
+    """Order the shingles by bucket counts, and those that would come first in a text by their own counts."""
+    none = np.zeros(0, np.int64)
+    by_bucket = ShingleOrder(count_classes(counts), counts - np.median(counts), none, none, np.zeros(1, np.uint64))
     # BUCKETS bytes and as many counts.
-    shared = documents.sparkSession.sparkContext.broadcast((count_classes(counts), counts - np.median(counts)))
+    shared = documents.sparkSession.sparkContext.broadcast(by_bucket)
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
+            tokens, owners = text_sets(*text_shingles(part.column("text"), size), shared.value)
+            n, marks = set_marks(tokens, owners, len(part))
+            new = np.array([m not in met and not met.add(m) for m in marks.tolist()], bool)
+            at = np.arange(len(tokens)) - np.searchsorted(owners, np.arange(len(part)))[owners]
+            # Twice as many as a prefix has, since others take the places of common ones.
+            reach = 2 * (n - _fewest_common(n, percent) + MOST_MATCHES)
+            found, texts = np.unique(tokens[new[owners] & (tokens <= TOKEN_MASK) & (at < reach[owners])], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(texts, pa.int32())], ["key", "texts"])
+
+    counted = (documents.select("text").mapInArrow(emit, "key long, texts int").repartition("key")
+               .groupBy("key").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= COMMON_TEXTS))
+    common = settle_and_clean(counted, "common-shingles")
+    if common.count() > MOST_COMMON:
+        common = common.orderBy(F.desc("texts"), "key").limit(MOST_COMMON)
+    found = common.toArrow().sort_by("key")
+    classes = np.floor(2 * np.log2(found.column("texts").to_numpy() / COMMON_TEXTS)).astype(np.int64) + 1
+    return ShingleOrder(by_bucket.buckets, by_bucket.excess, found.column("key").to_numpy(), np.minimum(classes, COMMON_CLASSES), key_flags(common))
+
+
+def _prefixes(documents: DataFrame, size: int, percent: int, shingle_order: ShingleOrder) -> DataFrame:
+    """Prefix entries (token, mark, n, at, need) of each distinct set that a task meets."""
+    # At most MOST_COMMON hashes with their classes and flags, beside the buckets.
+    shared = documents.sparkSession.sparkContext.broadcast(shingle_order)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, excess = shared.value
         met: set[int] = set()
         for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
-            tokens, owners = text_sets(*text_shingles(part.column("text"), size), classes)
+            tokens, owners = text_sets(*text_shingles(part.column("text"), size), shared.value)
             n, marks = set_marks(tokens, owners, len(part))
             new = np.array([m not in met and not met.add(m) for m in marks.tolist()], bool)
             first = np.searchsorted(owners, np.arange(len(part)))
             at = np.arange(len(tokens)) - first[owners]
-            fewest = -(-percent * n // 100)
+            fewest = _fewest_common(n, percent)
             base = n - fewest + 1
-            # Texts that each prefix shingle may meet: some chance ones, and the excess of a frequent one.
-            others = np.where(at < base[owners], CHANCE + np.where(tokens > TOKEN_MASK, np.maximum(excess[tokens % BUCKETS], 0), 0), 0)
+            # Texts that each prefix shingle may meet: some chance ones, and those of a frequent one.
+            others = np.where(at < base[owners], CHANCE + shared.value.others(tokens), 0)
             cost = np.bincount(owners, weights=others, minlength=len(part))
             need = np.minimum(1 + np.minimum(np.log2(1 + cost), MOST_MATCHES - 1).astype(np.int64), np.maximum(fewest, 1))
             kept = new[owners] & (at < (base + need - 1)[owners])
@@ -146,19 +220,17 @@ def _prefixes(documents: DataFrame, size: int, percent: int, counts: np.ndarray)
 def _sets(documents: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
     """(mark, tokens) with the whole set of each wanted mark, and of a few others.
 
-    A table of ``BUCKETS`` flags tells the tasks which sets to return, so the
-    texts are read where they lie and not shuffled.
+    Flags tell the tasks which sets to return, so the texts are read where they
+    lie and not shuffled.
     """
-    flags = np.zeros(BUCKETS, bool)
-    flags[wanted.select(F.pmod("mark", F.lit(BUCKETS)).alias("flag")).distinct().toPandas()["flag"].to_numpy(np.int64)] = True
-    shared = documents.sparkSession.sparkContext.broadcast(flags)
+    shared = documents.sparkSession.sparkContext.broadcast(key_flags(wanted.withColumnRenamed("mark", "key")))
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for part in text_slices(batches, "text", SLICE_BYTES, SLICE_TEXTS):
             tokens, owners = text_sets(*text_shingles(part.column("text"), size))
             n, marks = set_marks(tokens, owners, len(part))
-            kept = np.array([f and m not in met and not met.add(m) for f, m in zip(shared.value[marks % BUCKETS].tolist(), marks.tolist())], bool)
+            kept = np.array([f and m not in met and not met.add(m) for f, m in zip(flagged(shared.value, marks.view(np.uint64)).tolist(), marks.tolist())], bool)
             ends = np.concatenate([[0], np.cumsum(n[kept])])
             yield pa.RecordBatch.from_arrays([pa.array(marks[kept]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[kept[owners]]))], ["mark", "tokens"])
 
@@ -197,7 +269,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     rows = described.where("bucket is null").drop("bucket")
 
     by_token = Window.partitionBy("token")
-    entries = (_prefixes(documents, shingle, percent, counts).repartition("token").dropDuplicates(["token", "mark"])
+    entries = (_prefixes(documents, shingle, percent, _shingle_order(documents, shingle, percent, counts)).repartition("token").dropDuplicates(["token", "mark"])
                .withColumn("texts", F.count("*").over(by_token)).where("texts > 1")
                .withColumn("hub", F.min(F.struct("at", "n", "mark")).over(by_token)))
     entries = settle(entries.drop("texts"), "shared-shingles")

@@ -28,14 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import settle, text_slices
+from logweave.llm.tables import flagged, key_flags, settle, text_slices
 from logweave.llm.text_arrays import mix, power_tables, run_hashes, runs, split_words, text_bytes
 from logweave.sources.tables import read_table
 
 FEWEST_WORDS = 5
 SLICE_BYTES = 4_000_000
-#: Flags that tell which lines are asked for: a fixed size, whatever the corpus.
-FLAGS = 1 << 20
 REPLACED, REMOVED, WHOLE = 0, 1, 2
 
 
@@ -86,16 +84,15 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 def _line_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(key, words) with the word hashes of each wanted line."""
-    flags = np.zeros(FLAGS, bool)
-    flags[wanted.select(F.pmod("key", F.lit(FLAGS)).alias("flag")).distinct().toPandas()["flag"].to_numpy(np.int64)] = True
-    shared = documents.sparkSession.sparkContext.broadcast(flags)
+    shared = documents.sparkSession.sparkContext.broadcast(key_flags(wanted))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for part in text_slices(batches, "text", SLICE_BYTES):
             hashes, first, ends, _, _ = text_lines(part.column("text"))
-            keys = run_hashes(hashes, first, ends).view(np.int64)
-            kept = np.flatnonzero(shared.value[keys % FLAGS] & (ends - first >= FEWEST_WORDS))
+            keys = run_hashes(hashes, first, ends)
+            kept = np.flatnonzero(flagged(shared.value, keys) & (ends - first >= FEWEST_WORDS))
+            keys = keys.view(np.int64)
             kept = kept[[k not in met and not met.add(k) for k in keys[kept].tolist()]]
             sizes = (ends - first)[kept]
             words = hashes.view(np.int64)[runs(first[kept], sizes)]

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import settle_and_clean, text_slices
+from logweave.llm.tables import flagged, key_flags, settle_and_clean, text_slices
 from logweave.llm.text_arrays import LOWER, mix, split_words, text_bytes
 from logweave.llm.training import fold
 from logweave.sources.tables import read_table
@@ -173,20 +173,10 @@ def _lengths(table: pa.Table, column: str) -> np.ndarray:
     return np.asarray(pc.list_value_length(table.column(column))).astype(np.int64)
 
 
-def _flags(table: DataFrame) -> np.ndarray:
-    """Flags of the keys of a table, 64 in each number: a key whose flag is not set is not there."""
-    found = (table.groupBy(F.expr(f"shiftright(pmod(key, {FLAGS}), 6)").alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(pmod(key, 64) as int)))").alias("bits")).toArrow())
-    packed = np.zeros(FLAGS // 64, np.int64)
-    packed[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-    return packed.view(np.uint64)
-
-
 def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
     found = np.empty(len(keys), bool)
     for at in range(0, len(keys), STEP):
-        place = keys[at:at + STEP] % np.uint64(FLAGS)
-        found[at:at + STEP] = flags[(place // np.uint64(64)).view(np.int64)] >> place % np.uint64(64) & np.uint64(1)
+        found[at:at + STEP] = flagged(flags, keys[at:at + STEP])
     return found
 
 
@@ -197,7 +187,7 @@ def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -
     sequence itself, so both must be among the ``shorter`` ones.  Blocks send
     their distinct sequences as packed lists, one for each part of the keys.
     """
-    shared = blocks.sparkSession.sparkContext.broadcast(_flags(shorter))
+    shared = blocks.sparkSession.sparkContext.broadcast(key_flags(shorter, FLAGS))
 
     def send(_: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
         keys = sequence_keys(tokens.hashes, length)
@@ -255,7 +245,7 @@ def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int, parts: int) -> Da
 
 def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) -> DataFrame:
     """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet."""
-    shared = blocks.sparkSession.sparkContext.broadcast([_flags(tree.where(F.col("kind") == kind)) for kind in (CONTEXT, FOLLOWER)])
+    shared = blocks.sparkSession.sparkContext.broadcast([key_flags(tree.where(F.col("kind") == kind), FLAGS) for kind in (CONTEXT, FOLLOWER)])
 
     def ask(number: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
         contexts, followers = shared.value
