@@ -238,12 +238,50 @@ def _sets(documents: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
     return settle(found.join(wanted, "mark", "left_semi").dropDuplicates(["mark"]), "candidate-sets")
 
 
+def _fewest_shared(n: Column, other_n: Column, percent: int) -> Column:
+    """Shingles that two similar sets of these sizes have in common at least."""
+    return F.ceil(percent * (n + other_n) / (100 + percent))
+
+
+def _with_earlier(entries: DataFrame) -> DataFrame:
+    """Add to each entry how many shared shingles come before it in its text, and 64 bits that tell which.
+
+    Each shingle flips one bit, so the bits of two texts differ in at most as
+    many places as there are shingles that only one of them has.
+    """
+    before = Window.partitionBy("mark").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    bit = F.expr("shiftleft(1L, cast(pmod(token, 64) as int))")
+    return (entries.withColumn("earlier", F.count("*").over(before))
+            .withColumn("earlier_bits", F.coalesce(F.bit_xor(bit).over(before), F.lit(0))))
+
+
+def _enough_left(x: str, y: str, percent: int) -> Column:
+    """Whether two texts that meet at a shingle can be similar, given what they may share before it and what follows.
+
+    Many texts may hold the same passage and still differ too much.  This keeps
+    them from making a row for each pair.
+    """
+    n, at, earlier, bits = ([F.col(f"{side}.{c}") for side in (x, y)] for c in ("n", "at", "earlier", "earlier_bits"))
+    common = (earlier[0] + earlier[1] - F.bit_count(bits[0].bitwiseXOR(bits[1]))) / 2
+    return _fewest_shared(*n, percent) <= F.least(n[0] - at[0], n[1] - at[1]) + common
+
+
 def _may_match(n: Column, at: Column, other_n: Column, other_at: Column, need: Column, percent: int) -> Column:
     """Whether a shingle at these places can count for a pair of sets of these sizes."""
-    overlap = F.ceil(percent * (n + other_n) / (100 + percent))
+    overlap = _fewest_shared(n, other_n, percent)
     return (overlap <= F.least(n, other_n)) & (at < n - overlap + need) & (other_at < other_n - overlap + need)
 
 
+def _meetings(entries: DataFrame, percent: int) -> DataFrame:
+    """A row (a, b, need) for each shingle at which two texts of different components meet that can still be similar."""
+    x, y = entries.where("component <> main").alias("x"), entries.alias("y")
+    need = F.least("x.need", "y.need")
+    return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.mark") < F.col("y.mark")))
+                   & _may_match(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), need, percent) & _enough_left("x", "y", percent))
+            .select(F.least("x.mark", "y.mark").alias("a"), F.greatest("x.mark", "y.mark").alias("b"), need.alias("need")))
+
+
 def _verify(documents: DataFrame, size: int, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = settle(pairs, "candidate-pairs")
@@ -279,17 +317,11 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     links = settle(_verify(documents, shingle, hub_pairs, percent), "hub-links")
     joined = connected_components(links)
 
-    labelled = (entries.join(joined, entries["mark"] == joined["node"], "left").drop("node")
+    labelled = (_with_earlier(entries).join(joined, F.col("mark") == joined["node"], "left").drop("node")
                 .withColumn("component", F.coalesce("component", "mark")))
     main = F.min(F.struct("at", "n", "mark", "component")).over(by_token)["component"]
     labelled = settle(labelled.withColumn("main", main).withColumn("apart", F.max(F.col("component") != main).over(by_token)).where("apart").drop("apart", "hub"), "open-shingles")
-    x, y = labelled.where("component <> main").alias("x"), labelled.alias("y")
-    need = F.least("x.need", "y.need")
-    pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.mark") < F.col("y.mark")))
-                    & _may_match(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), need, percent))
-             .groupBy(F.least("x.mark", "y.mark").alias("a"), F.greatest("x.mark", "y.mark").alias("b"))
-             .agg(F.count("*").alias("common"), F.first(need).alias("need")).where("common >= need").select("a", "b"))
+    pairs = _meetings(labelled, percent).groupBy("a", "b").agg(F.count("*").alias("common"), F.first("need").alias("need")).where("common >= need").select("a", "b")
     groups = connected_components(links.unionAll(_verify(documents, shingle, pairs, percent)))
 
     labelled_rows = rows.join(groups, rows["mark"] == groups["node"], "left").withColumn("component", F.coalesce("component", "mark"))
