@@ -47,6 +47,8 @@ PART_TOKENS = 2_000_000
 BATCH_ROWS = 8
 #: Tokens that are hashed or looked up at once, so that a large block needs few temporary arrays of its own size.
 STEP = 1 << 17
+#: Rounds in which blocks are joined with their entries, so that the shuffle files of one round at a time take disk.
+ROUNDS = 3
 #: What a block gets: counts of its words, and the tree's contexts and followers.
 WORD, CONTEXT, FOLLOWER = 0, 1, 2
 END = np.uint64(0x5EED5EED5EED5EED)
@@ -55,14 +57,26 @@ BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_words
 
 
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
-    """One row that holds several slices of texts as numbers of their distinct words."""
+    """One row that holds several slices of texts as numbers of their distinct words.
+
+    Frequent words have small numbers, and the lowest bytes of all numbers come
+    first, then the next ones: mostly zeros, which compress well.
+    """
     ids, held, counts, distinct, numbers, learned = (list(x) for x in zip(*parts))
     words, at = np.unique(np.concatenate(distinct), return_inverse=True)
     times = np.bincount(at, weights=np.concatenate(learned), minlength=len(words)).astype(np.int64)
-    of_slice = np.split(at.astype(np.uint32), np.cumsum([len(d) for d in distinct])[:-1])
+    order = np.argsort(-times, kind="stable")
+    new_number = np.empty(len(words), np.uint32)
+    new_number[order] = np.arange(len(words), dtype=np.uint32)
+    words, times = words[order], times[order]
+    of_slice = np.split(new_number[at], np.cumsum([len(d) for d in distinct])[:-1])
+    ends = np.cumsum([len(n) for n in numbers])
+    by_byte = np.empty((4, ends[-1]), np.uint8)
+    for new, old, end in zip(of_slice, numbers, ends):
+        by_byte[:, end - len(old):end] = new[old].view(np.uint8).reshape(-1, 4).T
     columns = [pa.concat_arrays(ids), pa.concat_arrays(held), pa.array(np.concatenate(counts)), pa.array(words.view(np.int64)), pa.array(times)]
     lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-    lists.insert(3, pa.array([b"".join(new[old].tobytes() for new, old in zip(of_slice, numbers))], pa.binary()))
+    lists.insert(3, pa.array([by_byte.tobytes()], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", "doc_id", "held_out", "n_words", "numbers", "word", "learned"])
 
 
@@ -107,7 +121,8 @@ class Tokens:
         flat = np.full(int(ends[-1]) if len(ends) else 0, len(known) - 1, np.uint32)
         inside = np.ones(len(flat), bool)
         inside[ends - 1] = False
-        flat[inside] = np.frombuffer(numbers.as_py(), np.uint32)
+        by_byte = np.frombuffer(numbers.as_py(), np.uint8).reshape(4, -1)
+        flat[inside] = np.ascontiguousarray(by_byte.T).view(np.uint32).ravel()
         place = np.arange(len(flat), dtype=np.int32)
         place -= np.repeat(ends - sizes, sizes)
         return cls(np.array(held_out.values.to_pylist(), bool), flat, known[flat], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), place)
@@ -224,7 +239,7 @@ def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int, parts: int) -> Da
     shorter, entries = tokens.where(F.col("times") >= LEAST_TIMES), []
     times, total, before, kinds = (F.col(c) for c in ("times", "total", "before", "kinds"))
     for length in range(1, DEPTH + 1):
-        followers = settle_and_clean(_followers(blocks, length, shorter, parts), "frequent-sequences")
+        followers = _followers(blocks, length, shorter, parts)
         # A follower is told apart only if that gains more than naming it among all tokens costs; chance repeats do not.
         rows = settle_and_clean(followers.join(shorter.select(F.col("key").alias("context"), F.col("times").alias("total")), "context")
                       .join(shorter.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").drop("tail")
@@ -336,8 +351,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
             "n_known": total(times[tokens.numbers] > 0).astype(np.int64), "train_tokens": np.full(len(tokens.held_out), size, np.int64),
             "base_score": total(alone), "score": total(scores)})
 
-    return (blocks.drop("learned").groupBy("block").cogroup(needed.groupBy("of_block"))
-            .applyInArrow(score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    scored = []
+    for number in range(ROUNDS):
+        some, entries = (table.where(F.pmod(F.xxhash64(name), F.lit(ROUNDS)) == number) for table, name in ((blocks.drop("learned"), "block"), (needed, "of_block")))
+        scored.append(settle_and_clean(some.groupBy("block").cogroup(entries.groupBy("of_block"))
+                                       .applyInArrow(score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "text-scores"))
+    return reduce(DataFrame.unionAll, scored)
 
 
 def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logweave.llm import suffix_tree_lm
@@ -35,3 +36,16 @@ def test_frequent_pairs_are_counted_over_all_blocks_and_parts(spark):
         expected[first] += times
     assert sorted(by_context.values()) == sorted(expected.values())
     assert len({r.key for r in found}) == len(often)
+
+
+def test_stored_word_numbers_take_little_more_than_a_byte_for_each_word(spark):
+    # Made-up text in which a few of many words are frequent.
+    drawn = np.random.default_rng(5).zipf(1.5, 100_000) % 20_000
+    documents = spark.createDataFrame([(1, False, " ".join(f"w{d}" for d in drawn.tolist()))], "doc_id long, held_out boolean, text string")
+    block = suffix_tree_lm.text_blocks(documents).select("held_out", "n_words", "numbers", "word").toArrow()
+    stored = block.column("numbers")[0].as_py()
+    assert len(pa.compress(stored, "lz4", asbytes=True)) < 1.6 * len(drawn)
+    tokens = suffix_tree_lm.Tokens.read(*(block.column(c)[0] for c in block.column_names))
+    assert len(tokens.hashes) == len(drawn) + 1
+    _, first, number = np.unique(drawn, return_index=True, return_inverse=True)
+    assert (tokens.hashes[:-1] == tokens.hashes[first][number]).all()
