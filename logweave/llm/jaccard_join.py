@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.tables import flagged, key_flags, settle, settle_and_clean, text_slices
+from logweave.llm.tables import SLICE_BYTES, flagged, key_flags, settle, settle_and_clean, text_slices
 from logweave.llm.text_arrays import LOWER, mix, shingles, split_words, text_bytes
 from logweave.sources.tables import read_table
 
@@ -47,7 +47,6 @@ COMMON_CLASSES = 24
 MOST_MATCHES = 4
 #: Texts that a rare shingle is expected to share by chance.
 CHANCE = 0.2
-SLICE_BYTES = 4_000_000
 #: Sets from which on shortened hashes may meet by chance, so that their size is counted on whole ones.
 LONG_SET = 1 << 14
 #: Text numbers that fit above a shingle and its class in a signed 64-bit key.

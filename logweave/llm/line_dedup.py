@@ -28,12 +28,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import flagged, key_flags, settle, text_slices
+from logweave.llm.tables import SLICE_BYTES, flagged, key_flags, settle, text_slices
 from logweave.llm.text_arrays import mix, power_tables, run_hashes, runs, split_words, text_bytes
 from logweave.sources.tables import read_table
 
 FEWEST_WORDS = 5
-SLICE_BYTES = 4_000_000
 REPLACED, REMOVED, WHOLE = 0, 1, 2
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.bpe import shared_file, vocabulary_file
-from logweave.llm.tables import settle, text_slices
+from logweave.llm.tables import SLICE_BYTES, settle, text_slices
 from logweave.llm.text_arrays import runs, split_words, text_bytes
 from logweave.sources.tables import read_table
 
@@ -35,7 +35,6 @@ END_ID = 1
 #: Pieces in one packing task, and how many partitions exchange their slack in the next round.
 PIECES_PER_PARTITION = 40_000
 PARTITIONS_MERGED = 8
-SLICE_BYTES = 4_000_000
 
 #: Distinct words that a task remembers.
 CACHED_WORDS = 3_000_000
@@ -65,10 +64,9 @@ class WordIds:
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        known = np.concatenate([self.known, hashes])
-        slots = np.concatenate([self.slots, len(self.starts) + np.arange(len(words))])
-        order = np.argsort(known)
-        self.known, self.slots = known[order], slots[order]
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known, self.slots = np.insert(self.known, at, hashes[order]), np.insert(self.slots, at, len(self.starts) + order)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])

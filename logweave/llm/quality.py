@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import text_slices
+from logweave.llm.tables import SLICE_BYTES, text_slices
 from logweave.llm.text_arrays import SPACE, Words, mix, per_text, shingles, span_hashes, split_words, text_bytes
 from logweave.llm.training import Adam, SparseRows, sample_rows, sigmoid
 from logweave.sources.tables import read_table
@@ -32,7 +32,6 @@ CHARACTER_GRAMS, WORD_GRAMS = 1 << 14, 1 << 14
 WIDTH = CHARACTER_GRAMS + WORD_GRAMS
 #: Rules: fewest words, most percent of words inside repeated phrases, least probability of good quality.
 FEWEST_WORDS, MOST_REPEATED, LEAST_GOOD = 50, 50, 0.3
-SLICE_BYTES = 3_000_000
 SYMBOL = np.zeros(256, bool)
 SYMBOL[[*b"#*$%&|<>"]] = True
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import settle, text_slices
+from logweave.llm.tables import SLICE_BYTES, settle, text_slices
 from logweave.llm.text_arrays import LOWER, mix, shingles, span_hashes, split_words, text_bytes
 from logweave.llm.training import Adam, SparseRows, fold, sample_rows, sigmoid
 from logweave.sources.tables import read_table
@@ -37,7 +37,6 @@ STANDARD_ERRORS = 4.5
 #: Bytes at the start of a word that make a feature of their own.
 WORD_STARTS = (4, 5, 6)
 TOXIC_FROM = 0.7
-SLICE_BYTES = 4_000_000
 FOLDS, HELD_OUT = 3, 1
 
 
