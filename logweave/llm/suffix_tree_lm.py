@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.tables import flagged, key_flags, settle_and_clean, text_slices
-from logweave.llm.text_arrays import LOWER, mix, split_words, text_bytes
+from logweave.llm.text_arrays import LOWER, first_of_runs, mix, sorted_order, split_words, text_bytes
 from logweave.llm.training import fold
 from logweave.sources.tables import read_table
 
@@ -45,7 +45,7 @@ FLAGS = 1 << 25
 PART_TOKENS = 2_000_000
 #: Rows of packed lists that a task hands over at once.
 BATCH_ROWS = 8
-#: Tokens that are hashed or looked up at once, so that a large block needs few temporary arrays of its own size.
+#: Tokens that are hashed or looked up at once, so that a large block needs few arrays of its own size.
 STEP = 1 << 17
 #: Rounds in which blocks are joined with their entries, so that the shuffle files of one round at a time take disk.
 ROUNDS = 3
@@ -114,18 +114,31 @@ class Tokens:
 
     @classmethod
     def read(cls, held_out: pa.Scalar, n_words: pa.Scalar, numbers: pa.Scalar, word: pa.Scalar) -> Tokens:
+        """All tokens of a block at once."""
+        (tokens,) = cls.parts(held_out, n_words, numbers, word, 1 << 31)
+        return tokens
+
+    @classmethod
+    def parts(cls, held_out: pa.Scalar, n_words: pa.Scalar, numbers: pa.Scalar, word: pa.Scalar, step: int = STEP) -> Iterator[Tokens]:
+        """The tokens of a block, some whole texts at a time: about ``step`` tokens, or one longer text."""
         # A block has fewer than 2**31 tokens, so 32 bits hold their numbers and places.
-        sizes = np.asarray(n_words.values).astype(np.int32) + np.int32(1)
-        ends = np.cumsum(sizes, dtype=np.int32)
+        held, sizes = np.array(held_out.values.to_pylist(), bool), np.asarray(n_words.values).astype(np.int32) + np.int32(1)
         known = np.append(np.asarray(word.values).view(np.uint64), END)
-        flat = np.full(int(ends[-1]) if len(ends) else 0, len(known) - 1, np.uint32)
-        inside = np.ones(len(flat), bool)
-        inside[ends - 1] = False
-        by_byte = np.frombuffer(numbers.as_py(), np.uint8).reshape(4, -1)
-        flat[inside] = np.ascontiguousarray(by_byte.T).view(np.uint32).ravel()
-        place = np.arange(len(flat), dtype=np.int32)
-        place -= np.repeat(ends - sizes, sizes)
-        return cls(np.array(held_out.values.to_pylist(), bool), flat, known[flat], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), place)
+        by_byte = np.frombuffer(numbers.as_buffer(), np.uint8).reshape(4, -1)
+        all_ends = np.cumsum(sizes, dtype=np.int64)
+        first = 0
+        while first < len(sizes):
+            before = int(all_ends[first - 1]) if first else 0
+            last = max(int(np.searchsorted(all_ends, before + step, side="right")), first + 1)
+            of_texts, ends = sizes[first:last], (all_ends[first:last] - before).astype(np.int32)
+            flat = np.full(int(ends[-1]), len(known) - 1, np.uint32)
+            inside = np.ones(len(flat), bool)
+            inside[ends - 1] = False
+            flat[inside] = np.ascontiguousarray(by_byte[:, before - first:int(all_ends[last - 1]) - last].T).view(np.uint32).ravel()
+            place = np.arange(len(flat), dtype=np.int32)
+            place -= np.repeat(ends - of_texts, of_texts)
+            yield cls(held[first:last], flat, known[flat], np.repeat(np.arange(len(of_texts), dtype=np.int32), of_texts), place)
+            first = last
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,12 +150,12 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _map_blocks(blocks: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to the number and the tokens of each block; it yields record batches of few, large rows."""
+    """Apply ``function`` to the number of each block and the parts of its tokens; it yields record batches of few, large rows."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                for found in function(batch.column("block")[row].as_py(), Tokens.read(*(batch.column(c)[row] for c in ("held_out", "n_words", "numbers", "word")))):
+                for found in function(batch.column("block")[row].as_py(), Tokens.parts(*(batch.column(c)[row] for c in ("held_out", "n_words", "numbers", "word")))):
                     for at in range(0, len(found), BATCH_ROWS):
                         yield found.slice(at, BATCH_ROWS)
 
@@ -170,10 +183,11 @@ def sequence_keys(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _by_part(keys: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each part of the keys that occurs, with the columns' values as lists in their order."""
-    part = keys.view(np.int64) % parts
+    part = (keys.view(np.int64) % parts).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
-    used, starts = np.unique(part[order], return_index=True)
-    bounds = pa.array(np.append(starts, len(order)), pa.int32())
+    sizes = np.bincount(part, minlength=parts)
+    used = np.flatnonzero(sizes)
+    bounds = pa.array(np.concatenate([[0], np.cumsum(sizes[used])]), pa.int32())
     lists = [pa.ListArray.from_arrays(bounds, pa.array(c[order])) for c in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(used), *lists], ["part", *columns])
 
@@ -183,18 +197,24 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in table.column(column).chunks)])
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Several arrays of keys as one; the list is emptied, so that they take memory once."""
+    joined = np.concatenate([np.zeros(0, np.uint64), *parts])
+    parts.clear()
+    return joined
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order."""
+    keys = np.sort(keys)
+    return keys[first_of_runs(keys)]
+
+
 def _lengths(table: pa.Table, column: str) -> np.ndarray:
     """How many values each list of a column has."""
     return np.asarray(pc.list_value_length(table.column(column))).astype(np.int64)
 
 
-def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    found = np.empty(len(keys), bool)
-    for at in range(0, len(keys), STEP):
-        found[at:at + STEP] = flagged(flags, keys[at:at + STEP])
-    return found
-
-
 def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -> DataFrame:
     """Training sequences of a context of ``length`` words and a token: key, context, tail (all but the first word), times.
 
@@ -204,24 +224,34 @@ def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -
     """
     shared = blocks.sparkSession.sparkContext.broadcast(key_flags(shorter, FLAGS))
 
-    def send(_: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
-        keys = sequence_keys(tokens.hashes, length)
-        known = _flagged(shared.value, keys)
-        at = np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
-        at = at[known[at - 1] & known[at]]
+    def send(_: int, texts: Iterable[Tokens]) -> Iterator[pa.RecordBatch]:
+        contexts, tails = [], []
+        for tokens in texts:
+            keys = sequence_keys(tokens.hashes, length)
+            known = flagged(shared.value, keys)
+            at = np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
+            at = at[known[at - 1] & known[at]]
+            contexts.append(keys[at - 1])
+            tails.append(keys[at])
+        context, tail = _joined(contexts), _joined(tails)
+        keys = joined_keys(context, tail)
+        order = sorted_order(keys)
+        starts = first_of_runs(keys[order])
+        first, times = order[starts], np.diff(np.append(starts, len(order))).astype(np.int32)
         # Equal contexts side by side compress well.
-        at = at[np.argsort(keys[at - 1])]
-        found, first, times = np.unique(joined_keys(keys[at - 1], keys[at]), return_index=True, return_counts=True)
-        order = np.argsort(first)
-        at = at[first[order]]
-        yield _by_part(found[order], parts, context=keys[at - 1].view(np.int64), tail=keys[at].view(np.int64), times=times[order].astype(np.int32))
+        by_context = sorted_order(context[first])
+        first, times = first[by_context], times[by_context]
+        yield _by_part(keys[first], parts, context=context[first].view(np.int64), tail=tail[first].view(np.int64), times=times)
 
     def count(part: pa.Table) -> pa.Table:
         context, tail, times = (_flat(part, name) for name in ("context", "tail", "times"))
-        keys, first, number = np.unique(joined_keys(context.view(np.uint64), tail.view(np.uint64)), return_index=True, return_inverse=True)
-        total = np.bincount(number, weights=times, minlength=len(keys)).astype(np.int64)
+        keys = joined_keys(context.view(np.uint64), tail.view(np.uint64))
+        order = sorted_order(keys)
+        starts = first_of_runs(keys[order])
+        total = np.add.reduceat(times[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
         often = total >= LEAST_TIMES
-        return pa.table({"key": keys.view(np.int64)[often], "context": context[first[often]], "tail": tail[first[often]], "times": total[often]})
+        first = order[starts[often]]
+        return pa.table({"key": keys.view(np.int64)[first], "context": context[first], "tail": tail[first], "times": total[often]})
 
     return (_map_blocks(blocks, send, "part long, context array<long>, tail array<long>, times array<int>")
             .groupBy("part").applyInArrow(count, "key long, context long, tail long, times long"))
@@ -262,30 +292,36 @@ def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) ->
     """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet."""
     shared = blocks.sparkSession.sparkContext.broadcast([key_flags(tree.where(F.col("kind") == kind), FLAGS) for kind in (CONTEXT, FOLLOWER)])
 
-    def ask(number: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
+    def ask(number: int, texts: Iterable[Tokens]) -> Iterator[pa.RecordBatch]:
         contexts, followers = shared.value
-        # All words are asked for; of longer sequences, contexts and what follows one.
-        after = np.zeros(len(tokens.hashes), bool)
-        for length in range(1, DEPTH + 2):
-            keys = sequence_keys(tokens.hashes, length)
-            retained = _flagged(contexts, keys)
-            wanted = (retained | after & _flagged(followers, keys)) & (tokens.place >= length - 1) if length > 1 else slice(None)
-            after = np.roll(retained, 1)
-            keys = np.unique(keys[wanted])
+        found = [[] for _ in range(DEPTH + 1)]
+        for tokens in texts:
+            # All words are asked for; of longer sequences, contexts and what follows one.
+            after = np.zeros(len(tokens.hashes), bool)
+            for length in range(1, DEPTH + 2):
+                keys = sequence_keys(tokens.hashes, length)
+                retained = flagged(contexts, keys)
+                wanted = (retained | after & flagged(followers, keys)) & (tokens.place >= length - 1) if length > 1 else slice(None)
+                after = np.roll(retained, 1)
+                found[length - 1].append(_distinct(keys[wanted]))
+        for of_length in found:
+            keys = _distinct(_joined(of_length))
             asked = _by_part(keys, parts, key=keys.view(np.int64))
             yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(np.full(len(asked), number))], ["part", "key", "of_block"])
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         wanted, row = _flat(asked, "key"), np.repeat(np.arange(len(asked)), _lengths(asked, "key"))
         kind, keys, values = (held.column(c).to_numpy() for c in ("kind", "key", "value"))
-        order, replies = np.argsort(keys), []
+        # Keys are sorted as unsigned numbers, as blocks ask for them.
+        wanted, keys = wanted.view(np.uint64), keys.view(np.uint64)
+        order, replies = sorted_order(keys), []
         for one in (WORD, CONTEXT, FOLLOWER):
             of_kind = order[kind[order] == one]
             at, there = find(keys[of_kind], wanted)
             bounds = pa.array(np.searchsorted(row[there], np.arange(len(asked) + 1)), pa.int32())
             replies.append(pa.table({
                 "of_block": asked.column("of_block"), "kind": np.full(len(asked), one, np.int32),
-                "key": pa.ListArray.from_arrays(bounds, pa.array(wanted[there])),
+                "key": pa.ListArray.from_arrays(bounds, pa.array(wanted[there].view(np.int64))),
                 "value": pa.ListArray.from_arrays(bounds, pa.array(values[of_kind][at[there]]))}))
         return pa.concat_tables(replies)
 
@@ -303,11 +339,15 @@ def tree_scores(tokens: Tokens, alone: np.ndarray, contexts: tuple[np.ndarray, n
     scores = np.array(alone, np.float64)
     for length in range(1, DEPTH + 1):
         before = sequence_keys(tokens.hashes, length)
-        for start in range(0, len(before), STEP):
-            at = start + np.flatnonzero(tokens.place[start:start + STEP] >= length)
-            for (keys, values), wanted, added in ((contexts, before[at - 1], True), (followers, joined_keys(before[at - 1], before[at]), False)):
-                found, there = find(keys, wanted)
-                scores[at[there]] = values[found[there]] + (scores[at[there]] if added else 0)
+        at = np.flatnonzero(tokens.place >= length)
+        # Only retained contexts have followers.
+        for (keys, values), added in ((contexts, True), (followers, False)):
+            wanted = before[at - 1] if added else joined_keys(before[at - 1], before[at])
+            # Looked up in order, neighbours in the table are read together.
+            order = sorted_order(wanted)
+            found, there = find(keys, wanted[order])
+            at = at[order[there]]
+            scores[at] = values[found[there]] + (scores[at] if added else 0)
     return scores
 
 
@@ -334,22 +374,27 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     def score_block(key: tuple, block: pa.Table, counted: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0] for name in block.column_names if name != "block"}
-        tokens = Tokens.read(*(row[c] for c in ("held_out", "n_words", "numbers", "word")))
-        kind = np.repeat(counted.column("kind").to_numpy(), _lengths(counted, "key"))
-        keys, values = _flat(counted, "key").view(np.uint64), _flat(counted, "value")
-        order = np.argsort(keys)
-        known, contexts, followers = ((keys[o], values[o]) for o in (order[kind[order] == k] for k in (WORD, CONTEXT, FOLLOWER)))
-        found, there = find(known[0], np.asarray(row["word"].values).view(np.uint64))
+
+        def entries(kind: int) -> tuple[np.ndarray, np.ndarray]:
+            of_kind = counted.filter(pc.equal(counted.column("kind"), kind))
+            keys = _flat(of_kind, "key").view(np.uint64)
+            order = sorted_order(keys)
+            return keys[order], _flat(of_kind, "value")[order]
+
+        words, contexts, followers = (entries(kind) for kind in (WORD, CONTEXT, FOLLOWER))
+        found, there = find(words[0], np.asarray(row["word"].values).view(np.uint64))
         times = np.zeros(len(there) + 1, np.int64)
-        times[:-1][there] = known[1][found[there]]
+        times[:-1][there] = words[1][found[there]]
         times[-1] = texts
-        alone = np.log10((times + 0.5) / whole)[tokens.numbers]
-        scores = tree_scores(tokens, alone, contexts, followers)
-        total = lambda values: np.bincount(tokens.text, weights=values, minlength=len(tokens.held_out))
+        chances, sums = np.log10((times + 0.5) / whole), []
+        for tokens in Tokens.parts(*(row[c] for c in ("held_out", "n_words", "numbers", "word"))):
+            alone = chances[tokens.numbers]
+            values = (None, times[tokens.numbers] > 0, alone, tree_scores(tokens, alone, contexts, followers))
+            sums.append([np.bincount(tokens.text, weights=v, minlength=len(tokens.held_out)) for v in values])
+        n_tokens, n_known, base, score = (np.concatenate(x) for x in zip(*sums))
         return pa.table({
-            "doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": total(None).astype(np.int64),
-            "n_known": total(times[tokens.numbers] > 0).astype(np.int64), "train_tokens": np.full(len(tokens.held_out), size, np.int64),
-            "base_score": total(alone), "score": total(scores)})
+            "doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": n_tokens.astype(np.int64),
+            "n_known": n_known.astype(np.int64), "train_tokens": np.full(len(score), size, np.int64), "base_score": base, "score": score})
 
     scored = []
     for number in range(ROUNDS):

@@ -120,6 +120,33 @@ def shingles(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarra
     return mix(total[whole]), text[:n][whole]
 
 
+def sorted_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order that sorts unsigned 64-bit hashes, found several times faster than by ``argsort``.
+
+    The leading bits of each hash are sorted with its place below them; the few hashes that differ only
+    in the bits left out are then put in order.
+    """
+    places = np.uint64((1 << max(len(keys) - 1, 1).bit_length()) - 1)
+    packed = keys & ~places
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= places
+    order = packed.view(np.int64)
+    ordered = keys[order]
+    wrong = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(wrong):
+        leading = ordered & ~places
+        for value in np.unique(leading[wrong]):
+            part = slice(np.searchsorted(leading, value), np.searchsorted(leading, value, side="right"))
+            order[part] = order[part][np.argsort(ordered[part], kind="stable")]
+    return order
+
+
+def first_of_runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+
+
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions that read runs of a flat array one after another."""
     ends = np.cumsum(lengths)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logweave.llm import suffix_tree_lm
+from logweave.llm.text_arrays import sorted_order
 
 
 def test_frequent_pairs_are_counted_over_all_blocks_and_parts(spark):
@@ -49,3 +50,22 @@ def test_stored_word_numbers_take_little_more_than_a_byte_for_each_word(spark):
     assert len(tokens.hashes) == len(drawn) + 1
     _, first, number = np.unique(drawn, return_index=True, return_inverse=True)
     assert (tokens.hashes[:-1] == tokens.hashes[first][number]).all()
+
+
+def test_a_block_is_read_a_few_texts_at_a_time(spark):
+    rows = [(i, i % 5 == 1, "word " * (37 * i % 50)) for i in range(200)] + [(200, False, "long " * 900), (201, False, None)]
+    block = suffix_tree_lm.text_blocks(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string").coalesce(1)).select("held_out", "n_words", "numbers", "word").toArrow()
+    columns = [block.column(c)[0] for c in block.column_names]
+    whole, parts = suffix_tree_lm.Tokens.read(*columns), list(suffix_tree_lm.Tokens.parts(*columns, 300))
+    assert max(len(p.hashes) for p in parts if len(p.held_out) > 1) <= 300 < max(len(p.hashes) for p in parts) == 901
+    for name in ("held_out", "numbers", "hashes", "place"):
+        assert (np.concatenate([getattr(p, name) for p in parts]) == getattr(whole, name)).all()
+    assert sum(len(p.held_out) for p in parts) == len(rows)
+
+
+def test_hashes_are_ordered_as_by_a_stable_sort():
+    random = np.random.default_rng(9)
+    spread = random.integers(0, 2**64, 5000, dtype=np.uint64)
+    for keys in (spread, random.choice(spread[:300], 5000), spread >> np.uint64(50), spread[:1], spread[:0],
+                 np.concatenate([spread, spread ^ np.uint64(1), spread])):
+        assert (sorted_order(keys) == np.argsort(keys, kind="stable")).all()
