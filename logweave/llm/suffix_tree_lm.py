@@ -24,11 +24,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.tables import flagged, key_flags, settle_and_clean, text_slices
+from logweave.llm.tables import delete_settled, flagged, key_flags, settle_and_clean, text_slices
 from logweave.llm.text_arrays import LOWER, first_of_runs, mix, sorted_order, split_words, text_bytes
 from logweave.llm.training import fold
 from logweave.sources.tables import read_table
@@ -47,8 +47,8 @@ PART_TOKENS = 2_000_000
 BATCH_ROWS = 8
 #: Tokens that are hashed or looked up at once, so that a large block needs few arrays of its own size.
 STEP = 1 << 17
-#: Rounds in which blocks are joined with their entries, so that the shuffle files of one round at a time take disk.
-ROUNDS = 3
+#: Rounds in which sequences are counted, by their keys, and texts are scored, by block: the shuffle files of one round at a time take disk.
+COUNT_ROUNDS, SCORE_ROUNDS = 3, 5
 #: What a block gets: counts of its words, and the tree's contexts and followers.
 WORD, CONTEXT, FOLLOWER = 0, 1, 2
 END = np.uint64(0x5EED5EED5EED5EED)
@@ -215,22 +215,28 @@ def _lengths(table: pa.Table, column: str) -> np.ndarray:
     return np.asarray(pc.list_value_length(table.column(column))).astype(np.int64)
 
 
-def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -> DataFrame:
+def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int, written: list[str] | None = None) -> DataFrame:
     """Training sequences of a context of ``length`` words and a token: key, context, tail (all but the first word), times.
 
     Both the context and the tail of a sequence occur at least as often as the
     sequence itself, so both must be among the ``shorter`` ones.  Blocks send
     their distinct sequences as packed lists, one for each part of the keys.
+    Each round counts its own range of the keys; ``written`` gets the folders of the counts.
     """
     shared = blocks.sparkSession.sparkContext.broadcast(key_flags(shorter, FLAGS))
+    rounds = min(COUNT_ROUNDS, parts)
+    parts_of_round = -(-parts // rounds)
 
-    def send(_: int, texts: Iterable[Tokens]) -> Iterator[pa.RecordBatch]:
+    def send(number: int, texts: Iterable[Tokens]) -> Iterator[pa.RecordBatch]:
         contexts, tails = [], []
         for tokens in texts:
             keys = sequence_keys(tokens.hashes, length)
             known = flagged(shared.value, keys)
             at = np.flatnonzero((tokens.place >= length) & ~tokens.held_out[tokens.text])
             at = at[known[at - 1] & known[at]]
+            if rounds > 1:
+                high_bits = joined_keys(keys[at - 1], keys[at]) >> np.uint64(32)
+                at = at[high_bits * np.uint64(rounds) >> np.uint64(32) == np.uint64(number)]
             contexts.append(keys[at - 1])
             tails.append(keys[at])
         context, tail = _joined(contexts), _joined(tails)
@@ -241,7 +247,7 @@ def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -
         # Equal contexts side by side compress well.
         by_context = sorted_order(context[first])
         first, times = first[by_context], times[by_context]
-        yield _by_part(keys[first], parts, context=context[first].view(np.int64), tail=tail[first].view(np.int64), times=times)
+        yield _by_part(keys[first], parts_of_round, context=context[first].view(np.int64), tail=tail[first].view(np.int64), times=times)
 
     def count(part: pa.Table) -> pa.Table:
         context, tail, times = (_flat(part, name) for name in ("context", "tail", "times"))
@@ -253,44 +259,68 @@ def _followers(blocks: DataFrame, length: int, shorter: DataFrame, parts: int) -
         first = order[starts[often]]
         return pa.table({"key": keys.view(np.int64)[first], "context": context[first], "tail": tail[first], "times": total[often]})
 
-    return (_map_blocks(blocks, send, "part long, context array<long>, tail array<long>, times array<int>")
-            .groupBy("part").applyInArrow(count, "key long, context long, tail long, times long"))
+    return reduce(DataFrame.unionAll, [
+        settle_and_clean(_map_blocks(blocks, lambda _, texts, number=number: send(number, texts), "part long, context array<long>, tail array<long>, times array<int>")
+                         .groupBy("part").applyInArrow(count, "key long, context long, tail long, times long"), "sequence-counts", written)
+        for number in range(rounds)])
 
 
-def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int, parts: int) -> DataFrame:
+def grow_tree(blocks: DataFrame, tokens: DataFrame, size: int, parts: int, written: list[str]) -> DataFrame:
     """Learn the tree from training texts of ``size`` tokens, with sequences counted in ``parts``.
 
     ``tokens`` (key, times, chance) has the single tokens with their
     probability in the empty context.  Returns rows (key, kind, value): for a
     retained context the log10 factor on the shorter context's probabilities
     of all followers that it does not tell apart, and for each follower that
-    it does, the log10 probability.
+    it does, the log10 probability.  ``written`` gets the folders that they are read from.
     """
     shorter, entries = tokens.where(F.col("times") >= LEAST_TIMES), []
     times, total, before, kinds = (F.col(c) for c in ("times", "total", "before", "kinds"))
     for length in range(1, DEPTH + 1):
-        followers = _followers(blocks, length, shorter, parts)
+        counted, joined = [], []
+        followers = _followers(blocks, length, shorter, parts, counted)
         # A follower is told apart only if that gains more than naming it among all tokens costs; chance repeats do not.
         rows = settle_and_clean(followers.join(shorter.select(F.col("key").alias("context"), F.col("times").alias("total")), "context")
                       .join(shorter.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").drop("tail")
-                      .withColumn("strong", times * F.log(times / total / before) >= float(np.log(max(size, 1)))), "followers")
+                      .withColumn("strong", times * F.log(times / total / before) >= float(np.log(max(size, 1)))), "followers", joined)
+        delete_settled(blocks.sparkSession, counted)
         # Frequent followers give up some of their count to the others, which keep the proportions of the shorter context.
         contexts = (rows.where("strong").groupBy("context", "total")
                     .agg(F.count("*").alias("kinds"), F.sum("times").alias("seen"), F.sum("before").alias("expected"), F.sum(times * F.log(times / before)).alias("named"))
                     .withColumn("factor", (total - F.col("seen") + kinds) / (total + kinds) / F.greatest(1 - F.col("expected"), F.lit(1e-9)))
                     .where(F.col("named") - F.col("seen") * F.log(total + kinds) + (total - F.col("seen")) * F.log("factor") >= LEAST_GAIN))
-        contexts = settle_and_clean(contexts.select("context", "kinds", "factor"), "contexts")
+        contexts = settle_and_clean(contexts.select("context", "kinds", "factor"), "contexts", written)
         told = F.col("strong") & kinds.isNotNull()
         shorter = settle_and_clean(rows.join(contexts, "context", "left")
-                         .select("key", "times", F.when(told, times / (total + kinds)).otherwise(before * F.coalesce("factor", F.lit(1.0))).alias("chance"), told.alias("told")), "sequences")
+                         .select("key", "times", F.when(told, times / (total + kinds)).otherwise(before * F.coalesce("factor", F.lit(1.0))).alias("chance"), told.alias("told")), "sequences", written)
+        delete_settled(blocks.sparkSession, joined)
         entries += [contexts.select(F.col("context").alias("key"), F.lit(CONTEXT).alias("kind"), F.log10("factor").alias("value")),
                     shorter.where("told").select("key", F.lit(FOLLOWER).alias("kind"), F.log10("chance").alias("value"))]
     return reduce(DataFrame.unionAll, entries)
 
 
-def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) -> DataFrame:
-    """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet."""
-    shared = blocks.sparkSession.sparkContext.broadcast([key_flags(tree.where(F.col("kind") == kind), FLAGS) for kind in (CONTEXT, FOLLOWER)])
+def _packed(entries: DataFrame, parts: int) -> DataFrame:
+    """Rows (key, kind, value) as sorted lists, one for each part of the keys and each kind."""
+
+    def pack(part: tuple, held: pa.Table) -> pa.Table:
+        kind, keys, values = (held.column(c).to_numpy() for c in ("kind", "key", "value"))
+        # Keys are sorted as unsigned numbers, as blocks ask for them.
+        order = sorted_order(keys.view(np.uint64))
+        order = order[np.argsort(kind[order], kind="stable")]
+        kinds, starts = np.unique(kind[order], return_index=True)
+        bounds = pa.array(np.append(starts, len(order)), pa.int32())
+        return pa.table({"part": np.full(len(kinds), part[0].as_py()), "kind": kinds,
+                         "key": pa.ListArray.from_arrays(bounds, pa.array(keys[order])), "value": pa.ListArray.from_arrays(bounds, pa.array(values[order]))})
+
+    return (entries.withColumn("part", F.pmod("key", F.lit(parts))).groupBy("part")
+            .applyInArrow(pack, "part long, kind int, key array<long>, value array<double>"))
+
+
+def _needed(blocks: DataFrame, shared: Broadcast, packed: DataFrame, parts: int) -> DataFrame:
+    """(of_block, kind, key, value) with lists of the word counts and the entries of the tree that each block's texts meet.
+
+    ``shared`` has flags of the tree's contexts and followers.
+    """
 
     def ask(number: int, texts: Iterable[Tokens]) -> Iterator[pa.RecordBatch]:
         contexts, followers = shared.value
@@ -310,24 +340,18 @@ def _needed(blocks: DataFrame, words: DataFrame, tree: DataFrame, parts: int) ->
             yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(np.full(len(asked), number))], ["part", "key", "of_block"])
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        wanted, row = _flat(asked, "key"), np.repeat(np.arange(len(asked)), _lengths(asked, "key"))
-        kind, keys, values = (held.column(c).to_numpy() for c in ("kind", "key", "value"))
-        # Keys are sorted as unsigned numbers, as blocks ask for them.
-        wanted, keys = wanted.view(np.uint64), keys.view(np.uint64)
-        order, replies = sorted_order(keys), []
+        wanted, row, replies = _flat(asked, "key").view(np.uint64), np.repeat(np.arange(len(asked)), _lengths(asked, "key")), []
         for one in (WORD, CONTEXT, FOLLOWER):
-            of_kind = order[kind[order] == one]
-            at, there = find(keys[of_kind], wanted)
+            of_kind = held.filter(pc.equal(held.column("kind"), one))
+            at, there = find(_flat(of_kind, "key").view(np.uint64), wanted)
             bounds = pa.array(np.searchsorted(row[there], np.arange(len(asked) + 1)), pa.int32())
             replies.append(pa.table({
                 "of_block": asked.column("of_block"), "kind": np.full(len(asked), one, np.int32),
                 "key": pa.ListArray.from_arrays(bounds, pa.array(wanted[there].view(np.int64))),
-                "value": pa.ListArray.from_arrays(bounds, pa.array(values[of_kind][at[there]]))}))
+                "value": pa.ListArray.from_arrays(bounds, pa.array(_flat(of_kind, "value")[at[there]], pa.float64()))}))
         return pa.concat_tables(replies)
 
-    entries = words.select(F.col("word").alias("key"), F.lit(WORD).alias("kind"), F.col("times").cast("double").alias("value")).unionByName(tree)
-    return (_map_blocks(blocks, ask, "part long, key array<long>, of_block long").groupBy("part")
-            .cogroup(entries.withColumn("part", F.pmod("key", F.lit(parts))).groupBy("part"))
+    return (_map_blocks(blocks, ask, "part long, key array<long>, of_block long").groupBy("part").cogroup(packed.groupBy("part"))
             .applyInArrow(answer, "of_block long, kind int, key array<long>, value array<double>"))
 
 
@@ -358,9 +382,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
     empty context alone) and score (the tree's log10 probability of the text).
     A text's end counts as a token.
     """
-    blocks = settle_and_clean(text_blocks(documents), "text-blocks")
+    spark, written, grown = documents.sparkSession, [], []
+    blocks = settle_and_clean(text_blocks(documents), "text-blocks", written)
     words = settle_and_clean(blocks.select(F.explode(F.arrays_zip("word", "learned")).alias("w")).select("w.*")
-                   .groupBy("word").agg(F.sum("learned").alias("times")), "corpus-words")
+                   .groupBy("word").agg(F.sum("learned").alias("times")), "corpus-words", grown)
     texts, tokens = blocks.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda h: ~h))), F.lit(0)),
                                F.coalesce(F.sum(F.aggregate("n_words", F.lit(0).cast("long"), lambda a, n: a + n + 1)), F.lit(0))).first()
     parts = tokens // PART_TOKENS + 1
@@ -368,9 +393,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
     size, kinds = size + texts, kinds + (texts > 0)
 
     whole = size + 0.5 * (kinds + 1)
-    end = documents.sparkSession.range(1).select(F.lit(int(END.view(np.int64))).alias("word"), F.lit(texts).cast("long").alias("times"))
-    tree = settle_and_clean(grow_tree(blocks, words.unionByName(end).select(F.col("word").alias("key"), "times", ((F.col("times") + 0.5) / whole).alias("chance")), size, parts), "suffix-tree")
-    needed = settle_and_clean(_needed(blocks, words.where("times > 0"), tree, parts), "block-entries")
+    end = spark.range(1).select(F.lit(int(END.view(np.int64))).alias("word"), F.lit(texts).cast("long").alias("times"))
+    tree = grow_tree(blocks, words.unionByName(end).select(F.col("word").alias("key"), "times", ((F.col("times") + 0.5) / whole).alias("chance")), size, parts, grown)
+    flags = spark.sparkContext.broadcast([key_flags(tree.where(F.col("kind") == kind), FLAGS) for kind in (CONTEXT, FOLLOWER)])
+    counts = words.where("times > 0").select(F.col("word").alias("key"), F.lit(WORD).alias("kind"), F.col("times").cast("double").alias("value"))
+    packed = settle_and_clean(_packed(counts.unionByName(tree), parts), "suffix-tree", written)
+    delete_settled(spark, grown)
 
     def score_block(key: tuple, block: pa.Table, counted: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0] for name in block.column_names if name != "block"}
@@ -396,11 +424,17 @@ def score_texts(documents: DataFrame) -> DataFrame:
             "doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": n_tokens.astype(np.int64),
             "n_known": n_known.astype(np.int64), "train_tokens": np.full(len(score), size, np.int64), "base_score": base, "score": score})
 
-    scored = []
-    for number in range(ROUNDS):
-        some, entries = (table.where(F.pmod(F.xxhash64(name), F.lit(ROUNDS)) == number) for table, name in ((blocks.drop("learned"), "block"), (needed, "of_block")))
-        scored.append(settle_and_clean(some.groupBy("block").cogroup(entries.groupBy("of_block"))
+    rounds = min(SCORE_ROUNDS, parts)
+    last_blocks = blocks.agg(F.percentile_approx("block", [(n + 1) / rounds for n in range(rounds)])).first()[0] or [0]
+    scored, before = [], -1
+    for last in sorted(set(last_blocks)):
+        some, entries = blocks.where((F.col("block") > before) & (F.col("block") <= last)), []
+        needed = settle_and_clean(_needed(some, flags, packed, parts), "block-entries", entries)
+        scored.append(settle_and_clean(some.drop("learned").groupBy("block").cogroup(needed.groupBy("of_block"))
                                        .applyInArrow(score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "text-scores"))
+        delete_settled(spark, entries)
+        before = last
+    delete_settled(spark, written)
     return reduce(DataFrame.unionAll, scored)
 
 

@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.llm import suffix_tree_lm
 from logweave.llm.text_arrays import sorted_order
+from logweave.session import child_folders, work_root
 
 
 def test_frequent_pairs_are_counted_over_all_blocks_and_parts(spark):
@@ -69,3 +71,21 @@ def test_hashes_are_ordered_as_by_a_stable_sort():
     for keys in (spread, random.choice(spread[:300], 5000), spread >> np.uint64(50), spread[:1], spread[:0],
                  np.concatenate([spread, spread ^ np.uint64(1), spread])):
         assert (sorted_order(keys) == np.argsort(keys, kind="stable")).all()
+
+
+def test_rounds_give_the_same_scores_and_leave_no_other_tables(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    rows = [(i, i % 5 == 1, " ".join(random.choice(list("abcdefghijkl"), random.integers(0, 40)))) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, held_out boolean, text string").repartition(7, "doc_id")
+    at_once = {r.doc_id: r for r in suffix_tree_lm.score_texts(documents).collect()}
+
+    monkeypatch.setattr(suffix_tree_lm, "PART_TOKENS", 500)
+    root = f"{work_root(spark)}/logweave"
+    before = set(child_folders(spark, root))
+    scored = suffix_tree_lm.score_texts(documents)
+    left = [name.rsplit("-", 1)[0] for name in set(child_folders(spark, root)) - before]
+    assert left == ["text-scores"] * suffix_tree_lm.SCORE_ROUNDS
+    in_rounds = {r.doc_id: r for r in scored.collect()}
+    assert in_rounds.keys() == at_once.keys() and len(in_rounds) == len(rows)
+    for i, r in in_rounds.items():
+        assert r[:5] == at_once[i][:5] and r[5:] == pytest.approx(at_once[i][5:])
